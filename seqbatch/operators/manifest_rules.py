@@ -206,43 +206,64 @@ def scheme_with_mycobacteria(manifest: DataFrame) -> DataFrame:
             .select("manifest_path"))
 
 
+def _field_checks() -> list[tuple[str, Column, Column | None]]:
+    """(rule_id, broken, detail) of the per-line field rules in checking order."""
+    c = F.col
+    return [
+        ("instrument_platform", c("instrument_platform").isNull() | ~c("instrument_platform").isin(*PLATFORMS),
+         c("instrument_platform")),
+        ("collection_date", ~valid_date_text(c("collection_date")), c("collection_date")),
+        ("country", c("country").isNull() | (F.length("country") != 3), c("country")),
+        ("specimen_organism", c("specimen_organism").isNotNull() & ~c("specimen_organism").isin(*ORGANISMS),
+         c("specimen_organism")),
+        ("sample_name", c("sample_name").isNull() | (F.length("sample_name") == 0), None),
+        ("control", c("control").isNull() | ~c("control").isin(*CONTROLS), c("control")),
+    ]
+
+
 def row_failures(manifest: DataFrame, read_files: DataFrame) -> DataFrame:
     """All row and file rule failures as (manifest_path, row_no, mate,
     rule_id, detail, rule_rank); rule_rank orders them as they are checked
     (row by row; within a row fields, ONT mate, mate 1 files, mate 2 files,
-    then equal mates)."""
-    rank = {name: i for i, name in enumerate(ROW_RULE_ORDER)}
-    file_rank = {(m, name): len(ROW_RULE_ORDER) + (m - 1) * len(FILE_RULE_ORDER) + i
-                 for m in (1, 2) for i, name in enumerate(FILE_RULE_ORDER)}
+    then equal mates).  Field rules are one projection over the manifest;
+    file rules one join of the exploded read paths with the listing."""
+    null_str = F.lit(None).cast("string")
+    fields = [F.when(broken, F.struct(F.lit(rule).alias("rule_id"), (detail if detail is not None else null_str)
+                                      .cast("string").alias("detail"), F.lit(i).alias("rule_rank")))
+              for i, (rule, broken, detail) in enumerate(_field_checks())]
     same_rank = len(ROW_RULE_ORDER) + 2 * len(FILE_RULE_ORDER)
-
-    def tag(df: DataFrame, rule: str, position: int, mate: Column | None = None,
-            detail: str = "value") -> DataFrame:
-        return df.select("manifest_path", "row_no",
-                         (mate if mate is not None else F.lit(None).cast("int")).alias("mate"),
-                         F.lit(rule).alias("rule_id"), F.col(detail).cast("string").alias("detail"),
-                         F.lit(position).alias("rule_rank"))
-
-    parts = [
-        tag(bad_instrument_platform(manifest), "instrument_platform", rank["instrument_platform"]),
-        tag(bad_collection_date(manifest), "collection_date", rank["collection_date"]),
-        tag(bad_country(manifest), "country", rank["country"]),
-        tag(bad_specimen_organism(manifest), "specimen_organism", rank["specimen_organism"]),
-        tag(bad_sample_name(manifest).withColumn("value", F.lit(None).cast("string")),
-            "sample_name", rank["sample_name"]),
-        tag(bad_control(manifest), "control", rank["control"]),
-        tag(ont_with_reads_2(manifest, read_files), "ont_reads_2", rank["ont_reads_2"], F.lit(2)),
-        tag(same_reads(manifest), LAST_ROW_RULE, same_rank),
-    ]
-    files = missing_or_empty_files(manifest, read_files)
-    ext = bad_extension(manifest).withColumn("rule_id", F.lit("extension")).withColumnRenamed("value", "path")
-    per_file = files.unionByName(ext)
-    rank_expr = F.lit(None).cast("int")
-    for (m, name), pos in file_rank.items():
-        rank_expr = F.when((F.col("mate") == m) & (F.col("rule_id") == name), F.lit(pos)).otherwise(rank_expr)
-    parts.append(per_file.select("manifest_path", "row_no", F.col("mate").cast("int"), "rule_id",
-                                 F.col("path").alias("detail"), rank_expr.alias("rule_rank")))
-    return _union(parts)
+    r1, r2 = F.col("reads_1"), F.col("reads_2")
+    fields.append(F.when(r1.isNotNull() & r2.isNotNull() & (r1 == r2),
+                         F.struct(F.lit(LAST_ROW_RULE).alias("rule_id"), r1.alias("detail"),
+                                  F.lit(same_rank).alias("rule_rank"))))
+    per_line = (manifest.select("manifest_path", "row_no", F.explode(F.array_compact(F.array(*fields))).alias("f"))
+                .select("manifest_path", "row_no", F.lit(None).cast("int").alias("mate"), "f.*"))
+
+    listing = read_files.select(F.col("path").alias("resolved"), "length", F.lit(True).alias("_listed"))
+    paths = read_paths(manifest).join(listing, "resolved", "left")
+    mate, written, platform = F.col("mate"), F.col("written"), F.col("instrument_platform")
+    listed = F.coalesce(F.col("_listed"), F.lit(False))
+    needed = (mate == 1) | ((platform == "illumina") & written.isNotNull())
+    base = len(ROW_RULE_ORDER)
+    file_rank = base + (mate - 1) * len(FILE_RULE_ORDER)
+    path_checks = F.array(
+        F.when((mate == 2) & (platform == "ont") & ~is_blank(written) & listed,
+               F.struct(F.lit("ont_reads_2").alias("rule_id"), F.col("resolved").alias("detail"),
+                        F.lit(ROW_RULE_ORDER.index("ont_reads_2")).alias("rule_rank"))),
+        F.when(needed & ~listed, F.struct(F.lit("not_a_file").alias("rule_id"), F.col("resolved").alias("detail"),
+                                          file_rank.alias("rule_rank"))),
+        F.when(needed & listed & (F.col("length") == 0),
+               F.struct(F.lit("empty_file").alias("rule_id"), F.col("resolved").alias("detail"),
+                        (file_rank + 1).alias("rule_rank"))),
+        F.when(((mate == 1) | ~is_blank(written))
+               & F.coalesce(~written.rlike(FASTQ_NAME_PATTERN), F.lit(True)),
+               F.struct(F.lit("extension").alias("rule_id"), written.alias("detail"),
+                        (file_rank + 2).alias("rule_rank"))),
+    )
+    per_path = (paths.select("manifest_path", "row_no", "mate", F.explode(F.array_compact(path_checks)).alias("f"))
+                .select("manifest_path", "row_no", F.col("mate").cast("int").alias("mate"), "f.*"))
+    return per_line.unionByName(per_path).select(
+        "manifest_path", "row_no", "mate", "rule_id", "detail", F.col("rule_rank").cast("int").alias("rule_rank"))
 
 
 def batch_failures(manifest: DataFrame) -> DataFrame:
@@ -268,7 +289,8 @@ def batch_failures(manifest: DataFrame) -> DataFrame:
         "manifest_path", null_int.alias("mate"), F.lit("no_scheme_for_myco").alias("rule_id"),
         F.lit(None).cast("string").alias("detail"), F.lit(rank["no_scheme_for_myco"]).alias("rule_rank"))
     out = _union([dups, reads, platforms, schemes, myco])
-    return out.select("manifest_path", null_int.alias("row_no"), "mate", "rule_id", "detail", "rule_rank")
+    return out.select("manifest_path", null_int.alias("row_no"), "mate", "rule_id", "detail",
+                      F.col("rule_rank").cast("int").alias("rule_rank"))
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
