@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqbatch.functions.times import zoned_times
 from seqbatch.operators import results as Z
 from seqbatch.session import work_path
 from seqbatch.sinks.writers import write_json, write_lines
@@ -30,12 +31,12 @@ def mapping_last_wins(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_sample_status(spark: SparkSession, folder: str) -> DataFrame:
     """Most recent status of every fetched sample."""
-    return Z.latest_status(Tables(spark, folder).sample_status)
+    return zoned_times(Z.latest_status(Tables(spark, folder).sample_status))
 
 
 def status_from_payload(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed fields of every fetched payload."""
-    return Z.payload_fields(Tables(spark, folder).sample_status)
+    return zoned_times(Z.payload_fields(Tables(spark, folder).sample_status))
 
 
 def latest_run_files(spark: SparkSession, folder: str) -> DataFrame:

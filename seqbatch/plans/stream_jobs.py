@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seqbatch.functions.times import zoned_times
 from seqbatch.session import work_path
 from seqbatch.sources.tables import table_path
 from seqbatch.streaming import progress as SP
@@ -22,14 +23,14 @@ def stream_accepted_chunks(spark: SparkSession, folder: str, out: str | None = N
     """One row per accepted chunk, kept by an update-mode stream."""
     out = out or work_path(spark, "stream-accepted")
     SP.run_accepted_chunks(spark, read_event_stream(spark, table_path(folder, "chunk_events")), out)
-    return SP.accepted_chunks_table(spark, out)
+    return zoned_times(SP.accepted_chunks_table(spark, out))
 
 
 def stream_completions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """One completion record per finished upload, emitted exactly once."""
     out = out or work_path(spark, "stream-completions")
     SP.run_completions(spark, read_event_stream(spark, table_path(folder, "chunk_events")), out)
-    return SP.completions_table(spark, out)
+    return zoned_times(SP.completions_table(spark, out))
 
 
 def late_event_drop_from(spark: SparkSession, landing: str, out: str | None = None,
@@ -39,4 +40,4 @@ def late_event_drop_from(spark: SparkSession, landing: str, out: str | None = No
     out = out or work_path(spark, "stream-late")
     SP.run_windowed_progress(spark, read_event_stream(spark, landing, max_files_per_trigger=1), out,
                              lateness, window)
-    return SP.windowed_progress_table(spark, out)
+    return zoned_times(SP.windowed_progress_table(spark, out))

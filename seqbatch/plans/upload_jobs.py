@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqbatch.functions.times import zoned_times
 from seqbatch.operators import progress as P
 from seqbatch.operators import uploads as U
 from seqbatch.session import work_path
@@ -91,7 +92,7 @@ def delivery_outcome(spark: SparkSession, folder: str) -> DataFrame:
 def upload_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Speed, remaining time and estimated completion per upload."""
     t = Tables(spark, folder)
-    return P.metrics(t.uploads, t.chunk_events)
+    return zoned_times(P.metrics(t.uploads, t.chunk_events))
 
 
 def chunk_progress_running(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +102,7 @@ def chunk_progress_running(spark: SparkSession, folder: str) -> DataFrame:
 
 def upload_sessions(spark: SparkSession, folder: str, gap_seconds: int = 3600) -> DataFrame:
     """Upload activity of each batch split at idle gaps."""
-    return P.sessions(Tables(spark, folder).chunk_events, gap_seconds)
+    return zoned_times(P.sessions(Tables(spark, folder).chunk_events, gap_seconds))
 
 
 def retry_summary(spark: SparkSession, folder: str) -> DataFrame:
