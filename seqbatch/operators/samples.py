@@ -11,7 +11,7 @@ from seqbatch.functions.names import (
 )
 from seqbatch.functions.paths import base_name, is_blank, resolve_against
 from seqbatch.operators.manifest_rules import read_paths
-from seqbatch.operators.ordered import row_position
+from seqbatch.operators.ordered import number_bucket, row_position
 
 
 def resolved_read_paths(manifest: DataFrame) -> DataFrame:
@@ -48,7 +48,8 @@ def files_to_upload(manifest: DataFrame, read_files: DataFrame) -> DataFrame:
     """The upload file list in manifest order: two files per Illumina
     sample, one per ONT sample; files missing on disk carry an error."""
     files = with_listing(active_files(manifest), read_files)
-    ranked = row_position(files, ["manifest_path"], [F.col("row_no"), F.col("mate")], "pos")
+    ranked = row_position(files, ["manifest_path"], [F.col("row_no"), F.col("mate")], "pos",
+                          bucket=number_bucket("row_no"))
     return ranked.select(
         "manifest_path", F.col("pos").cast("int").alias("pos"), "sample_name",
         F.col("mate").cast("int").alias("mate"), "path", base_name(F.col("path")).alias("name"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from seqbatch.functions.names import content_type
 from seqbatch.functions.paths import base_name, folder_of
-from seqbatch.operators.ordered import row_position
+from seqbatch.operators.ordered import minute_bucket, number_bucket, row_position
 from seqbatch.operators.samples import resolved_read_paths
 
 # Default bytes per upload chunk.
@@ -77,10 +77,11 @@ def positional_pairs(manifest: DataFrame, uploads: DataFrame, manifest_path: str
     """n-th line of one manifest with the n-th upload below its folder (by
     start time); the shorter list decides the length."""
     lines = manifest.where(F.col("manifest_path") == manifest_path).select("row_no").distinct()
-    a = row_position(lines.withColumn("_k", F.lit(0)), ["_k"], [F.col("row_no")], "n")
+    a = row_position(lines.withColumn("_k", F.lit(0)), ["_k"], [F.col("row_no")], "n", bucket=number_bucket("row_no"))
     folder = manifest_path.rsplit("/", 1)[0] if "/" in manifest_path else ""
     files = uploads.where(F.col("file_path").startswith(folder)).select("upload_id", "started_at")
-    b = row_position(files.withColumn("_k", F.lit(0)), ["_k"], [F.col("started_at"), F.col("upload_id")], "n")
+    b = row_position(files.withColumn("_k", F.lit(0)), ["_k"], [F.col("started_at"), F.col("upload_id")], "n",
+                     bucket=minute_bucket("started_at"))
     return a.select("n", "row_no").join(b.select("n", "upload_id"), "n").select("n", "row_no", "upload_id")
 
 
@@ -88,9 +89,10 @@ def spread_ids(uploads: DataFrame) -> DataFrame:
     """In batches with exactly two files per sample, file k (by start time)
     gets the sample at position ceil(k / 2) (samples by first start)."""
     files = row_position(uploads.select("upload_id", "batch_id", "started_at"), ["batch_id"],
-                         [F.col("started_at"), F.col("upload_id")], "k")
+                         [F.col("started_at"), F.col("upload_id")], "k", bucket=minute_bucket("started_at"))
     samples = uploads.groupBy("batch_id", "sample_id").agg(F.min("started_at").alias("first"))
-    samples = row_position(samples, ["batch_id"], [F.col("first"), F.col("sample_id")], "pos")
+    samples = row_position(samples, ["batch_id"], [F.col("first"), F.col("sample_id")], "pos",
+                           bucket=minute_bucket("first"))
     sizes = uploads.groupBy("batch_id").agg(F.count("*").alias("n_files"),
                                             F.count_distinct("sample_id").alias("n_samples"))
     even = sizes.where(F.col("n_files") == 2 * F.col("n_samples")).select("batch_id")
