@@ -4,6 +4,7 @@ tables and follows the job's definition directly, with no shared code."""
 
 from __future__ import annotations
 
+import functools
 import math
 
 import pandas as pd
@@ -259,6 +260,7 @@ def stray_rows(folder: str) -> list[tuple]:
     return sorted([(p, "stray") for p in reads - named] + [(p, "missing") for p in named - listed], key=repr)
 
 
+@functools.cache
 def file_lines(folder: str) -> dict[str, list[str]]:
     fl = table(folder, "fastq_lines").drop_duplicates(["file_path", "line_no"]).sort_values(["file_path", "line_no"])
     out: dict[str, list[str]] = {}
@@ -315,3 +317,198 @@ def read_count_rows(folder: str) -> list[tuple]:
         reads = sum(n // 4 for _, n, _ in used) if bad == 0 else None
         out.append((r["manifest_path"], r["row_no"], r.get("sample_name"), len(used), reads, bad))
     return sorted(out, key=repr)
+
+
+K = 31
+_DIGITS = str.maketrans("ACGT", "0123")
+_COMPLEMENT = str.maketrans("ACGT", "TGCA")
+
+
+def canonical_kmers(sequence: str, k: int = K) -> set[str]:
+    """Canonical k-mers (the smaller of a k-mer and its reverse complement
+    as text) over A/C/G/T, upper-cased first."""
+    s = sequence.upper()
+    out = set()
+    for i in range(len(s) - k + 1):
+        w = s[i:i + k]
+        if all(c in "ACGT" for c in w):
+            out.add(min(w, w.translate(_COMPLEMENT)[::-1]))
+    return out
+
+
+@functools.cache
+def host_kmers(folder: str) -> set[str]:
+    out: set[str] = set()
+    for seq in table(folder, "host_contigs")["sequence"]:
+        out |= canonical_kmers(seq)
+    return out
+
+
+@functools.cache
+def host_flag_rows(folder: str) -> list[tuple]:
+    host = host_kmers(folder)
+    out = []
+    for path, lines in file_lines(folder).items():
+        for i in range(len(lines) // 4):
+            n = len(canonical_kmers(lines[4 * i + 1]) & host)
+            out.append((path, i + 1, n, n >= 1))
+    return sorted(out, key=repr)
+
+
+def _removed(folder: str) -> tuple[dict[str, list[str]], dict[str, set[int]]]:
+    lines = file_lines(folder)
+    host = {(p, r) for p, r, _, is_host in host_flag_rows(folder) if is_host}
+    mates: dict[str, set[str]] = {}
+    for r in manifest(folder):
+        used = [v for _, v in used_files(r) if not blank(v)]
+        if r.get("instrument_platform") == "illumina" and len(used) == 2:
+            a, b = (resolve(r["manifest_path"], v) for v in used)
+            mates.setdefault(a, set()).add(b)
+            mates.setdefault(b, set()).add(a)
+    removed: dict[str, set[int]] = {p: set() for p in lines}
+    for p, rec in host:
+        removed[p].add(rec)
+        for other in mates.get(p, ()):
+            if other in lines and rec <= len(lines[other]) // 4:
+                removed[other].add(rec)
+    return lines, removed
+
+
+def removal_rows(folder: str) -> list[tuple]:
+    lines, removed = _removed(folder)
+    return sorted(((p, len(v) // 4, len(removed[p]), len(v) // 4 - len(removed[p])) for p, v in lines.items()),
+                  key=repr)
+
+
+def clean_read_rows(folder: str) -> list[tuple]:
+    lines, removed = _removed(folder)
+    out = []
+    for p, v in lines.items():
+        ordinal = 0
+        for i in range(len(v) // 4):
+            if i + 1 in removed[p]:
+                continue
+            ordinal += 1
+            out.append((p, ordinal, f"@{ordinal}", v[4 * i + 1], "+", v[4 * i + 3]))
+    return sorted(out, key=repr)
+
+
+def _line_clean_counts(folder: str):
+    counts = {p: (rin, rout) for p, rin, _, rout in removal_rows(folder)}
+    for r in manifest(folder):
+        files = [resolve(r["manifest_path"], v) for _, v in used_files(r) if not blank(v)]
+        yield r, [counts.get(p) for p in files]
+
+
+def clean_summary_rows(folder: str) -> list[tuple]:
+    per_line = []
+    for r, counts in _line_clean_counts(folder):
+        rin = sum(c[0] for c in counts if c)
+        rout = sum(c[1] for c in counts if c)
+        per_line.append((r["manifest_path"], r["row_no"], rin, rout))
+    out = [(m, n, a, b, a - b) for m, n, a, b in per_line]
+    for m in {x[0] for x in per_line}:
+        a = sum(x[2] for x in per_line if x[0] == m)
+        b = sum(x[3] for x in per_line if x[0] == m)
+        out.append((m, None, a, b, a - b))
+    a, b = sum(x[2] for x in per_line), sum(x[3] for x in per_line)
+    out.append((None, None, a, b, a - b))
+    return sorted(out, key=repr)
+
+
+def clean_stats_rows(folder: str) -> list[tuple]:
+    out = []
+    for r, counts in _line_clean_counts(folder):
+        rin = sum(c[0] for c in counts if c)
+        cleaned = any(c is not None for c in counts)
+        rout = sum(c[1] for c in counts if c) if cleaned else rin
+        out.append((r["manifest_path"], r["row_no"], rin, rout, rin - rout, cleaned))
+    return sorted(out, key=repr)
+
+
+def uploads(folder: str) -> list[dict]:
+    return table(folder, "uploads").to_dict("records")
+
+
+def planned_chunks(size: int, chunk: int) -> int:
+    return 0 if size <= 0 else -(-size // chunk)
+
+
+def plan_mismatch_rows(folder: str) -> list[tuple]:
+    plan = {u["upload_id"]: (int(u["size_bytes"]), int(u["chunk_size"])) for u in uploads(folder)}
+    bad: dict[str, int] = {}
+    seen = set()
+    for e in table(folder, "chunk_events").to_dict("records"):
+        if e["upload_id"] not in plan:
+            continue
+        seen.add(e["upload_id"])
+        size, chunk = plan[e["upload_id"]]
+        n = planned_chunks(size, chunk)
+        i = int(e["chunk_index"])
+        wrong = int(e["total_chunks"]) != n or not 0 <= i < n
+        if not wrong:
+            start = i * chunk
+            wrong = int(e["size_bytes"]) != min(start + chunk, size) - start
+        bad[e["upload_id"]] = bad.get(e["upload_id"], 0) + int(wrong)
+    return sorted(((u, planned_chunks(*plan[u]), c) for u, c in bad.items() if c > 0), key=repr)
+
+
+def content_type_rows(folder: str) -> list[tuple]:
+    return sorted(((u["upload_id"], "application/gzip" if u["file_path"].endswith(".gz") else "text/plain")
+                   for u in uploads(folder)), key=repr)
+
+
+def session_rows(folder: str) -> list[tuple]:
+    per: dict[str, list] = {}
+    for u in uploads(folder):
+        per.setdefault(u["batch_id"], []).append(u)
+    out = []
+    for b, us in per.items():
+        us.sort(key=lambda u: (u["started_at"], u["upload_id"]))
+        out.append((b, len(us), sum(int(u["size_bytes"]) for u in us),
+                    tuple(u["file_path"].rsplit("/", 1)[-1] for u in us)))
+    return sorted(out, key=repr)
+
+
+def mapping_rows(folder: str) -> list[tuple]:
+    per: dict[tuple, list] = {}
+    for u in uploads(folder):
+        per.setdefault((u["batch_id"], u["sample_id"]), []).append(u)
+    out = []
+    for (b, s), us in per.items():
+        last = max(us, key=lambda u: (u["started_at"], u["upload_id"]))
+        out.append((b, s, last["sample_name"], len(us)))
+    return sorted(out, key=repr)
+
+
+def spread_rows(folder: str) -> list[tuple]:
+    per: dict[str, list] = {}
+    for u in uploads(folder):
+        per.setdefault(u["batch_id"], []).append(u)
+    out = []
+    for b, us in per.items():
+        first: dict[str, object] = {}
+        for u in us:
+            first[u["sample_id"]] = min(first.get(u["sample_id"], u["started_at"]), u["started_at"])
+        samples = sorted(first, key=lambda s: (first[s], s))
+        if len(us) != 2 * len(samples):
+            continue
+        us.sort(key=lambda u: (u["started_at"], u["upload_id"]))
+        for k, u in enumerate(us, start=1):
+            out.append((u["upload_id"], b, samples[-(-k // 2) - 1]))
+    return sorted(out, key=repr)
+
+
+def remote_match_rows(folder: str) -> list[tuple]:
+    paths: dict[tuple[str, str], list] = {}
+    for r in manifest(folder):
+        for col in ("reads_1", "reads_2"):
+            if not blank(r.get(col)):
+                key = (resolve(r["manifest_path"], r[col]), r.get("sample_name"))
+                paths.setdefault(key, []).append((r["manifest_path"], r["row_no"]))
+    out = []
+    for u in uploads(folder):
+        found = sorted(paths.get((u["file_path"], u["sample_name"]), []))
+        m, n = found[0] if found else (None, None)
+        out.append((u["upload_id"], m, n, bool(found)))
+    return sorted(out, key=repr)
