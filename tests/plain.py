@@ -512,3 +512,296 @@ def remote_match_rows(folder: str) -> list[tuple]:
         m, n = found[0] if found else (None, None)
         out.append((u["upload_id"], m, n, bool(found)))
     return sorted(out, key=repr)
+
+
+MAX_ATTEMPTS = 3
+
+
+def _chunk_states(folder: str):
+    events = table(folder, "chunk_events").drop_duplicates(["event_id"]).to_dict("records")
+    accepted: dict[str, set[int]] = {}
+    failed_attempts: dict[tuple[str, int], set[int]] = {}
+    attempts: dict[tuple[str, int], set[int]] = {}
+    for e in events:
+        key = (e["upload_id"], int(e["chunk_index"]))
+        attempts.setdefault(key, set()).add(int(e["attempt"]))
+        if e["status_code"] < 400:
+            accepted.setdefault(e["upload_id"], set()).add(int(e["chunk_index"]))
+        else:
+            failed_attempts.setdefault(key, set()).add(int(e["attempt"]))
+    failed = {k for k, a in failed_attempts.items()
+              if len(a) >= MAX_ATTEMPTS and k[1] not in accepted.get(k[0], set())}
+    return accepted, failed, attempts
+
+
+def file_status_rows(folder: str) -> list[tuple]:
+    accepted, failed, _ = _chunk_states(folder)
+    failed_uploads = {u for u, _ in failed}
+    out = []
+    for u in uploads(folder):
+        n = planned_chunks(int(u["size_bytes"]), int(u["chunk_size"]))
+        got = len(accepted.get(u["upload_id"], set()))
+        status = "COMPLETE" if got == n else "FAILED" if u["upload_id"] in failed_uploads else "IN_PROGRESS"
+        out.append((u["upload_id"], u["batch_id"], got, n, status))
+    return out
+
+
+def batch_state_rows(folder: str) -> list[tuple]:
+    per: dict[str, list[str]] = {}
+    for _, b, _, _, status in file_status_rows(folder):
+        per.setdefault(b, []).append(status)
+    out = []
+    for b, st in per.items():
+        status = "FAILED" if "FAILED" in st else "COMPLETE" if all(s == "COMPLETE" for s in st) else "IN_PROGRESS"
+        out.append((b, len(st), st.count("COMPLETE"), st.count("FAILED"), st.count("IN_PROGRESS"), status))
+    return sorted(out, key=repr)
+
+
+def delivery_rows(folder: str) -> list[tuple]:
+    accepted, failed, attempts = _chunk_states(folder)
+    out = []
+    for u in uploads(folder):
+        uid = u["upload_id"]
+        n = planned_chunks(int(u["size_bytes"]), int(u["chunk_size"]))
+        first_failed = min([i for v, i in failed if v == uid], default=None)
+        for i in range(n):
+            if i in accepted.get(uid, set()):
+                outcome = "delivered"
+            elif (uid, i) in failed:
+                outcome = "failed"
+            elif first_failed is not None and first_failed < i:
+                outcome = "not_sent"
+            else:
+                outcome = "pending"
+            out.append((uid, i, len(attempts.get((uid, i), set())), outcome))
+    return sorted(out, key=repr)
+
+
+def _first_acceptances(folder: str) -> dict[tuple[str, int], dict]:
+    first: dict[tuple[str, int], dict] = {}
+    for e in table(folder, "chunk_events").drop_duplicates(["event_id"]).to_dict("records"):
+        if e["status_code"] < 400:
+            key = (e["upload_id"], int(e["chunk_index"]))
+            if key not in first or (e["ts"], e["event_id"]) < (first[key]["ts"], first[key]["event_id"]):
+                first[key] = e
+    return first
+
+
+def metrics_rows(folder: str) -> list[tuple]:
+    per: dict[str, list[dict]] = {}
+    for (u, _), e in _first_acceptances(folder).items():
+        per.setdefault(u, []).append(e)
+    out = []
+    for u in uploads(folder):
+        es = per.get(u["upload_id"], [])
+        done = sum(int(e["size_bytes"]) for e in es) if es else None
+        speed = remaining = eta = None
+        if es:
+            last = max(e["ts"] for e in es)
+            elapsed = (last - u["started_at"]).total_seconds()
+            if elapsed > 0:
+                speed = done / elapsed
+                remaining = (int(u["size_bytes"]) - done) / speed
+                eta = last + pd.Timedelta(seconds=remaining)
+        out.append((u["upload_id"], done, speed, remaining, eta))
+    return sorted(out, key=repr)
+
+
+def accepted_chunk_rows(folder: str) -> list[tuple]:
+    deliveries: dict[tuple[str, int], set[int]] = {}
+    for e in table(folder, "chunk_events").to_dict("records"):
+        if e["status_code"] < 400:
+            deliveries.setdefault((e["upload_id"], int(e["chunk_index"])), set()).add(int(e["event_id"]))
+    return sorted(((u, i, e["ts"], int(e["size_bytes"]), len(deliveries[(u, i)]))
+                   for (u, i), e in _first_acceptances(folder).items()), key=repr)
+
+
+def completion_rows(folder: str) -> list[tuple]:
+    events = table(folder, "chunk_events").drop_duplicates(["event_id"]).sort_values(["ts", "event_id"])
+    total: dict[str, int] = events.groupby("upload_id")["total_chunks"].max().to_dict()
+    seen: dict[str, set[int]] = {}
+    out: dict[str, tuple] = {}
+    for e in events.to_dict("records"):
+        u = e["upload_id"]
+        if e["status_code"] < 400:
+            seen.setdefault(u, set()).add(int(e["chunk_index"]))
+        if u not in out and len(seen.get(u, ())) >= total[u] > 0:
+            out[u] = (u, e["batch_id"], int(total[u]), e["ts"])
+    return sorted(out.values(), key=repr)
+
+
+def _guid(item: str) -> str | None:
+    s = item
+    if s.lower().startswith("urn:uuid:"):
+        s = s[len("urn:uuid:"):]
+    s = s.strip("{}").replace("-", "") if s.startswith("{") and s.endswith("}") else s.replace("-", "")
+    if len(s) == 32 and all(c in "0123456789abcdefABCDEF" for c in s):
+        s = s.lower()
+        return f"{s[:8]}-{s[8:12]}-{s[12:16]}-{s[16:20]}-{s[20:]}"
+    return None
+
+
+def requests(folder: str) -> list[dict]:
+    rq = table(folder, "download_requests")
+    return rq.astype(object).where(rq.notna(), None).to_dict("records")
+
+
+def requested_samples(folder: str) -> dict[int, list[tuple[str, str, int]]]:
+    """request_id -> [(name, sample_id, mapping row_no or 0)]."""
+    mapping = table(folder, "sample_mapping").drop_duplicates(["mapping_path", "row_no"]).to_dict("records")
+    out: dict[int, list] = {}
+    for r in requests(folder):
+        rid = int(r["request_id"])
+        if r["sample_ids"] is not None:
+            items = list(dict.fromkeys(r["sample_ids"].strip(",").split(",")))
+            ids = [_guid(i) for i in items]
+            out[rid] = [] if any(i is None for i in ids) else [(i, i, 0) for i in dict.fromkeys(ids)]
+        elif r["mapping_path"] is not None:
+            best: dict[str, dict] = {}
+            for m in mapping:
+                if m["mapping_path"] == r["mapping_path"]:
+                    cur = best.get(m["remote_sample_name"])
+                    if cur is None or m["row_no"] > cur["row_no"]:
+                        best[m["remote_sample_name"]] = m
+            out[rid] = [(m["sample_name"], s, int(m["row_no"])) for s, m in best.items()]
+        else:
+            out[rid] = []
+    return out
+
+
+def _latest_status(folder: str) -> dict[str, dict]:
+    latest: dict[str, dict] = {}
+    for s in table(folder, "sample_status").to_dict("records"):
+        cur = latest.get(s["sample_id"])
+        st = None if s["status"] is None or (isinstance(s["status"], float)) else s["status"]
+        s = {**s, "status": st}
+        if cur is None or s["fetched_at"] > cur["fetched_at"] or (
+                s["fetched_at"] == cur["fetched_at"] and cur["status"] is None and st is not None):
+            latest[s["sample_id"]] = s
+    return latest
+
+
+def status_query_rows(folder: str) -> list[tuple]:
+    latest = _latest_status(folder)
+    return sorted(((rid, name, sid, latest[sid]["status"] if sid in latest else None)
+                   for rid, samples in requested_samples(folder).items() for name, sid, _ in samples), key=repr)
+
+
+def status_line_rows(folder: str) -> list[tuple]:
+    return sorted(((rid, sid, f"{name} \t{'None' if st is None else st}")
+                   for rid, name, sid, st in status_query_rows(folder)), key=repr)
+
+
+def metadata_rows(folder: str) -> list[tuple]:
+    best: dict[str, dict] = {}
+    for s in table(folder, "sample_status").to_dict("records"):
+        cur = best.get(s["sample_id"])
+        key = (s["fetched_at"], len(s["payload"]), [-b for b in s["payload"].encode("utf-8")])
+        if cur is None or key > cur["_key"]:
+            best[s["sample_id"]] = {**s, "_key": key}
+    out = []
+    for rid, samples in requested_samples(folder).items():
+        by_name: dict[str, tuple] = {}
+        for name, sid, row_no in samples:
+            if name not in by_name or row_no > by_name[name][2]:
+                by_name[name] = (name, sid, row_no)
+        for name, sid, _ in by_name.values():
+            out.append((rid, name, sid, best[sid]["payload"] if sid in best else None))
+    return sorted(out, key=repr)
+
+
+def request_error_rows(folder: str) -> list[tuple]:
+    paths = set(table(folder, "sample_mapping")["mapping_path"])
+    out = []
+    for r in requests(folder):
+        if r["sample_ids"] is not None:
+            items = r["sample_ids"].strip(",").split(",")
+            if any(_guid(i) is None for i in items):
+                out.append((int(r["request_id"]), "bad_id"))
+        elif r["mapping_path"] is None:
+            out.append((int(r["request_id"]), "no_input"))
+        elif r["mapping_path"] not in paths:
+            out.append((int(r["request_id"]), "unknown_mapping"))
+    return sorted(out, key=repr)
+
+
+def wanted_names(r: dict) -> list[str]:
+    if r["filenames"] is None:
+        return []
+    return list(dict.fromkeys(n for n in r["filenames"].split(",") if n.strip() != ""))
+
+
+def requested_name_rows(folder: str) -> list[tuple]:
+    counts: dict[str, int] = {}
+    for r in requests(folder):
+        for n in wanted_names(r):
+            counts[n] = counts.get(n, 0) + 1
+    return sorted(counts.items(), key=repr)
+
+
+def latest_run(folder: str, kind: str) -> dict[str, list[tuple[str, int]]]:
+    best: dict[str, dict] = {}
+    for row in table(folder, "sample_listings").to_dict("records"):
+        if row["kind"] != kind:
+            continue
+        cur = best.get(row["sample_id"])
+        if cur is None or (row["fetched_at"], row["listing_id"]) > (cur["fetched_at"], cur["listing_id"]):
+            best[row["sample_id"]] = row
+    out = {}
+    for sid, row in best.items():
+        files = [] if row["files"] is None else list(row["files"])
+        top = max((int(f["run_id"]) for f in files if f["run_id"] is not None), default=None)
+        out[sid] = sorted({(f["filename"], int(f["run_id"])) for f in files
+                           if f["run_id"] is not None and int(f["run_id"]) == top})
+    return out
+
+
+def download_plan_rows(folder: str) -> list[tuple]:
+    outputs, inputs = latest_run(folder, "output"), latest_run(folder, "input")
+    reqs = {int(r["request_id"]): r for r in requests(folder)}
+    out = set()
+    for rid, samples in requested_samples(folder).items():
+        r = reqs[rid]
+        names = wanted_names(r)
+        for name, sid, _ in samples:
+            for fname, run in outputs.get(sid, []):
+                if not names or any(fname == f"{sid}_{n}" for n in names):
+                    tail = fname.split("_", 1)[1] if "_" in fname else ""
+                    target = f"{name}.{tail}" if r["rename"] else fname.replace("_", ".", 1)
+                    out.add((rid, sid, fname, run, target))
+            if r["inputs"]:
+                for fname, run in inputs.get(sid, []):
+                    tail = fname.split("_", 1)[1] if "_" in fname else ""
+                    target = f"{name}.{tail}" if r["rename"] else fname.replace("_", ".", 1)
+                    out.add((rid, sid, fname, run, target))
+    return sorted(out, key=repr)
+
+
+def skipped_rows(folder: str) -> list[tuple]:
+    outputs = latest_run(folder, "output")
+    reqs = {int(r["request_id"]): r for r in requests(folder)}
+    out = set()
+    for rid, samples in requested_samples(folder).items():
+        for n in wanted_names(reqs[rid]):
+            for _, sid, _ in samples:
+                if not any(f == f"{sid}_{n}" for f, _ in outputs.get(sid, [])):
+                    out.add((rid, sid, n))
+    return sorted(out, key=repr)
+
+
+def input_target_rows(folder: str) -> list[tuple]:
+    inputs = latest_run(folder, "input")
+    reqs = {int(r["request_id"]): r for r in requests(folder)}
+    out = []
+    for rid, samples in requested_samples(folder).items():
+        r = reqs[rid]
+        if not r["inputs"]:
+            continue
+        rows = []
+        for name, sid, _ in samples:
+            for fname, _ in inputs.get(sid, []):
+                tail = fname.split(".", 1)[1] if "." in fname else ""
+                rows.append((rid, sid, fname, f"{name}.{tail}" if r["rename"] else fname))
+        targets = [x[3] for x in rows]
+        out.extend((*x, targets.count(x[3]) > 1) for x in rows)
+    return sorted(out, key=repr)
