@@ -234,3 +234,7 @@ WITH d AS (SELECT DISTINCT manifest_path, row_no, sample_name FROM manifest_rows
 SELECT manifest_path, row_no, sample_name FROM (
   SELECT *, row_number() OVER (PARTITION BY manifest_path, sample_name ORDER BY row_no) AS n FROM d) WHERE n > 1
 """
+
+ALLOWED_SCHEMES_SQL = """
+SELECT scheme_name, specimen_organism FROM amplicon_schemes WHERE scheme_name IS NOT NULL AND NOT retired
+"""

@@ -41,3 +41,14 @@ def late_event_drop_from(spark: SparkSession, landing: str, out: str | None = No
     SP.run_windowed_progress(spark, read_event_stream(spark, landing, max_files_per_trigger=1), out,
                              lateness, window)
     return zoned_times(SP.windowed_progress_table(spark, out))
+
+
+# Reference SQL (DuckDB, tables as views) for the final progress table.
+UPLOAD_PROGRESS_SQL = """
+SELECT upload_id,
+       count(DISTINCT chunk_index) FILTER (WHERE status_code < 400) AS chunks_received,
+       max(total_chunks)::BIGINT AS chunks_total,
+       100.0 * count(DISTINCT chunk_index) FILTER (WHERE status_code < 400) / max(total_chunks) AS percentage,
+       count(DISTINCT chunk_index) FILTER (WHERE status_code < 400) = max(total_chunks) AS complete
+FROM chunk_events GROUP BY 1
+"""

@@ -805,3 +805,36 @@ def input_target_rows(folder: str) -> list[tuple]:
         targets = [x[3] for x in rows]
         out.extend((*x, targets.count(x[3]) > 1) for x in rows)
     return sorted(out, key=repr)
+
+
+def payload_rows(folder: str) -> list[tuple]:
+    import json
+
+    out = {}
+    for s in table(folder, "sample_status").to_dict("records"):
+        key = (s["sample_id"], s["fetched_at"])
+        try:
+            obj = json.loads(s["payload"])
+        except ValueError:
+            obj = None
+        parsed = isinstance(obj, dict)
+        obj = obj if parsed else {}
+        qc = obj.get("qc") if isinstance(obj.get("qc"), dict) else {}
+        reads = qc.get("reads") if isinstance(qc.get("reads"), int) and not isinstance(qc.get("reads"), bool) else None
+        status = None if s["status"] is None or isinstance(s["status"], float) else s["status"]
+        json_status = obj.get("status")
+        out[key] = (s["sample_id"], s["fetched_at"], parsed, json_status, obj.get("specimen_organism"), reads,
+                    obj.get("batch_id"), json_status == status)
+    return sorted(out.values(), key=repr)
+
+
+def positional_rows(folder: str) -> list[tuple]:
+    rows = manifest(folder)
+    if not rows:
+        return []
+    m = min(r["manifest_path"] for r in rows)
+    a = sorted({r["row_no"] for r in rows if r["manifest_path"] == m})
+    prefix = folder_of(m)
+    b = sorted((u for u in uploads(folder) if u["file_path"].startswith(prefix)),
+               key=lambda u: (u["started_at"], u["upload_id"]))
+    return [(n, row_no, u["upload_id"]) for n, (row_no, u) in enumerate(zip(a, b), start=1)]
