@@ -90,6 +90,8 @@ def query_sample_metadata(spark: SparkSession, folder: str, out: str | None = No
     out = out or work_path(spark, "metadata")
     rows.write.mode("overwrite").parquet(f"{out}/table")
     written = spark.read.parquet(f"{out}/table")
+    # A request names the samples of one id list or one mapping file (one
+    # upload batch), so one request's object is small.
     per_request = written.groupBy("request_id").agg(
         F.map_from_entries(F.collect_list(F.struct("name", "payload"))).alias("samples"))
     write_json(per_request, f"{out}/json")
