@@ -122,11 +122,15 @@ def download_files(requests: DataFrame, samples: DataFrame, latest_files: DataFr
     req = requests.select("request_id", "inputs", "rename")
     s = samples.join(req, "request_id").join(any_wanted, "request_id", "left")
     outputs = latest_files.where(F.col("kind") == "output").drop("kind")
-    cand = s.join(outputs, "sample_id")
-    with_wanted = cand.join(wanted, "request_id", "left")
-    match = (F.col("_filtered").isNull()
-             | (F.col("filename") == F.concat(F.col("sample_id"), F.lit("_"), F.col("wanted"))))
-    taken = with_wanted.where(match).select("request_id", "sample_id", "name", "rename", "filename", "run_id")
+    cols = ["request_id", "sample_id", "name", "rename", "filename", "run_id"]
+    # Wanted names become exact file names, so files are matched by an
+    # equi-join on (sample, file name) instead of pairing every file of a
+    # sample with every wanted name.
+    named = (s.where(F.col("_filtered")).join(wanted, "request_id")
+             .withColumn("filename", F.concat(F.col("sample_id"), F.lit("_"), F.col("wanted"))))
+    by_name = named.join(outputs, ["sample_id", "filename"]).select(*cols)
+    every = s.where(F.col("_filtered").isNull()).join(outputs, "sample_id").select(*cols)
+    taken = by_name.unionByName(every)
     inputs = (s.where("inputs").join(latest_files.where(F.col("kind") == "input").drop("kind"), "sample_id")
               .select("request_id", "sample_id", "name", "rename", "filename", "run_id"))
     both = taken.unionByName(inputs).dropDuplicates(["request_id", "sample_id", "filename"])
