@@ -146,4 +146,64 @@ def list_files(spark: SparkSession, folders: str | Iterable[str], suffix: str |
     return listed.where(F.col("name").endswith(suffix)) if suffix else listed
 
 
+
+CHECKSUM_SCHEMA = "path string, n_bytes bigint, sha256 string"
+# Bytes read per step while hashing a file, bounding task memory.
+HASH_BLOCK = 1 << 20
+
+
+def _hash_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    import hashlib
+
+    from pyarrow import fs
+
+    for pdf in batches:
+        rows = []
+        for path in pdf["path"]:
+            filesystem, name = fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
+            digest, size = hashlib.sha256(), 0
+            with filesystem.open_input_stream(name, compression=None) as f:
+                while block := f.read(HASH_BLOCK):
+                    digest.update(block)
+                    size += len(block)
+            rows.append((path, size, digest.hexdigest()))
+        yield pd.DataFrame(rows, columns=["path", "n_bytes", "sha256"])
+
+
+def stored_checksums(paths: DataFrame, partitions: int | None = None) -> DataFrame:
+    """SHA-256 of the stored bytes of each file in ``paths`` (a ``path``
+    column), gzip files as stored.  Each file is streamed in 1 MiB blocks by
+    one task, files are spread over tasks by hash of the path, so the work
+    is parallel across files and memory stays at one block per task."""
+    n = partitions or int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (paths.select("path").distinct().repartition(n, "path")
+            .mapInPandas(_hash_files, CHECKSUM_SCHEMA))
+
+
+SAMPLE_STATUS_JSON_SCHEMA = "sample_id string, fetched_at timestamp_ntz, status string, payload string"
+LISTING_JSON_SCHEMA = ("listing_id bigint, sample_id string, kind string, fetched_at timestamp_ntz, "
+                       "files array<struct<filename: string, run_id: bigint, sample_id: string>>")
+
+
+def read_sample_status(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+    """Landed JSON lines of fetched sample records (one object per fetch,
+    the raw body kept as text in ``payload``), in the shape of the
+    ``sample_status`` table.  The schema is fixed, never inferred."""
+    return spark.read.schema(SAMPLE_STATUS_JSON_SCHEMA).json(_paths(paths))
+
+
+def read_sample_listings(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+    """Landed JSON lines of fetched file listings per sample, in the shape of
+    the ``sample_listings`` table; a missing ``files`` array stays null."""
+    return spark.read.schema(LISTING_JSON_SCHEMA).json(_paths(paths))
+
+
+def listed_files(listings: DataFrame) -> DataFrame:
+    """One row per listed file: (listing_id, sample_id, kind, fetched_at,
+    filename, run_id); listings with a null or empty array give none."""
+    return listings.select("listing_id", "sample_id", "kind", "fetched_at", F.explode("files").alias("f")).select(
+        "listing_id", "sample_id", "kind", "fetched_at", F.col("f.filename").alias("filename"),
+        F.col("f.run_id").alias("run_id"))
+
+
 ship_by_value(__name__)

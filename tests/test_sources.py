@@ -10,7 +10,8 @@ import os
 from pyspark.sql import functions as F
 
 from seqbatch.sinks.writers import write_manifests
-from seqbatch.sources.files import MANIFEST_FIELDS, list_files, read_fastq_lines, read_manifests, read_mapping
+from seqbatch.sources.files import (MANIFEST_FIELDS, list_files, listed_files, read_fastq_lines, read_manifests,
+                                   read_mapping, read_sample_listings, read_sample_status, stored_checksums)
 
 
 def _write(path: str, text: str, newline: str = "\n") -> str:
@@ -104,3 +105,38 @@ def test_listing_keeps_empty_files(spark, scratch_dir):
     assert got == {"r_1.fastq": 9, "empty_1.fastq": 0, "notes.txt": 1}
     only = list_files(spark, f"{scratch_dir}/list", suffix=".fastq").select(F.col("name")).collect()
     assert sorted(r["name"] for r in only) == ["empty_1.fastq", "r_1.fastq"]
+
+
+def test_stored_checksums_of_plain_and_gzip_files(spark, scratch_dir):
+    import hashlib
+
+    plain_path = _write(f"{scratch_dir}/h/a.fastq", _fastq_text(2000, "h"))
+    zipped = f"{scratch_dir}/h/b.fastq.gz"
+    with gzip.open(zipped, "wt") as f:
+        f.write(_fastq_text(100, "g"))
+    empty = _write(f"{scratch_dir}/h/empty.fastq", "")
+    paths = spark.createDataFrame([(plain_path,), (zipped,), (empty,), (plain_path,)], "path string")
+    got = {r["path"]: (r["n_bytes"], r["sha256"]) for r in stored_checksums(paths).collect()}
+    for p in (plain_path, zipped, empty):
+        data = open(p, "rb").read()
+        assert got[p] == (len(data), hashlib.sha256(data).hexdigest())
+
+
+def test_landed_json_results(spark, scratch_dir):
+    # Made-up fetched records and listings for the test.
+    _write(f"{scratch_dir}/json/status.jsonl",
+           '{"sample_id": "s1", "fetched_at": "2024-01-02T03:04:05", "status": "Complete", '
+           '"payload": "{\\"status\\": \\"Complete\\"}"}\n'
+           '{"sample_id": "s2", "fetched_at": "2024-01-02T03:04:06", "status": null, "payload": "{\\"trunc"}\n')
+    status = read_sample_status(spark, f"{scratch_dir}/json/status.jsonl").orderBy("sample_id").collect()
+    assert [(r["sample_id"], r["status"], r["payload"]) for r in status] == [
+        ("s1", "Complete", '{"status": "Complete"}'), ("s2", None, '{"trunc')]
+    _write(f"{scratch_dir}/json/listings.jsonl",
+           '{"listing_id": 1, "sample_id": "s1", "kind": "output", "fetched_at": "2024-01-02T00:00:00", '
+           '"files": [{"filename": "s1_a.json", "run_id": 2, "sample_id": "s1"}, '
+           '{"filename": "s1_b.json", "run_id": 1, "sample_id": "s1"}]}\n'
+           '{"listing_id": 2, "sample_id": "s2", "kind": "output", "fetched_at": "2024-01-02T00:00:00"}\n'
+           '{"listing_id": 3, "sample_id": "s3", "kind": "input", "fetched_at": "2024-01-02T00:00:00", "files": []}\n')
+    files = listed_files(read_sample_listings(spark, f"{scratch_dir}/json/listings.jsonl"))
+    assert sorted((r["sample_id"], r["filename"], r["run_id"]) for r in files.collect()) == [
+        ("s1", "s1_a.json", 2), ("s1", "s1_b.json", 1)]
