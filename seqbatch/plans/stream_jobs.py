@@ -43,6 +43,17 @@ def late_event_drop_from(spark: SparkSession, landing: str, out: str | None = No
     return zoned_times(SP.windowed_progress_table(spark, out))
 
 
+def stream_upload_sessions(spark: SparkSession, folder: str, out: str | None = None,
+                           gap: str = "1 hour", lateness: str = "1 hour") -> DataFrame:
+    """Idle-gap sessions of each batch's upload activity, kept by an
+    append-mode stream with a watermark; repeated events count once and only
+    closed sessions are emitted."""
+    out = out or work_path(spark, "stream-sessions")
+    SP.run_sessions(spark, read_event_stream(spark, table_path(folder, "chunk_events"), max_files_per_trigger=1),
+                    out, gap, lateness)
+    return zoned_times(SP.sessions_table(spark, out))
+
+
 # Reference SQL (DuckDB, tables as views) for the final progress table.
 UPLOAD_PROGRESS_SQL = """
 SELECT upload_id,

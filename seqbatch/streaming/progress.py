@@ -176,4 +176,28 @@ def windowed_progress_table(spark: SparkSession, out: str) -> DataFrame:
         "upload_id", "window_start", "window_end", "chunks_accepted", "events")
 
 
+def session_updates(events: DataFrame, gap: str = "1 hour", lateness: str = "1 hour") -> DataFrame:
+    """Idle-gap upload sessions per batch from the event stream: an event
+    repeated within the watermark counts once, and a session closes when no
+    event of its batch comes for ``gap``.  Each session is emitted once,
+    when the watermark passes its end, and its state is then dropped."""
+    timed = (events.withColumn("event_time", F.col("ts").cast("timestamp"))
+             .withWatermark("event_time", lateness)
+             .dropDuplicatesWithinWatermark(["event_id"]))
+    return (timed.groupBy("batch_id", F.session_window("event_time", gap).alias("s"))
+            .agg(F.count("*").alias("events"), F.size(F.collect_set("upload_id")).cast("bigint").alias("uploads"))
+            .select("batch_id", F.col("s.start").cast("timestamp_ntz").alias("start"),
+                    F.col("s.end").cast("timestamp_ntz").alias("end"), "events", "uploads"))
+
+
+def run_sessions(spark: SparkSession, events: DataFrame, out: str, gap: str = "1 hour",
+                 lateness: str = "1 hour", available_now: bool = True):
+    w = session_updates(events, gap, lateness).writeStream.outputMode("append").foreachBatch(_upsert_log(out))
+    return _run(w, out, available_now)
+
+
+def sessions_table(spark: SparkSession, out: str) -> DataFrame:
+    return latest_per_key(spark, out, ["batch_id", "start"]).select("batch_id", "start", "end", "events", "uploads")
+
+
 ship_by_value(__name__)

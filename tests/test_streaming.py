@@ -6,7 +6,8 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import functions as F
 
-from seqbatch.plans.stream_jobs import UPLOAD_PROGRESS_SQL
+from seqbatch.plans.stream_jobs import UPLOAD_PROGRESS_SQL, stream_upload_sessions
+from seqbatch.plans.upload_jobs import upload_sessions
 from seqbatch.sources.tables import read_table
 from seqbatch.streaming import progress as SP
 from seqbatch.streaming.sources import read_event_stream
@@ -58,3 +59,10 @@ def test_completions_once_across_restart(spark, small, scratch_dir):
 def test_stream_source_replays_one_file(spark, small):
     stream = read_event_stream(spark, f"{small}/chunk_events.parquet")
     assert stream.isStreaming
+
+
+def test_streamed_sessions_are_closed_batch_sessions(spark, odd):
+    streamed = stream_upload_sessions(spark, odd)
+    batch = upload_sessions(spark, odd)
+    assert streamed.count() > 0
+    assert streamed.join(batch, ["batch_id", "start", "end", "events", "uploads"], "left_anti").count() == 0
