@@ -33,6 +33,15 @@ def stream_completions(spark: SparkSession, folder: str, out: str | None = None)
     return zoned_times(SP.completions_table(spark, out))
 
 
+def stream_upload_metrics(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Bytes accepted, speed, remaining seconds and ETA per upload, kept up
+    to date by a stream whose state holds each chunk's first acceptance."""
+    out = out or work_path(spark, "stream-metrics")
+    SP.run_upload_metrics(spark, read_event_stream(spark, table_path(folder, "chunk_events")),
+                          spark.read.parquet(table_path(folder, "uploads")), out)
+    return zoned_times(SP.upload_metrics_table(spark, out))
+
+
 def late_event_drop_from(spark: SparkSession, landing: str, out: str | None = None,
                          lateness: str = "1 hour", window: str = "10 minutes") -> DataFrame:
     """Windowed progress over a landing folder of event files, arriving one

@@ -149,6 +149,64 @@ def completions_table(spark: SparkSession, out: str) -> DataFrame:
         "upload_id", "batch_id", "chunks_total", _from_micros("completed_us").alias("completed_at"))
 
 
+METRIC_STATE = "chunks array<int>, first_us array<bigint>, first_ids array<bigint>, sizes array<bigint>"
+METRIC_OUT = "upload_id string, bytes_done bigint, last_us bigint"
+
+
+def _accepted_bytes(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Per upload: the first acceptance (smallest ts, then event id) of each
+    chunk with its size; emits the bytes of all first acceptances and the
+    latest of their times whenever the upload has new events."""
+    (upload_id,) = key
+    firsts: dict[int, tuple[int, int, int]] = {}
+    if state.exists:
+        chunks, first_us, first_ids, sizes = state.get
+        firsts = {int(c): (int(t), int(e), int(z)) for c, t, e, z in zip(chunks, first_us, first_ids, sizes)}
+    for pdf in batches:
+        ok = pdf[pdf["status_code"] < 400]
+        for c, t, e, z in zip(ok["chunk_index"], ok["ts_us"], ok["event_id"], ok["size_bytes"]):
+            cur = firsts.get(int(c))
+            if cur is None or (int(t), int(e)) < cur[:2]:
+                firsts[int(c)] = (int(t), int(e), int(z))
+    keys = sorted(firsts)
+    state.update((keys, [firsts[c][0] for c in keys], [firsts[c][1] for c in keys], [firsts[c][2] for c in keys]))
+    if keys:
+        yield pd.DataFrame([{"upload_id": upload_id, "bytes_done": sum(v[2] for v in firsts.values()),
+                             "last_us": max(v[0] for v in firsts.values())}])
+
+
+def _metrics_log(out: str, uploads: DataFrame):
+    """Each micro-batch's changed uploads joined with the static upload
+    table into speed, remaining seconds and ETA, overwritten on replay."""
+    def write(batch: DataFrame, epoch: int) -> None:
+        done = batch.select("upload_id", "bytes_done", _from_micros("last_us").alias("last_ts"))
+        joined = done.join(uploads.select("upload_id", "size_bytes", "started_at"), "upload_id")
+        elapsed = F.expr("timestampdiff(MICROSECOND, started_at, last_ts)") / F.lit(1e6)
+        speed = F.when(elapsed > 0, F.col("bytes_done") / elapsed)
+        remaining = (F.col("size_bytes") - F.col("bytes_done")) / F.col("speed")
+        eta = F.col("last_ts") + F.make_dt_interval(secs=remaining.cast("decimal(18,6)"))
+        (joined.withColumn("speed", speed)
+         .select("upload_id", "bytes_done", "speed", remaining.alias("remaining_s"),
+                 F.when(F.col("speed").isNotNull(), eta).alias("eta"))
+         .write.mode("overwrite").parquet(f"{out}/updates/epoch={epoch}"))
+    return write
+
+
+def run_upload_metrics(spark: SparkSession, events: DataFrame, uploads: DataFrame, out: str,
+                       available_now: bool = True):
+    """Upload speed and ETA kept up to date from the event stream."""
+    slim = events.select("upload_id", "chunk_index", "status_code", "event_id", "size_bytes",
+                         _micros("ts").alias("ts_us"))
+    done = slim.groupBy("upload_id").applyInPandasWithState(
+        _accepted_bytes, METRIC_OUT, METRIC_STATE, "update", GroupStateTimeout.NoTimeout)
+    w = done.writeStream.outputMode("update").foreachBatch(_metrics_log(out, uploads))
+    return _run(w, out, available_now)
+
+
+def upload_metrics_table(spark: SparkSession, out: str) -> DataFrame:
+    return latest_per_key(spark, out, ["upload_id"]).select("upload_id", "bytes_done", "speed", "remaining_s", "eta")
+
+
 def windowed_progress(events: DataFrame, lateness: str = "1 hour", window: str = "10 minutes") -> DataFrame:
     """Accepted chunks and events per upload and event-time window, with a
     watermark of ``lateness``: events arriving after the watermark passed

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from seqbatch.plans.stream_jobs import UPLOAD_PROGRESS_SQL, stream_upload_sessions
-from seqbatch.plans.upload_jobs import upload_sessions
+from seqbatch.plans.upload_jobs import upload_metrics, upload_sessions
 from seqbatch.sources.tables import read_table
 from seqbatch.streaming import progress as SP
 from seqbatch.streaming.sources import read_event_stream
@@ -66,3 +66,12 @@ def test_streamed_sessions_are_closed_batch_sessions(spark, odd):
     batch = upload_sessions(spark, odd)
     assert streamed.count() > 0
     assert streamed.join(batch, ["batch_id", "start", "end", "events", "uploads"], "left_anti").count() == 0
+
+
+def test_metrics_resume_from_checkpoint(spark, small, scratch_dir):
+    uploads = spark.read.parquet(f"{small}/uploads.parquet")
+    out = _run_twice(spark, small, scratch_dir, lambda s, stream, o: SP.run_upload_metrics(s, stream, uploads, o))
+    cols = ["upload_id", "bytes_done", "speed", "remaining_s", "eta"]
+    got = SP.upload_metrics_table(spark, out).select(*cols)
+    want = upload_metrics(spark, small).where("bytes_done IS NOT NULL").select(*cols)
+    assert rows_of(got.toPandas(), cols) == rows_of(want.toPandas(), cols)
