@@ -3,7 +3,7 @@ a sample uses, the upload file list, payload records and credits."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqbatch.functions.names import (
@@ -92,8 +92,9 @@ def credits(manifest: DataFrame, balance: int = 1000) -> DataFrame:
 
 def repeat_occurrences(manifest: DataFrame) -> DataFrame:
     """Every occurrence of a sample name after its first in a manifest.
-    Grouped per (manifest, name), so a manifest is never one task."""
+    Positions are counted per (manifest, name) in slices of line numbers, so
+    neither a manifest nor a much-repeated name is one task."""
     named = manifest.where(F.col("sample_name").isNotNull()).select("manifest_path", "row_no", "sample_name")
-    w = Window.partitionBy("manifest_path", "sample_name").orderBy("row_no")
-    return (named.withColumn("_n", F.row_number().over(w)).where(F.col("_n") > 1)
-            .select("manifest_path", "row_no", "sample_name"))
+    ranked = row_position(named, ["manifest_path", "sample_name"], [F.col("row_no")], "_n",
+                          bucket=number_bucket("row_no"))
+    return ranked.where(F.col("_n") > 1).select("manifest_path", "row_no", "sample_name")
