@@ -58,23 +58,31 @@ def _split_header(header: str) -> list[str]:
 
 
 def read_csv_by_header(spark: SparkSession, paths: str | Iterable[str], fields: Iterable[str],
-                       path_column: str) -> DataFrame:
+                       path_column: str, with_malformed: bool = False) -> DataFrame:
     """Rows of header CSV files as strings, matched to ``fields`` by header
     name, with ``path_column`` (the file) and ``row_no`` (1-based data line).
-    Unknown columns are ignored."""
+    Unknown columns are ignored.  A row with fewer fields than its header
+    leaves the missing trailing fields null, as a dictionary reader does;
+    ``with_malformed`` adds ``malformed``: the row's field count differs
+    from the header's (fields counted by commas in such a row)."""
     fields = list(fields)
     parts = []
     for header, files in _headers(spark, _paths(paths)):
         names = _split_header(header)
-        schema = StructType([StructField(f"_c{i}", StringType()) for i in range(len(names))])
+        schema = StructType([StructField(f"_c{i}", StringType()) for i in range(len(names))]
+                            + [StructField("_corrupt", StringType())])
         raw = (spark.read.schema(schema).option("header", True).option("multiLine", True)
-               .option("mode", "PERMISSIVE").csv(files))
-        cols = [F.coalesce(F.col(f"_c{names.index(f)}"), F.lit("")).alias(f) if f in names
-                else F.lit(None).cast("string").alias(f) for f in fields]
+               .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt").csv(files))
+        corrupt = F.col("_corrupt")
+        n_fields = F.when(corrupt.isNull(), F.lit(len(names))).otherwise(F.size(F.split(corrupt, ",", -1)))
+        cols = [F.when(F.lit(names.index(f)) < n_fields, F.coalesce(F.col(f"_c{names.index(f)}"), F.lit("")))
+                .alias(f) if f in names else F.lit(None).cast("string").alias(f) for f in fields]
         parts.append(raw.select(file_key(F.col("_metadata.file_path")).alias(path_column),
-                                F.monotonically_increasing_id().alias("_i"), *cols))
+                                F.monotonically_increasing_id().alias("_i"), *cols,
+                                corrupt.isNotNull().alias("malformed")))
     if not parts:
-        schema = ", ".join([f"{path_column} string", "row_no int"] + [f"{f} string" for f in fields])
+        schema = ", ".join([f"{path_column} string", "row_no int"] + [f"{f} string" for f in fields]
+                           + (["malformed boolean"] if with_malformed else []))
         return spark.createDataFrame([], schema)
     rows = parts[0]
     for p in parts[1:]:
@@ -82,12 +90,12 @@ def read_csv_by_header(spark: SparkSession, paths: str | Iterable[str], fields:
     # One manifest is one small unsplittable file (multi-line CSV), so a
     # window per file is one task per file.
     row_no = F.row_number().over(Window.partitionBy(path_column).orderBy("_i")).cast("int")
-    return rows.select(path_column, row_no.alias("row_no"), *fields)
+    return rows.select(path_column, row_no.alias("row_no"), *fields, *(["malformed"] if with_malformed else []))
 
 
-def read_manifests(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+def read_manifests(spark: SparkSession, paths: str | Iterable[str], with_malformed: bool = False) -> DataFrame:
     """Sample manifest rows in the shape of the ``manifest_rows`` table."""
-    return read_csv_by_header(spark, paths, MANIFEST_FIELDS, "manifest_path")
+    return read_csv_by_header(spark, paths, MANIFEST_FIELDS, "manifest_path", with_malformed)
 
 
 def read_mapping(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:

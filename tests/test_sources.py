@@ -140,3 +140,18 @@ def test_landed_json_results(spark, scratch_dir):
     files = listed_files(read_sample_listings(spark, f"{scratch_dir}/json/listings.jsonl"))
     assert sorted((r["sample_id"], r["filename"], r["run_id"]) for r in files.collect()) == [
         ("s1", "s1_a.json", 2), ("s1", "s1_b.json", 1)]
+
+
+def test_short_and_long_rows(spark, scratch_dir):
+    # Made-up manifest with one short row and one long row.
+    path = _write(f"{scratch_dir}/bad/upload.csv",
+                  "batch_name,sample_name,reads_1,reads_2,control\n"
+                  "b,s1,r1.fastq,,\n"
+                  "b,s2,r2.fastq\n"
+                  "b,s3,r3.fastq,,positive,extra\n")
+    rows = read_manifests(spark, path, with_malformed=True).orderBy("row_no").collect()
+    assert [(r["sample_name"], r["malformed"]) for r in rows] == [("s1", False), ("s2", True), ("s3", True)]
+    assert rows[0]["reads_2"] == "" and rows[0]["control"] == ""
+    assert rows[1]["reads_2"] is None and rows[1]["control"] is None
+    assert rows[2]["control"] == "positive"
+    assert "malformed" not in read_manifests(spark, path).columns
