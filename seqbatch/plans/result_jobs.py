@@ -72,7 +72,7 @@ def status_lines(spark: SparkSession, folder: str, out: str | None = None) -> Da
         "request_id", "sample_id",
         F.concat(F.col("name"), F.lit(" \t"), F.coalesce(F.col("status"), F.lit("None"))).alias("line"))
     out = out or work_path(spark, "status-lines")
-    rows.write.mode("overwrite").parquet(f"{out}/table")
+    rows.write.mode("errorifexists").parquet(f"{out}/table")
     written = spark.read.parquet(f"{out}/table")
     write_lines(written, "line", f"{out}/text")
     return written
@@ -88,7 +88,7 @@ def query_sample_metadata(spark: SparkSession, folder: str, out: str | None = No
     rows = best.join(Z.latest_payload(t.sample_status), "sample_id", "left").select(
         "request_id", "name", "sample_id", "payload")
     out = out or work_path(spark, "metadata")
-    rows.write.mode("overwrite").parquet(f"{out}/table")
+    rows.write.mode("errorifexists").parquet(f"{out}/table")
     written = spark.read.parquet(f"{out}/table")
     # A request names the samples of one id list or one mapping file (one
     # upload batch), so one request's object is small.

@@ -40,7 +40,7 @@ def upload_mapping_rows(spark: SparkSession, folder: str, out: str | None = None
     CSV files per remote batch."""
     rows = U.mapping_rows(Tables(spark, folder).uploads)
     out = out or work_path(spark, "mapping")
-    rows.write.mode("overwrite").parquet(f"{out}/table")
+    rows.write.mode("errorifexists").parquet(f"{out}/table")
     written = spark.read.parquet(f"{out}/table")
     write_mapping(written.select(
         F.col("sample_name").alias("batch_name"), "sample_name",

@@ -1,10 +1,10 @@
 """Streaming upload progress.
 
 Results are kept in a folder per query: ``updates/epoch=N`` holds the rows a
-micro-batch changed (written with overwrite, so a batch replayed after a
-restart replaces its own output), and the checkpoint folder holds source
-offsets and operator state.  Reading the latest row per key over all
-epochs gives the current result table.
+micro-batch changed, and the checkpoint folder holds source offsets and
+operator state.  Output is only ever appended: a batch replayed after a
+restart writes the same rows for its epoch again, and reading the latest
+row per key over all epochs gives the current result table, each key once.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ def _from_micros(col: str):
 
 def _upsert_log(out: str):
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/updates/epoch={epoch}")
+        batch.write.mode("append").parquet(f"{out}/updates/epoch={epoch}")
     return write
 
 
@@ -134,8 +134,8 @@ def _completion(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Data
 
 def run_completions(spark: SparkSession, events: DataFrame, out: str, available_now: bool = True):
     """Emit one completion per upload, exactly once across restarts: the
-    emitted flag lives in checkpointed state and each epoch's output folder
-    is overwritten on replay."""
+    emitted flag lives in checkpointed state, and a replayed epoch only
+    repeats identical rows of its own epoch, which the table read folds."""
     slim = events.select("upload_id", "batch_id", "chunk_index", "total_chunks", "status_code", "event_id",
                          _micros("ts").alias("ts_us"))
     done = slim.groupBy("upload_id").applyInPandasWithState(
@@ -177,7 +177,7 @@ def _accepted_bytes(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.
 
 def _metrics_log(out: str, uploads: DataFrame):
     """Each micro-batch's changed uploads joined with the static upload
-    table into speed, remaining seconds and ETA, overwritten on replay."""
+    table into speed, remaining seconds and ETA."""
     def write(batch: DataFrame, epoch: int) -> None:
         done = batch.select("upload_id", "bytes_done", _from_micros("last_us").alias("last_ts"))
         joined = done.join(uploads.select("upload_id", "size_bytes", "started_at"), "upload_id")
@@ -188,7 +188,7 @@ def _metrics_log(out: str, uploads: DataFrame):
         (joined.withColumn("speed", speed)
          .select("upload_id", "bytes_done", "speed", remaining.alias("remaining_s"),
                  F.when(F.col("speed").isNotNull(), eta).alias("eta"))
-         .write.mode("overwrite").parquet(f"{out}/updates/epoch={epoch}"))
+         .write.mode("append").parquet(f"{out}/updates/epoch={epoch}"))
     return write
 
 
