@@ -44,13 +44,13 @@ def file_key(path: Column) -> Column:
     return F.regexp_replace(decoded, "^file:(//)?", "")
 
 
-def _headers(spark: SparkSession, paths: list[str]) -> list[tuple[str, list[str]]]:
-    """(header line, files) per distinct header; one small row per file."""
+def _headers(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, list[str]]:
+    """(file, header) per file, and the distinct header lines.  Only the
+    distinct headers (few) reach the driver, never the file list."""
     lines = (spark.read.text(paths)
              .select(F.col("_metadata.file_path").alias("f"), F.monotonically_increasing_id().alias("i"), "value"))
     first = lines.groupBy("f").agg(F.min_by("value", "i").alias("header"))
-    groups = first.groupBy("header").agg(F.collect_list("f").alias("files")).collect()
-    return [(g["header"] or "", g["files"]) for g in groups]
+    return first, [r["header"] for r in first.select("header").distinct().collect()]
 
 
 def _split_header(header: str) -> list[str]:
@@ -66,19 +66,26 @@ def read_csv_by_header(spark: SparkSession, paths: str | Iterable[str], fields:
     ``with_malformed`` adds ``malformed``: the row's field count differs
     from the header's (fields counted by commas in such a row)."""
     fields = list(fields)
+    paths = _paths(paths)
+    file_headers, headers = _headers(spark, paths)
     parts = []
-    for header, files in _headers(spark, _paths(paths)):
-        names = _split_header(header)
+    for header in headers:
+        names = _split_header(header or "")
         schema = StructType([StructField(f"_c{i}", StringType()) for i in range(len(names))]
                             + [StructField("_corrupt", StringType())])
         raw = (spark.read.schema(schema).option("header", True).option("multiLine", True)
-               .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt").csv(files))
+               .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt").csv(paths)
+               .select(F.col("_metadata.file_path").alias("f"), F.monotonically_increasing_id().alias("_i"), "*"))
+        # Every file is read with each header's schema; a semi-join on the
+        # file keeps the rows of the files that have this header.  Row ids
+        # are taken in the scan, before the join, so they follow the file.
+        mine = file_headers.where(F.col("header").eqNullSafe(F.lit(header))).select("f")
+        raw = raw.join(mine, "f", "left_semi")
         corrupt = F.col("_corrupt")
         n_fields = F.when(corrupt.isNull(), F.lit(len(names))).otherwise(F.size(F.split(corrupt, ",", -1)))
         cols = [F.when(F.lit(names.index(f)) < n_fields, F.coalesce(F.col(f"_c{names.index(f)}"), F.lit("")))
                 .alias(f) if f in names else F.lit(None).cast("string").alias(f) for f in fields]
-        parts.append(raw.select(file_key(F.col("_metadata.file_path")).alias(path_column),
-                                F.monotonically_increasing_id().alias("_i"), *cols,
+        parts.append(raw.select(file_key(F.col("f")).alias(path_column), "_i", *cols,
                                 corrupt.isNotNull().alias("malformed")))
     if not parts:
         schema = ", ".join([f"{path_column} string", "row_no int"] + [f"{f} string" for f in fields]
