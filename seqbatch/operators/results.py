@@ -116,24 +116,27 @@ def wanted_names(requests: DataFrame) -> DataFrame:
 
 def download_files(requests: DataFrame, samples: DataFrame, latest_files: DataFrame) -> DataFrame:
     """Result files to fetch per request and sample, with target names;
-    input files are added for requests asking for inputs."""
+    input files are added for requests asking for inputs.
+
+    Samples are joined once with their latest listings (both kinds).  A
+    request with wanted names keeps an output file only when it is one of
+    the exact wanted file names ``<sample_id>_<name>``, found by an
+    equi-join, so files are never paired with every wanted name."""
     wanted = wanted_names(requests)
     any_wanted = wanted.select("request_id").distinct().withColumn("_filtered", F.lit(True))
     req = requests.select("request_id", "inputs", "rename")
     s = samples.join(req, "request_id").join(any_wanted, "request_id", "left")
-    outputs = latest_files.where(F.col("kind") == "output").drop("kind")
-    cols = ["request_id", "sample_id", "name", "rename", "filename", "run_id"]
-    # Wanted names become exact file names, so files are matched by an
-    # equi-join on (sample, file name) instead of pairing every file of a
-    # sample with every wanted name.
-    named = (s.where(F.col("_filtered")).join(wanted, "request_id")
-             .withColumn("filename", F.concat(F.col("sample_id"), F.lit("_"), F.col("wanted"))))
-    by_name = named.join(outputs, ["sample_id", "filename"]).select(*cols)
-    every = s.where(F.col("_filtered").isNull()).join(outputs, "sample_id").select(*cols)
-    taken = by_name.unionByName(every)
-    inputs = (s.where("inputs").join(latest_files.where(F.col("kind") == "input").drop("kind"), "sample_id")
-              .select("request_id", "sample_id", "name", "rename", "filename", "run_id"))
-    both = taken.unionByName(inputs).dropDuplicates(["request_id", "sample_id", "filename"])
+    files = s.join(latest_files, "sample_id")
+    wanted_files = (s.select("request_id", "sample_id").distinct().join(wanted, "request_id")
+                    .select("request_id", "sample_id",
+                            F.concat(F.col("sample_id"), F.lit("_"), F.col("wanted")).alias("filename"),
+                            F.lit(True).alias("_hit"))
+                    .dropDuplicates(["request_id", "sample_id", "filename"]))
+    hit = files.join(wanted_files, ["request_id", "sample_id", "filename"], "left")
+    keep = (((F.col("kind") == "output") & (F.col("_filtered").isNull() | F.col("_hit").isNotNull()))
+            | ((F.col("kind") == "input") & F.col("inputs")))
+    both = (hit.where(keep).select("request_id", "sample_id", "name", "rename", "filename", "run_id")
+            .dropDuplicates(["request_id", "sample_id", "filename"]))
     target = F.when(F.col("rename"), renamed_output(F.col("name"), F.col("filename"))) \
         .otherwise(output_file_name(F.col("filename")))
     return both.select("request_id", "sample_id", "filename", "run_id", target.alias("target"))
