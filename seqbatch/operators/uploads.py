@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqbatch.functions.names import content_type
-from seqbatch.functions.paths import base_name, folder_of
+from seqbatch.functions.paths import base_name
 from seqbatch.operators.ordered import minute_bucket, number_bucket, row_position
 from seqbatch.operators.samples import resolved_read_paths
 
@@ -116,7 +116,3 @@ def remote_match(uploads: DataFrame, manifest: DataFrame) -> DataFrame:
     out = uploads.select("upload_id").join(matches, "upload_id", "left")
     return out.select("upload_id", F.col("m.manifest_path").alias("manifest_path"),
                       F.col("m.row_no").cast("int").alias("row_no"), F.col("m").isNotNull().alias("matched"))
-
-
-def manifest_folder(manifest_path: Column) -> Column:
-    return folder_of(manifest_path)

@@ -33,11 +33,6 @@ def distinct_manifest_rows(manifest_rows: DataFrame) -> DataFrame:
     return manifest_rows.dropDuplicates(["manifest_path", "row_no"])
 
 
-def distinct_events(chunk_events: DataFrame) -> DataFrame:
-    """One row per event_id: an event logged twice is one event."""
-    return chunk_events.dropDuplicates(["event_id"])
-
-
 class Tables:
     """Lazy access to the tables of one folder by attribute name."""
 

@@ -838,3 +838,18 @@ def positional_rows(folder: str) -> list[tuple]:
     b = sorted((u for u in uploads(folder) if u["file_path"].startswith(prefix)),
                key=lambda u: (u["started_at"], u["upload_id"]))
     return [(n, row_no, u["upload_id"]) for n, (row_no, u) in enumerate(zip(a, b), start=1)]
+
+
+def bad_file_rows(folder: str) -> list[tuple]:
+    files = listing(folder)
+    counts = {p: len(v) for p, v in file_lines(folder).items()}
+    out = []
+    for r in manifest(folder):
+        for mate, v in used_files(r):
+            if blank(v):
+                continue
+            p = resolve(r["manifest_path"], v)
+            n = counts.get(p, 0)
+            if n % 4 != 0 or (n == 0 and (files.get(p) or 0) > 0):
+                out.append((r["manifest_path"], r["row_no"], mate, p, n))
+    return sorted(out, key=repr)
