@@ -156,3 +156,9 @@ UNION ALL
 SELECT DISTINCT remote_sample_name, 'unfetched' FROM sample_mapping
 WHERE remote_sample_name NOT IN (SELECT sample_id FROM sample_status)
 """
+
+REQUESTED_NAME_COUNTS_SQL = """
+WITH w AS (SELECT DISTINCT request_id, unnest(string_split(filenames, ',')) AS name
+           FROM download_requests WHERE filenames IS NOT NULL)
+SELECT name, count(*) AS requests FROM w WHERE name <> '' GROUP BY 1
+"""

@@ -72,3 +72,9 @@ SELECT upload_id,
        count(DISTINCT chunk_index) FILTER (WHERE status_code < 400) = max(total_chunks) AS complete
 FROM chunk_events GROUP BY 1
 """
+
+ACCEPTED_CHUNKS_SQL = """
+SELECT upload_id, chunk_index, min(ts) AS first_ts, arg_min(size_bytes, (ts, event_id)) AS size_bytes,
+       count(DISTINCT event_id) AS deliveries
+FROM chunk_events WHERE status_code < 400 GROUP BY 1, 2
+"""

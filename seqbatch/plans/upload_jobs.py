@@ -166,3 +166,13 @@ SELECT upload_id, count(DISTINCT event_id) AS events,
        coalesce(list_sort(list_distinct(list(status_code) FILTER (WHERE status_code >= 400))), []) AS codes
 FROM e GROUP BY upload_id
 """
+
+CONTENT_TYPES_SQL = """
+SELECT upload_id, CASE WHEN suffix(file_path, '.gz') THEN 'application/gzip' ELSE 'text/plain' END AS content_type
+FROM uploads
+"""
+
+MAPPING_ROWS_SQL = """
+SELECT batch_id, sample_id, arg_max(sample_name, (started_at, upload_id)) AS sample_name, count(*) AS files
+FROM uploads GROUP BY 1, 2
+"""
