@@ -162,3 +162,18 @@ WITH w AS (SELECT DISTINCT request_id, unnest(string_split(filenames, ',')) AS n
            FROM download_requests WHERE filenames IS NOT NULL)
 SELECT name, count(*) AS requests FROM w WHERE name <> '' GROUP BY 1
 """
+
+REQUEST_ERRORS_SQL = """
+WITH i AS (SELECT DISTINCT request_id, unnest(string_split(regexp_replace(sample_ids, '^,+|,+$', '', 'g'), ','))
+           AS item FROM download_requests WHERE sample_ids IS NOT NULL),
+     d AS (SELECT request_id, replace(regexp_replace(regexp_replace(item, '^(?i)urn:uuid:', ''),
+                                                     '^\\{(.*)\\}$', '\\1'), '-', '') AS digits FROM i)
+SELECT DISTINCT request_id, 'bad_id' AS error FROM d
+WHERE NOT coalesce(regexp_full_match(digits, '[0-9a-fA-F]{32}'), false)
+UNION ALL
+SELECT request_id, 'no_input' FROM download_requests WHERE sample_ids IS NULL AND mapping_path IS NULL
+UNION ALL
+SELECT request_id, 'unknown_mapping' FROM download_requests
+WHERE sample_ids IS NULL AND mapping_path IS NOT NULL
+  AND mapping_path NOT IN (SELECT mapping_path FROM sample_mapping)
+"""

@@ -78,3 +78,14 @@ SELECT upload_id, chunk_index, min(ts) AS first_ts, arg_min(size_bytes, (ts, eve
        count(DISTINCT event_id) AS deliveries
 FROM chunk_events WHERE status_code < 400 GROUP BY 1, 2
 """
+
+COMPLETIONS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM chunk_events),
+     t AS (SELECT upload_id, max(total_chunks) AS total FROM e GROUP BY 1),
+     f AS (SELECT upload_id, chunk_index, min(ts) AS ts, arg_min(event_id, (ts, event_id)) AS eid,
+                  arg_min(batch_id, (ts, event_id)) AS batch_id
+           FROM e WHERE status_code < 400 GROUP BY 1, 2),
+     r AS (SELECT f.*, row_number() OVER (PARTITION BY upload_id ORDER BY ts, eid) AS n FROM f)
+SELECT r.upload_id, r.batch_id, t.total::BIGINT AS chunks_total, r.ts AS completed_at
+FROM r JOIN t USING (upload_id) WHERE t.total > 0 AND r.n = t.total
+"""

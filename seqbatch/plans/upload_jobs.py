@@ -176,3 +176,78 @@ MAPPING_ROWS_SQL = """
 SELECT batch_id, sample_id, arg_max(sample_name, (started_at, upload_id)) AS sample_name, count(*) AS files
 FROM uploads GROUP BY 1, 2
 """
+
+BATCH_STATES_SQL = """
+WITH c AS (SELECT upload_id, chunk_index, bool_or(status_code < 400) AS ok,
+                  count(DISTINCT attempt) FILTER (WHERE status_code >= 400) AS fails
+           FROM chunk_events GROUP BY 1, 2),
+     a AS (SELECT upload_id, count(*) FILTER (WHERE ok) AS accepted, bool_or(NOT ok AND fails >= 3) AS failed
+           FROM c GROUP BY 1),
+     f AS (SELECT u.batch_id,
+                  CASE WHEN coalesce(a.accepted, 0) = CASE WHEN u.size_bytes <= 0 THEN 0
+                            ELSE (u.size_bytes + u.chunk_size - 1) // u.chunk_size END THEN 'COMPLETE'
+                       WHEN coalesce(a.failed, false) THEN 'FAILED' ELSE 'IN_PROGRESS' END AS status
+           FROM uploads u LEFT JOIN a USING (upload_id))
+SELECT batch_id, count(*) AS files, count(*) FILTER (WHERE status = 'COMPLETE') AS complete,
+       count(*) FILTER (WHERE status = 'FAILED') AS failed,
+       count(*) FILTER (WHERE status = 'IN_PROGRESS') AS in_progress,
+       CASE WHEN count(*) FILTER (WHERE status = 'FAILED') > 0 THEN 'FAILED'
+            WHEN count(*) FILTER (WHERE status = 'COMPLETE') = count(*) THEN 'COMPLETE'
+            ELSE 'IN_PROGRESS' END AS status
+FROM f GROUP BY 1
+"""
+
+DELIVERY_OUTCOMES_SQL = """
+WITH c AS (SELECT upload_id, chunk_index, bool_or(status_code < 400) AS ok,
+                  count(DISTINCT attempt) FILTER (WHERE status_code >= 400) AS fails,
+                  count(DISTINCT attempt) AS attempts
+           FROM chunk_events GROUP BY 1, 2),
+     s AS (SELECT *, NOT ok AND fails >= 3 AS failed FROM c),
+     ff AS (SELECT upload_id, min(chunk_index) AS first_failed FROM s WHERE failed GROUP BY 1),
+     p AS (SELECT upload_id, unnest(range(0, CASE WHEN size_bytes <= 0 THEN 0
+                  ELSE (size_bytes + chunk_size - 1) // chunk_size END)) AS chunk_index FROM uploads)
+SELECT p.upload_id, p.chunk_index::INTEGER AS chunk_index, coalesce(s.attempts, 0) AS attempts,
+       CASE WHEN coalesce(s.ok, false) THEN 'delivered' WHEN coalesce(s.failed, false) THEN 'failed'
+            WHEN ff.first_failed < p.chunk_index THEN 'not_sent' ELSE 'pending' END AS outcome
+FROM p LEFT JOIN s ON s.upload_id = p.upload_id AND s.chunk_index = p.chunk_index
+       LEFT JOIN ff ON ff.upload_id = p.upload_id
+"""
+
+SESSION_RECORDS_SQL = """
+SELECT batch_id, count(*) AS n_files, sum(size_bytes) AS total_bytes,
+       list(regexp_extract(file_path, '[^/]*$') ORDER BY started_at, upload_id) AS files
+FROM uploads GROUP BY 1
+"""
+
+PLAN_MISMATCHES_SQL = """
+WITH p AS (SELECT upload_id, size_bytes, chunk_size,
+                  CASE WHEN size_bytes <= 0 THEN 0 ELSE (size_bytes + chunk_size - 1) // chunk_size END AS n
+           FROM uploads),
+     e AS (SELECT e.upload_id, p.n,
+                  e.total_chunks <> p.n OR e.chunk_index < 0 OR e.chunk_index >= p.n
+                  OR e.size_bytes <> least(e.chunk_index * p.chunk_size + p.chunk_size, p.size_bytes)
+                                     - e.chunk_index * p.chunk_size AS bad
+           FROM chunk_events e JOIN p USING (upload_id))
+SELECT upload_id, max(n)::INTEGER AS planned_chunks, count(*) FILTER (WHERE bad) AS bad_events
+FROM e GROUP BY 1 HAVING count(*) FILTER (WHERE bad) > 0
+"""
+
+SPREAD_IDS_SQL = """
+WITH f AS (SELECT upload_id, batch_id, row_number() OVER (PARTITION BY batch_id ORDER BY started_at, upload_id) AS k
+           FROM uploads),
+     s AS (SELECT batch_id, sample_id,
+                  row_number() OVER (PARTITION BY batch_id ORDER BY min(started_at), sample_id) AS pos
+           FROM uploads GROUP BY 1, 2),
+     even AS (SELECT batch_id FROM uploads GROUP BY 1 HAVING count(*) = 2 * count(DISTINCT sample_id))
+SELECT f.upload_id, f.batch_id, s.sample_id AS assigned_sample_id
+FROM f JOIN even USING (batch_id) JOIN s ON s.batch_id = f.batch_id AND s.pos = (f.k + 1) // 2
+"""
+
+POSITIONAL_PAIRS_SQL = """
+WITH m AS (SELECT min(manifest_path) AS mp FROM manifest_rows),
+     a AS (SELECT row_no, row_number() OVER (ORDER BY row_no) AS n
+           FROM (SELECT DISTINCT row_no FROM manifest_rows, m WHERE manifest_path = m.mp)),
+     b AS (SELECT upload_id, row_number() OVER (ORDER BY started_at, upload_id) AS n
+           FROM uploads, m WHERE starts_with(file_path, regexp_extract(m.mp, '^(.*)/[^/]*$', 1)))
+SELECT a.n, a.row_no, b.upload_id FROM a JOIN b USING (n)
+"""
