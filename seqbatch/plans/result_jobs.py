@@ -131,13 +131,18 @@ FROM d
 """
 
 LATEST_STATUS_SQL = """
-SELECT sample_id, max(fetched_at) AS fetched_at,
-       arg_max(status, (fetched_at, status IS NOT NULL)) AS status, count(DISTINCT fetched_at) AS fetches
-FROM sample_status GROUP BY 1
+WITH r AS (SELECT sample_id, fetched_at, status,
+                  row_number() OVER (PARTITION BY sample_id ORDER BY fetched_at DESC, status IS NOT NULL DESC) AS n
+           FROM sample_status),
+     c AS (SELECT sample_id, count(DISTINCT fetched_at) AS fetches FROM sample_status GROUP BY 1)
+SELECT r.sample_id, r.fetched_at, r.status, c.fetches FROM r JOIN c USING (sample_id) WHERE r.n = 1
 """
 
 LATEST_RUN_FILES_SQL = """
-WITH l AS (SELECT sample_id, kind, arg_max(files, (fetched_at, listing_id)) AS files FROM sample_listings GROUP BY 1, 2),
+WITH r AS (SELECT sample_id, kind, files,
+                  row_number() OVER (PARTITION BY sample_id, kind ORDER BY fetched_at DESC, listing_id DESC) AS n
+           FROM sample_listings),
+     l AS (SELECT sample_id, kind, files FROM r WHERE n = 1),
      f AS (SELECT sample_id, kind, unnest(files, recursive := true) FROM l),
      m AS (SELECT sample_id, kind, max(run_id) AS top FROM f GROUP BY 1, 2)
 SELECT DISTINCT f.sample_id, f.kind, f.filename, f.run_id FROM f JOIN m USING (sample_id, kind) WHERE f.run_id = m.top
@@ -177,3 +182,50 @@ SELECT request_id, 'unknown_mapping' FROM download_requests
 WHERE sample_ids IS NULL AND mapping_path IS NOT NULL
   AND mapping_path NOT IN (SELECT mapping_path FROM sample_mapping)
 """
+
+REQUESTED_STATUS_SQL = """
+WITH i AS (SELECT DISTINCT request_id, unnest(string_split(regexp_replace(sample_ids, '^,+|,+$', '', 'g'), ','))
+           AS item FROM download_requests WHERE sample_ids IS NOT NULL),
+     d AS (SELECT request_id, replace(regexp_replace(regexp_replace(item, '^(?i)urn:uuid:', ''),
+                                                     '^\\{(.*)\\}$', '\\1'), '-', '') AS digits FROM i),
+     v AS (SELECT request_id, digits, coalesce(regexp_full_match(digits, '[0-9a-fA-F]{32}'), false) AS valid FROM d),
+     by_id AS (SELECT DISTINCT request_id,
+                      lower(substr(digits, 1, 8) || '-' || substr(digits, 9, 4) || '-' || substr(digits, 13, 4) || '-' ||
+                            substr(digits, 17, 4) || '-' || substr(digits, 21, 12)) AS sample_id
+               FROM v WHERE request_id IN (SELECT request_id FROM v GROUP BY 1 HAVING bool_and(valid))),
+     m AS (SELECT mapping_path, remote_sample_name, arg_max(sample_name, row_no) AS sample_name
+           FROM sample_mapping GROUP BY 1, 2),
+     q AS (SELECT request_id, sample_id AS name, sample_id FROM by_id
+           UNION ALL
+           SELECT r.request_id, m.sample_name, m.remote_sample_name FROM download_requests r
+           JOIN m ON m.mapping_path = r.mapping_path WHERE r.sample_ids IS NULL),
+     s AS (SELECT sample_id, status FROM (
+             SELECT sample_id, status, row_number() OVER (PARTITION BY sample_id
+                                                          ORDER BY fetched_at DESC, status IS NOT NULL DESC) AS n
+             FROM sample_status) WHERE n = 1)
+SELECT q.request_id, q.name, q.sample_id, s.status FROM q LEFT JOIN s USING (sample_id)
+"""
+
+STATUS_LINES_SQL = """
+WITH i AS (SELECT DISTINCT request_id, unnest(string_split(regexp_replace(sample_ids, '^,+|,+$', '', 'g'), ','))
+           AS item FROM download_requests WHERE sample_ids IS NOT NULL),
+     d AS (SELECT request_id, replace(regexp_replace(regexp_replace(item, '^(?i)urn:uuid:', ''),
+                                                     '^\\{(.*)\\}$', '\\1'), '-', '') AS digits FROM i),
+     v AS (SELECT request_id, digits, coalesce(regexp_full_match(digits, '[0-9a-fA-F]{32}'), false) AS valid FROM d),
+     by_id AS (SELECT DISTINCT request_id,
+                      lower(substr(digits, 1, 8) || '-' || substr(digits, 9, 4) || '-' || substr(digits, 13, 4) || '-' ||
+                            substr(digits, 17, 4) || '-' || substr(digits, 21, 12)) AS sample_id
+               FROM v WHERE request_id IN (SELECT request_id FROM v GROUP BY 1 HAVING bool_and(valid))),
+     m AS (SELECT mapping_path, remote_sample_name, arg_max(sample_name, row_no) AS sample_name
+           FROM sample_mapping GROUP BY 1, 2),
+     q AS (SELECT request_id, sample_id AS name, sample_id FROM by_id
+           UNION ALL
+           SELECT r.request_id, m.sample_name, m.remote_sample_name FROM download_requests r
+           JOIN m ON m.mapping_path = r.mapping_path WHERE r.sample_ids IS NULL),
+     s AS (SELECT sample_id, status FROM (
+             SELECT sample_id, status, row_number() OVER (PARTITION BY sample_id
+                                                          ORDER BY fetched_at DESC, status IS NOT NULL DESC) AS n
+             FROM sample_status) WHERE n = 1)
+SELECT q.request_id, q.sample_id, q.name || ' ' || chr(9) || coalesce(s.status, 'None') AS line
+FROM q LEFT JOIN s USING (sample_id)
+"""

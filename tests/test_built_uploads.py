@@ -63,6 +63,17 @@ def folder(spark, tmp_path_factory):
     spark.createDataFrame(mapping, "mapping_path string, row_no int, batch_name string, sample_name string, "
                                    "remote_sample_name string, remote_batch_name string, remote_batch_id string") \
         .write.parquet(f"{root}/sample_mapping.parquet")
+    # The latest fetch of S1 has no status and the latest listing of S1 has
+    # no file list: both mean none, not an older value.
+    status = [(S1, T0, "Queued", "{}"), (S1, T0 + dt.timedelta(hours=1), None, "{"),
+              (S2, T0, None, "{}"), (S2, T0, "Complete", "{}")]
+    spark.createDataFrame(status, "sample_id string, fetched_at timestamp_ntz, status string, payload string") \
+        .write.parquet(f"{root}/sample_status.parquet")
+    files = "array<struct<filename: string, run_id: bigint, sample_id: string>>"
+    listings = [(1, S1, "output", T0, [(f"{S1}_x", 1, S1)]), (2, S1, "output", T0 + dt.timedelta(hours=1), None),
+                (3, S2, "output", T0, [(f"{S2}_x", 1, S2), (f"{S2}_y", 2, S2), (f"{S2}_y", 2, S2)])]
+    spark.createDataFrame(listings, f"listing_id bigint, sample_id string, kind string, fetched_at timestamp_ntz, "
+                                    f"files {files}").write.parquet(f"{root}/sample_listings.parquet")
     return root
 
 
@@ -81,6 +92,10 @@ CASES = [
     (ZJ.parse_id_lists, ZJ.ID_ITEMS_SQL, 4),
     (ZJ.distinct_requested_names, ZJ.REQUESTED_NAME_COUNTS_SQL, 3),
     (ZJ.mapping_last_wins, ZJ.MAPPING_LAST_WINS_SQL, 1),
+    (ZJ.latest_sample_status, ZJ.LATEST_STATUS_SQL, 2),
+    (ZJ.latest_run_files, ZJ.LATEST_RUN_FILES_SQL, 1),
+    (ZJ.query_sample_status, ZJ.REQUESTED_STATUS_SQL, 3),
+    (ZJ.status_lines, ZJ.STATUS_LINES_SQL, 3),
 ]
 
 
@@ -89,3 +104,10 @@ def test_built_rows_match_sql(spark, folder, job, sql, rows):
     got = job(spark, folder).toPandas()
     assert len(got) == rows
     assert_same_rows(got, duck(folder, sql))
+
+
+def test_latest_null_values_win(spark, folder):
+    status = {r["sample_id"]: r["status"] for r in ZJ.latest_sample_status(spark, folder).collect()}
+    assert status == {S1: None, S2: "Complete"}
+    files = [(r["sample_id"], r["filename"]) for r in ZJ.latest_run_files(spark, folder).collect()]
+    assert files == [(S2, f"{S2}_y")]
