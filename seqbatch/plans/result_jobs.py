@@ -229,3 +229,112 @@ WITH i AS (SELECT DISTINCT request_id, unnest(string_split(regexp_replace(sample
 SELECT q.request_id, q.sample_id, q.name || ' ' || chr(9) || coalesce(s.status, 'None') AS line
 FROM q LEFT JOIN s USING (sample_id)
 """
+
+DOWNLOAD_PLAN_SQL = """WITH i AS (SELECT DISTINCT request_id, unnest(string_split(regexp_replace(sample_ids, '^,+|,+$', '', 'g'), ','))
+           AS item FROM download_requests WHERE sample_ids IS NOT NULL),
+     d AS (SELECT request_id, replace(regexp_replace(regexp_replace(item, '^(?i)urn:uuid:', ''),
+                                                     '^\\{(.*)\\}$', '\\1'), '-', '') AS digits FROM i),
+     v AS (SELECT request_id, digits, coalesce(regexp_full_match(digits, '[0-9a-fA-F]{32}'), false) AS valid FROM d),
+     by_id AS (SELECT DISTINCT request_id,
+                      lower(substr(digits, 1, 8) || '-' || substr(digits, 9, 4) || '-' || substr(digits, 13, 4) || '-' ||
+                            substr(digits, 17, 4) || '-' || substr(digits, 21, 12)) AS sample_id
+               FROM v WHERE request_id IN (SELECT request_id FROM v GROUP BY 1 HAVING bool_and(valid))),
+     m AS (SELECT mapping_path, remote_sample_name, arg_max(sample_name, row_no) AS sample_name
+           FROM sample_mapping GROUP BY 1, 2),
+     q AS (SELECT request_id, sample_id AS name, sample_id FROM by_id
+           UNION ALL
+           SELECT r.request_id, m.sample_name, m.remote_sample_name FROM download_requests r
+           JOIN m ON m.mapping_path = r.mapping_path WHERE r.sample_ids IS NULL),
+     lr AS (SELECT sample_id, kind, files,
+                   row_number() OVER (PARTITION BY sample_id, kind ORDER BY fetched_at DESC, listing_id DESC) AS rn
+            FROM sample_listings),
+     lf AS (SELECT sample_id, kind, unnest(files, recursive := true) FROM lr WHERE rn = 1),
+     lt AS (SELECT sample_id, kind, max(run_id) AS top FROM lf GROUP BY 1, 2),
+     latest AS (SELECT DISTINCT lf.sample_id, lf.kind, lf.filename, lf.run_id FROM lf JOIN lt USING (sample_id, kind)
+                WHERE lf.run_id = lt.top),
+     w AS (SELECT DISTINCT request_id, unnest(string_split(filenames, ',')) AS wanted
+           FROM download_requests WHERE filenames IS NOT NULL),
+     wanted AS (SELECT * FROM w WHERE wanted <> ''),
+     reqs AS (SELECT q.*, r.inputs, r.rename,
+                     q.request_id IN (SELECT request_id FROM wanted) AS filtered
+              FROM q JOIN download_requests r USING (request_id)),
+     outs AS (SELECT reqs.request_id, reqs.sample_id, reqs.name, reqs.rename, l.filename, l.run_id
+              FROM reqs JOIN latest l ON l.sample_id = reqs.sample_id AND l.kind = 'output'
+              WHERE NOT reqs.filtered OR EXISTS (SELECT 1 FROM wanted x WHERE x.request_id = reqs.request_id
+                                                 AND l.filename = reqs.sample_id || '_' || x.wanted)),
+     ins AS (SELECT reqs.request_id, reqs.sample_id, reqs.name, reqs.rename, l.filename, l.run_id
+             FROM reqs JOIN latest l ON l.sample_id = reqs.sample_id AND l.kind = 'input' WHERE reqs.inputs),
+     b AS (SELECT DISTINCT * FROM (SELECT * FROM outs UNION ALL SELECT * FROM ins))
+SELECT request_id, sample_id, filename, run_id,
+       CASE WHEN rename THEN name || '.' || CASE WHEN strpos(filename, '_') > 0
+                                                 THEN substr(filename, strpos(filename, '_') + 1) ELSE '' END
+            ELSE regexp_replace(filename, '^([^_]*)_', '\\1.') END AS target
+FROM b
+"""
+
+SKIPPED_REQUESTS_SQL = """WITH i AS (SELECT DISTINCT request_id, unnest(string_split(regexp_replace(sample_ids, '^,+|,+$', '', 'g'), ','))
+           AS item FROM download_requests WHERE sample_ids IS NOT NULL),
+     d AS (SELECT request_id, replace(regexp_replace(regexp_replace(item, '^(?i)urn:uuid:', ''),
+                                                     '^\\{(.*)\\}$', '\\1'), '-', '') AS digits FROM i),
+     v AS (SELECT request_id, digits, coalesce(regexp_full_match(digits, '[0-9a-fA-F]{32}'), false) AS valid FROM d),
+     by_id AS (SELECT DISTINCT request_id,
+                      lower(substr(digits, 1, 8) || '-' || substr(digits, 9, 4) || '-' || substr(digits, 13, 4) || '-' ||
+                            substr(digits, 17, 4) || '-' || substr(digits, 21, 12)) AS sample_id
+               FROM v WHERE request_id IN (SELECT request_id FROM v GROUP BY 1 HAVING bool_and(valid))),
+     m AS (SELECT mapping_path, remote_sample_name, arg_max(sample_name, row_no) AS sample_name
+           FROM sample_mapping GROUP BY 1, 2),
+     q AS (SELECT request_id, sample_id AS name, sample_id FROM by_id
+           UNION ALL
+           SELECT r.request_id, m.sample_name, m.remote_sample_name FROM download_requests r
+           JOIN m ON m.mapping_path = r.mapping_path WHERE r.sample_ids IS NULL),
+     lr AS (SELECT sample_id, kind, files,
+                   row_number() OVER (PARTITION BY sample_id, kind ORDER BY fetched_at DESC, listing_id DESC) AS rn
+            FROM sample_listings),
+     lf AS (SELECT sample_id, kind, unnest(files, recursive := true) FROM lr WHERE rn = 1),
+     lt AS (SELECT sample_id, kind, max(run_id) AS top FROM lf GROUP BY 1, 2),
+     latest AS (SELECT DISTINCT lf.sample_id, lf.kind, lf.filename, lf.run_id FROM lf JOIN lt USING (sample_id, kind)
+                WHERE lf.run_id = lt.top),
+     w AS (SELECT DISTINCT request_id, unnest(string_split(filenames, ',')) AS wanted
+           FROM download_requests WHERE filenames IS NOT NULL),
+     wanted AS (SELECT * FROM w WHERE wanted <> '')
+SELECT DISTINCT q.request_id, q.sample_id, wanted.wanted
+FROM q JOIN wanted USING (request_id)
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.kind = 'output' AND l.sample_id = q.sample_id
+                  AND l.filename = q.sample_id || '_' || wanted.wanted)
+"""
+
+INPUT_TARGETS_SQL = """WITH i AS (SELECT DISTINCT request_id, unnest(string_split(regexp_replace(sample_ids, '^,+|,+$', '', 'g'), ','))
+           AS item FROM download_requests WHERE sample_ids IS NOT NULL),
+     d AS (SELECT request_id, replace(regexp_replace(regexp_replace(item, '^(?i)urn:uuid:', ''),
+                                                     '^\\{(.*)\\}$', '\\1'), '-', '') AS digits FROM i),
+     v AS (SELECT request_id, digits, coalesce(regexp_full_match(digits, '[0-9a-fA-F]{32}'), false) AS valid FROM d),
+     by_id AS (SELECT DISTINCT request_id,
+                      lower(substr(digits, 1, 8) || '-' || substr(digits, 9, 4) || '-' || substr(digits, 13, 4) || '-' ||
+                            substr(digits, 17, 4) || '-' || substr(digits, 21, 12)) AS sample_id
+               FROM v WHERE request_id IN (SELECT request_id FROM v GROUP BY 1 HAVING bool_and(valid))),
+     m AS (SELECT mapping_path, remote_sample_name, arg_max(sample_name, row_no) AS sample_name
+           FROM sample_mapping GROUP BY 1, 2),
+     q AS (SELECT request_id, sample_id AS name, sample_id FROM by_id
+           UNION ALL
+           SELECT r.request_id, m.sample_name, m.remote_sample_name FROM download_requests r
+           JOIN m ON m.mapping_path = r.mapping_path WHERE r.sample_ids IS NULL),
+     lr AS (SELECT sample_id, kind, files,
+                   row_number() OVER (PARTITION BY sample_id, kind ORDER BY fetched_at DESC, listing_id DESC) AS rn
+            FROM sample_listings),
+     lf AS (SELECT sample_id, kind, unnest(files, recursive := true) FROM lr WHERE rn = 1),
+     lt AS (SELECT sample_id, kind, max(run_id) AS top FROM lf GROUP BY 1, 2),
+     latest AS (SELECT DISTINCT lf.sample_id, lf.kind, lf.filename, lf.run_id FROM lf JOIN lt USING (sample_id, kind)
+                WHERE lf.run_id = lt.top),
+     w AS (SELECT DISTINCT request_id, unnest(string_split(filenames, ',')) AS wanted
+           FROM download_requests WHERE filenames IS NOT NULL),
+     wanted AS (SELECT * FROM w WHERE wanted <> ''),
+     t AS (SELECT q.request_id, q.sample_id, l.filename,
+                  CASE WHEN r.rename THEN q.name || '.' || CASE WHEN strpos(l.filename, '.') > 0
+                                          THEN substr(l.filename, strpos(l.filename, '.') + 1) ELSE '' END
+                       ELSE l.filename END AS target
+           FROM q JOIN download_requests r USING (request_id)
+           JOIN latest l ON l.sample_id = q.sample_id AND l.kind = 'input' WHERE r.inputs)
+SELECT request_id, sample_id, filename, target,
+       count(*) OVER (PARTITION BY request_id, target) > 1 AS collision
+FROM t
+"""
