@@ -238,3 +238,78 @@ SELECT manifest_path, row_no, sample_name FROM (
 ALLOWED_SCHEMES_SQL = """
 SELECT scheme_name, specimen_organism FROM amplicon_schemes WHERE scheme_name IS NOT NULL AND NOT retired
 """
+
+BAD_EXTENSION_ROWS_SQL = """
+WITH m AS (SELECT DISTINCT manifest_path, row_no, reads_1, reads_2 FROM manifest_rows),
+     p AS (SELECT manifest_path, row_no, 1 AS mate, reads_1 AS value FROM m
+           UNION ALL
+           SELECT manifest_path, row_no, 2, reads_2 FROM m WHERE reads_2 IS NOT NULL AND reads_2 <> '')
+SELECT manifest_path, row_no, mate, value FROM p
+WHERE value IS NULL OR NOT regexp_matches(value, '\\.(fastq|fq)(\\.gz)?$')
+"""
+
+DUPLICATE_READ_NAMES_SQL = """
+WITH m AS (SELECT DISTINCT manifest_path, row_no, reads_1, reads_2 FROM manifest_rows),
+     p AS (SELECT manifest_path, row_no, 1 AS mate, reads_1 AS path FROM m WHERE reads_1 IS NOT NULL
+           UNION ALL
+           SELECT manifest_path, row_no, 2, reads_2 FROM m WHERE reads_2 IS NOT NULL AND reads_2 <> '')
+SELECT manifest_path, mate, regexp_extract(path, '[^/]*$') AS base_name, count(DISTINCT row_no) AS occurrences,
+       'dup_reads_' || mate AS rule_id
+FROM p GROUP BY 1, 2, 3 HAVING count(DISTINCT row_no) >= 2
+"""
+
+BATCH_RECORDS_SQL = """
+WITH f AS (SELECT *, row_number() OVER (PARTITION BY manifest_path ORDER BY row_no) AS n FROM manifest_rows)
+SELECT manifest_path,
+       CASE WHEN batch_name IS NULL OR batch_name IN ('', ' ') THEN 'batch_' || collection_date ELSE batch_name END
+           AS batch_name,
+       collection_date, instrument_platform, country, amplicon_scheme
+FROM f WHERE n = 1
+"""
+
+PERMISSION_RECORDS_SQL = """
+SELECT DISTINCT manifest_path, row_no, sample_name,
+       CASE control WHEN 'positive' THEN true WHEN 'negative' THEN false END AS control,
+       collection_date, country, subdivision, district, instrument_platform,
+       coalesce(specimen_organism, 'mycobacteria') AS specimen_organism
+FROM manifest_rows
+"""
+
+# Read paths of every distinct manifest line, as written and resolved against
+# the manifest folder with '.', '..' and empty parts collapsed.
+READ_PATHS_CTE = """
+m AS (SELECT DISTINCT * FROM manifest_rows),
+w AS (SELECT manifest_path, row_no, 1 AS mate, reads_1 AS written, instrument_platform FROM m
+      UNION ALL
+      SELECT manifest_path, row_no, 2, reads_2, instrument_platform FROM m),
+r AS (SELECT *, '/' || array_to_string(list_reduce(string_split(
+          CASE WHEN starts_with(written, '/') THEN written
+               ELSE regexp_extract(manifest_path, '^(.*)/[^/]*$', 1) || '/' || written END, '/'),
+          lambda acc, x: CASE WHEN x IN ('', '.') THEN acc WHEN x = '..' THEN acc[:-2] ELSE list_append(acc, x) END,
+          []::VARCHAR[]), '/') AS resolved
+      FROM w WHERE written IS NOT NULL)"""
+
+RESOLVED_PATHS_SQL = "WITH" + READ_PATHS_CTE + """
+SELECT manifest_path, row_no, mate, written, resolved FROM r WHERE written <> ''
+"""
+
+ACTIVE_FILES_SQL = "WITH" + READ_PATHS_CTE + """
+SELECT r.manifest_path, r.row_no, r.mate, r.resolved AS path, f.path IS NOT NULL AS exists, f.length
+FROM r LEFT JOIN read_files f ON f.path = r.resolved
+WHERE r.written <> '' AND (r.mate = 1 OR r.instrument_platform = 'illumina')
+"""
+
+ONT_SECOND_READS_SQL = "WITH" + READ_PATHS_CTE + """
+SELECT r.manifest_path, r.row_no, r.resolved AS value
+FROM r JOIN read_files f ON f.path = r.resolved
+WHERE r.mate = 2 AND r.instrument_platform = 'ont' AND r.written <> ''
+"""
+
+MISSING_OR_EMPTY_FILES_SQL = "WITH" + READ_PATHS_CTE + """
+SELECT r.manifest_path, r.row_no, r.mate, r.resolved AS path,
+       CASE WHEN f.path IS NULL THEN 'not_a_file' ELSE 'empty_file' END AS rule_id
+FROM r LEFT JOIN read_files f ON f.path = r.resolved
+WHERE (r.mate = 1 OR r.instrument_platform = 'illumina') AND (f.path IS NULL OR f.length = 0)
+UNION ALL
+SELECT manifest_path, row_no, 1, NULL, 'not_a_file' FROM m WHERE reads_1 IS NULL
+"""
