@@ -313,3 +313,13 @@ WHERE (r.mate = 1 OR r.instrument_platform = 'illumina') AND (f.path IS NULL OR
 UNION ALL
 SELECT manifest_path, row_no, 1, NULL, 'not_a_file' FROM m WHERE reads_1 IS NULL
 """
+
+FILES_TO_UPLOAD_SQL = "WITH" + READ_PATHS_CTE + """,
+     u AS (SELECT r.*, row_number() OVER (PARTITION BY r.manifest_path ORDER BY r.row_no, r.mate) AS pos
+           FROM r WHERE r.mate = 1 OR (r.instrument_platform = 'illumina' AND r.written <> ''))
+SELECT u.manifest_path, u.pos::INTEGER AS pos, m.sample_name, u.mate::INTEGER AS mate, u.resolved AS path,
+       regexp_extract(u.resolved, '[^/]*$') AS name, f.length AS size_bytes, upper(m.control) AS control,
+       coalesce(m.specimen_organism, 'mycobacteria') AS specimen_organism,
+       CASE WHEN f.path IS NULL THEN 'missing' END AS error
+FROM u JOIN m USING (manifest_path, row_no) LEFT JOIN read_files f ON f.path = u.resolved
+"""

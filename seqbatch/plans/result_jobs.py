@@ -338,3 +338,27 @@ SELECT request_id, sample_id, filename, target,
        count(*) OVER (PARTITION BY request_id, target) > 1 AS collision
 FROM t
 """
+
+LATEST_RECORDS_SQL = """
+WITH i AS (SELECT DISTINCT request_id, unnest(string_split(regexp_replace(sample_ids, '^,+|,+$', '', 'g'), ','))
+           AS item FROM download_requests WHERE sample_ids IS NOT NULL),
+     d AS (SELECT request_id, replace(regexp_replace(regexp_replace(item, '^(?i)urn:uuid:', ''),
+                                                     '^\\{(.*)\\}$', '\\1'), '-', '') AS digits FROM i),
+     v AS (SELECT request_id, digits, coalesce(regexp_full_match(digits, '[0-9a-fA-F]{32}'), false) AS valid FROM d),
+     by_id AS (SELECT DISTINCT request_id,
+                      lower(substr(digits, 1, 8) || '-' || substr(digits, 9, 4) || '-' || substr(digits, 13, 4) || '-' ||
+                            substr(digits, 17, 4) || '-' || substr(digits, 21, 12)) AS sample_id
+               FROM v WHERE request_id IN (SELECT request_id FROM v GROUP BY 1 HAVING bool_and(valid))),
+     m AS (SELECT mapping_path, remote_sample_name, max(row_no) AS row_no, arg_max(sample_name, row_no) AS sample_name
+           FROM sample_mapping GROUP BY 1, 2),
+     q AS (SELECT request_id, sample_id AS name, sample_id, -1 AS map_row FROM by_id
+           UNION ALL
+           SELECT r.request_id, m.sample_name, m.remote_sample_name, m.row_no FROM download_requests r
+           JOIN m ON m.mapping_path = r.mapping_path WHERE r.sample_ids IS NULL),
+     best AS (SELECT request_id, name, arg_max(sample_id, map_row) AS sample_id FROM q GROUP BY 1, 2),
+     p AS (SELECT sample_id, payload FROM (
+             SELECT sample_id, payload, row_number() OVER (PARTITION BY sample_id
+                    ORDER BY fetched_at DESC, length(payload) DESC, payload::BLOB) AS n
+             FROM sample_status) WHERE n = 1)
+SELECT best.request_id, best.name, best.sample_id, p.payload FROM best LEFT JOIN p USING (sample_id)
+"""
