@@ -323,3 +323,33 @@ SELECT u.manifest_path, u.pos::INTEGER AS pos, m.sample_name, u.mate::INTEGER AS
        CASE WHEN f.path IS NULL THEN 'missing' END AS error
 FROM u JOIN m USING (manifest_path, row_no) LEFT JOIN read_files f ON f.path = u.resolved
 """
+
+# The first broken rule per batch, composed from the rule statements above in
+# checking order: row rules by line, then batch rules when no line fails.
+FIRST_ERRORS_SQL = f"""
+WITH row_fails AS (
+  SELECT manifest_path, row_no, 0 AS rank, 'instrument_platform' AS rule_id FROM ({BAD_PLATFORM_ROWS_SQL})
+  UNION ALL SELECT manifest_path, row_no, 1, 'collection_date' FROM ({BAD_DATE_ROWS_SQL})
+  UNION ALL SELECT manifest_path, row_no, 2, 'country' FROM ({BAD_COUNTRY_ROWS_SQL})
+  UNION ALL SELECT manifest_path, row_no, 3, 'specimen_organism' FROM ({BAD_ORGANISM_ROWS_SQL})
+  UNION ALL SELECT manifest_path, row_no, 4, 'sample_name' FROM ({EMPTY_SAMPLE_NAME_ROWS_SQL})
+  UNION ALL SELECT manifest_path, row_no, 5, 'control' FROM ({BAD_CONTROL_ROWS_SQL})
+  UNION ALL SELECT manifest_path, row_no, 6, 'ont_reads_2' FROM ({ONT_SECOND_READS_SQL})
+  UNION ALL SELECT manifest_path, row_no, 7 + 3 * (mate - 1) + CASE rule_id WHEN 'not_a_file' THEN 0 ELSE 1 END,
+                   rule_id FROM ({MISSING_OR_EMPTY_FILES_SQL})
+  UNION ALL SELECT manifest_path, row_no, 9 + 3 * (mate - 1), 'extension' FROM ({BAD_EXTENSION_ROWS_SQL})
+  UNION ALL SELECT manifest_path, row_no, 13, 'same_reads' FROM ({SAME_READS_ROWS_SQL})),
+batch_fails AS (
+  SELECT DISTINCT manifest_path, 0 AS rank, 'dup_sample_name' AS rule_id FROM ({DUPLICATE_SAMPLE_NAMES_SQL})
+  UNION ALL SELECT DISTINCT manifest_path, mate, rule_id FROM ({DUPLICATE_READ_NAMES_SQL})
+  UNION ALL SELECT manifest_path, 3, 'one_platform' FROM ({MIXED_PLATFORM_BATCHES_SQL})
+  UNION ALL SELECT manifest_path, 4, 'one_scheme' FROM ({MIXED_SCHEME_BATCHES_SQL})
+  UNION ALL SELECT manifest_path, 5, 'no_scheme_for_myco' FROM ({SCHEME_WITH_MYCOBACTERIA_SQL})),
+row_first AS (
+  SELECT manifest_path, arg_min(rule_id, (row_no, rank)) AS rule_id, min(row_no) AS row_no
+  FROM row_fails GROUP BY 1)
+SELECT manifest_path, rule_id, row_no::INTEGER AS row_no FROM row_first
+UNION ALL
+SELECT manifest_path, arg_min(rule_id, rank), NULL FROM batch_fails
+WHERE manifest_path NOT IN (SELECT manifest_path FROM row_first) GROUP BY 1
+"""
