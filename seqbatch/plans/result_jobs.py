@@ -362,3 +362,16 @@ WITH i AS (SELECT DISTINCT request_id, unnest(string_split(regexp_replace(sample
              FROM sample_status) WHERE n = 1)
 SELECT best.request_id, best.name, best.sample_id, p.payload FROM best LEFT JOIN p USING (sample_id)
 """
+
+PAYLOAD_FIELDS_SQL = """
+WITH d AS (SELECT DISTINCT sample_id, fetched_at, status, payload FROM sample_status),
+     j AS (SELECT *, coalesce(json_valid(payload), false) AND json_type(CASE WHEN json_valid(payload)
+                                                                           THEN payload END) = 'OBJECT' AS ok
+           FROM d),
+     o AS (SELECT sample_id, fetched_at, status, coalesce(ok, false) AS parsed,
+                  CASE WHEN ok THEN payload END::JSON AS pj FROM j)
+SELECT sample_id, fetched_at, parsed, pj ->> '$.status' AS json_status, pj ->> '$.specimen_organism' AS organism,
+       CASE WHEN json_type(pj, '$.qc.reads') IN ('UBIGINT', 'BIGINT') THEN (pj ->> '$.qc.reads')::BIGINT END AS reads,
+       pj ->> '$.batch_id' AS batch_id, (pj ->> '$.status') IS NOT DISTINCT FROM status AS agrees
+FROM o
+"""
