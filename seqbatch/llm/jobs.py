@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from seqbatch.llm.common import tokenizer_path
 from seqbatch.llm.mixing import mix_sources
+from seqbatch.llm.near_duplicates import near_duplicates
 from seqbatch.llm.packing import pack_documents
+from seqbatch.llm.personal_data import find_personal_data
 from seqbatch.llm.quality import judge
 from seqbatch.llm.token_counts import prefix_token_counts
 from seqbatch.sources.tables import read_table
@@ -46,3 +48,17 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the target mixture takes from every document."""
     return mix_sources(read_table(spark, folder, "documents"), SOURCE_WEIGHTS)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts and a digest of the strict spans, and all spans."""
+    found = find_personal_data(read_table(spark, folder, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("strict_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")),
+                        F.sha2(listed("strict_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of every document, of which the smallest id is kept."""
+    return near_duplicates(read_table(spark, folder, "documents"))

@@ -22,6 +22,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -227,7 +228,7 @@ def prefix_token_counts(docs: DataFrame, vocabulary: str, id_column: str = "doc_
             found = [counter.text(t or "") for t in batch.column(1).to_pylist()]
             yield pa.record_batch({
                 id_column: batch.column(0),
-                "n_bytes": pa.compute.binary_length(batch.column(1)).fill_null(0).cast(pa.int64()),
+                "n_bytes": pc.binary_length(batch.column(1)).fill_null(0).cast(pa.int64()),
                 "n_tokens": pa.array(map(total, found), pa.int64()),
                 "prefix_steps": pa.array(found, pa.binary()),
             })
