@@ -25,7 +25,7 @@ el los las y en por con para una es se del al lo como más su
 
 #: Name, measure, measure it is divided by (None: none), least and most allowed value.
 RULES = [
-    ("words", "n_words", None, 50, 200_000),
+    ("words", "n_words", None, 50, None),
     ("word_length", "word_chars", "n_words", 2.0, 12.0),
     ("symbols", "n_symbols", "n_words", None, 0.2),
     ("stop_words", "n_stop_words", "n_words", 0.03, None),
@@ -35,51 +35,57 @@ RULES = [
 ]
 
 
-def measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """``docs`` and its counts in one struct column ``measures``.
+def repeated_words(words: Column) -> Column:
+    """How many words lie inside three-word windows that occur twice or more.
 
-    A null text has no words.  ``n_repeat_words`` counts the words inside
-    three-word windows that occur twice or more in the text: window hashes that
-    carry their position in the low bits are sorted, equal neighbours are
-    compared word by word, and the covered words are counted from the positions.
+    Window hashes that carry their position in the low bits are sorted, equal
+    neighbours are compared word by word, and the covered words are counted from
+    the positions.
     """
-    text = F.coalesce(F.col("_row")[text_column].cast("string"), F.lit(""))
-    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    w, keys, mask = F.col("_words"), F.col("_keys"), F.col("_mask")
-    place = lambda key: key.bitwiseAND(mask).cast("int")
-    hashed = lambda key: key.bitwiseAND(F.bitwise_not(mask))
-    window = lambda at: F.slice(w, at + 1, 3)
-    same = lambda a, b: (hashed(a) == hashed(b)) & (window(place(a)) == window(place(b)))
-    repeated = F.filter(keys, lambda key, i: F.when(i > 0, same(key, F.get(keys, i - 1))).otherwise(False)
-                        | F.when(i < F.size(keys) - 1, same(key, F.get(keys, i + 1))).otherwise(False))
-    starts = F.sort_array(F.transform(repeated, place))
-    covered = lambda found: F.aggregate(
-        found, F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last")),
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(F.size(words)))) - 1
+
+    def starts(keys: Column, mask: Column) -> Column:
+        place = lambda key: key.bitwiseAND(mask).cast("int")
+        window = lambda key: F.slice(words, place(key) + 1, 3)
+        same = lambda a, b: (a.bitwiseOR(mask) == b.bitwiseOR(mask)) & (window(a) == window(b))
+        beside = lambda key, i, n: F.coalesce(same(key, F.get(keys, i + n)), F.lit(False))
+        return F.sort_array(F.transform(F.filter(keys, lambda key, i: beside(key, i, -1) | beside(key, i, 1)), place))
+
+    def keys(mask: Column) -> Column:
+        return F.sort_array(F.transform(
+            F.sequence(F.lit(0), F.size(words) - 3),
+            lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
+            .bitwiseAND(F.bitwise_not(mask)).bitwiseOR(i.cast("long"))))
+
+    covered = F.aggregate(
+        let(mask, lambda m: let(keys(m), lambda k: starts(k, m))),
+        F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last")),
         lambda acc, at: F.struct((acc["n"] + F.least(F.lit(3), at - acc["last"])).alias("n"), at.alias("last")),
         lambda acc: acc["n"])
-    long = lambda value: value.cast("long")
-    return (
-        docs.select(F.struct("*").alias("_row"))
-        .withColumn("_words", words)
-        .withColumn("_lines", lines)
-        .withColumn("_mask", F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(F.size(w)))) - 1)
-        .withColumn("_keys", F.sort_array(F.when(F.size(w) < 3, F.array().cast("array<long>")).otherwise(F.transform(
-            F.sequence(F.lit(0), F.greatest(F.size(w) - 3, F.lit(0))),
-            lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)).bitwiseAND(F.bitwise_not(mask))
-            .bitwiseOR(i.cast("long"))))))
-        .withColumn("measures", F.struct(
-            long(F.size(w)).alias("n_words"),
-            F.aggregate(w, F.lit(0).cast("long"), lambda n, word: n + F.length(word)).alias("word_chars"),
-            long(F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", ""))).alias("n_symbols"),
-            long(F.size("_lines") - F.size(F.array_distinct("_lines"))).alias("n_dup_lines"),
-            long(let(starts, covered)).alias("n_repeat_words"),
-            long(F.size("_lines")).alias("n_lines"),
-            long(F.size(F.filter(w, lambda word: F.lower(word).isin(STOP_WORDS)))).alias("n_stop_words"),
-            long(F.length(F.regexp_replace(text, r"[^!]+", ""))).alias("n_exclamations"),
-        ))
-        .select(*(F.col("_row")[c].alias(c) for c in docs.columns if c != "measures"), "measures")
-    )
+    return F.when(F.size(words) < 3, 0).otherwise(covered)
+
+
+def measures(text: Column) -> Column:
+    """A struct of counts that describe a text; a null text has no words.
+
+    Intermediate arrays are bound inside the expression, so that a filter on a
+    count computes them once.
+    """
+    text = F.coalesce(text.cast("string"), F.lit(""))
+    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    counts = lambda w, lines: {
+        "n_words": F.size(w),
+        "word_chars": F.aggregate(w, F.lit(0).cast("long"), lambda n, word: n + F.length(word)),
+        "n_symbols": F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": repeated_words(w),
+        "n_lines": F.size(lines),
+        "n_stop_words": F.size(F.filter(w, lambda word: F.lower(word).isin(STOP_WORDS))),
+        "n_exclamations": F.length(F.regexp_replace(text, r"[^!]+", "")),
+    }
+    return let(F.struct(words.alias("words"), lines.alias("lines")), lambda found: F.struct(
+        *(value.cast("long").alias(name) for name, value in counts(found["words"], found["lines"]).items())))
 
 
 def keeps(rule: tuple, found: Column) -> Column:
@@ -98,6 +104,9 @@ def judge(docs: DataFrame, rules: list[tuple] = RULES, text_column: str = "text"
     ``docs`` stay as they are, repeated rows too; a column named like a result
     is replaced.  A null or empty text has no words and breaks the length rule.
     """
-    found = F.col("measures")
-    failed = F.array_compact(F.array(*(F.when(~keeps(rule, found), rule[0]) for rule in rules)))
-    return measures(docs, text_column).withColumn("failed", failed).withColumn("kept", F.size("failed") == 0)
+    failed = lambda found: F.array_compact(F.array(*(F.when(~keeps(rule, found), rule[0]) for rule in rules)))
+    verdict = let(measures(F.col(text_column)), lambda m: let(
+        failed(m), lambda f: F.struct(m.alias("measures"), f.alias("failed"), (F.size(f) == 0).alias("kept"))))
+    others = [c for c in docs.columns if c not in ("measures", "failed", "kept")]
+    return docs.select(*(docs[c] for c in others), verdict.alias("_verdict")).select(
+        *(F.col(f"`{c}`") for c in others), "_verdict.measures", "_verdict.failed", "_verdict.kept")
