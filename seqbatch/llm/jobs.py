@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqbatch.llm.class_model import language_model_scores
 from seqbatch.llm.common import tokenizer_path
 from seqbatch.llm.mixing import mix_sources
 from seqbatch.llm.near_duplicates import near_duplicates
+from seqbatch.llm.nearest_vectors import nearest_vectors
 from seqbatch.llm.packing import pack_documents
 from seqbatch.llm.personal_data import find_personal_data
 from seqbatch.llm.quality import judge
@@ -62,3 +64,15 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document, of which the smallest id is kept."""
     return near_duplicates(read_table(spark, folder, "documents"))
+
+
+def nearest_vectors_of_every_twentieth(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest inner products of every vector whose id is divisible by 20."""
+    return nearest_vectors(read_table(spark, folder, "embeddings"), "vec_id % 20 = 0")
+
+
+def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of all documents; a seventh of them is held out from training."""
+    held_out = "coalesce(crc32(cast(doc_id as string)) % 7 = 2, false)"
+    scores = language_model_scores(read_table(spark, folder, "documents"), f"not {held_out}")
+    return scores.withColumn("held_out", F.expr(held_out))
