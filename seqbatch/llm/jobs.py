@@ -17,6 +17,7 @@ from seqbatch.llm.nearest_vectors import nearest_vectors
 from seqbatch.llm.packing import pack_documents
 from seqbatch.llm.personal_data import find_personal_data
 from seqbatch.llm.quality import judge
+from seqbatch.llm.repeated_passages import remove_repeated_passages
 from seqbatch.llm.token_counts import prefix_token_counts
 from seqbatch.sources.tables import read_table
 
@@ -76,3 +77,8 @@ def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = "coalesce(crc32(cast(doc_id as string)) % 7 = 2, false)"
     scores = language_model_scores(read_table(spark, folder, "documents"), f"not {held_out}")
     return scores.withColumn("held_out", F.expr(held_out))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that go because an earlier document has the same passage."""
+    return remove_repeated_passages(read_table(spark, folder, "documents")).drop("kept_text")
