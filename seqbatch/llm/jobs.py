@@ -18,6 +18,7 @@ from seqbatch.llm.packing import pack_documents
 from seqbatch.llm.personal_data import find_personal_data
 from seqbatch.llm.quality import judge
 from seqbatch.llm.repeated_passages import remove_repeated_passages
+from seqbatch.llm.repeated_strings import remove_repeated_strings
 from seqbatch.llm.token_counts import prefix_token_counts
 from seqbatch.sources.tables import read_table
 
@@ -82,3 +83,8 @@ def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that go because an earlier document has the same passage."""
     return remove_repeated_passages(read_table(spark, folder, "documents")).drop("kept_text")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that go because the same 100 bytes occur earlier."""
+    return remove_repeated_strings(read_table(spark, folder, "documents")).drop("kept")
