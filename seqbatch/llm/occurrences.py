@@ -30,29 +30,44 @@ def packed(docs: np.ndarray, hashes: np.ndarray, marks: np.ndarray, buckets: int
     return pa.record_batch({"bucket": pa.array(found, pa.int32()), "docs": cut(docs), "hashes": cut(hashes), "marks": cut(marks)})
 
 
-def answered(sent: DataFrame, choose: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray], dtype: str = "u8") -> DataFrame:
+def split(keys: np.ndarray) -> list[tuple[int, int]]:
+    """Begin and end of every run of equal keys."""
+    begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else []
+    return list(zip(begins, [*begins[1:], len(keys)]))
+
+
+def answered(sent: DataFrame, choose: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray], parts: int,
+             dtype: str = "u8") -> DataFrame:
     """Per document: id and ``hashes``, the packed hashes that ``choose`` selects.
 
     ``choose`` gets the documents, group numbers (equal hashes, equal number) and
-    marks of one bucket and returns a mask.
+    marks of one bucket and returns a mask.  The replies travel packed too, for
+    ``parts`` sets of documents.
     """
+    joined = lambda table, name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
     def compare(table: pa.Table) -> pa.Table:
-        joined = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        docs, hashes, marks = joined("docs", "i8"), joined("hashes", dtype), joined("marks", "u1")
+        docs, hashes, marks = joined(table, "docs", "i8"), joined(table, "hashes", dtype), joined(table, "marks", "u1")
         order = np.argsort(hashes, kind="stable")
         docs, hashes, marks = docs[order], hashes[order], marks[order]
-        groups = np.cumsum(np.append(False, hashes[1:] != hashes[:-1]))
-        chosen = choose(docs, groups, marks)
+        chosen = choose(docs, np.cumsum(np.append(False, hashes[1:] != hashes[:-1])), marks)
         docs, hashes = docs[chosen], hashes[chosen]
+        part = docs % parts
+        order = np.argsort(part, kind="stable")
+        cuts = split(part[order])
+        return pa.table({"part": pa.array([part[order[a]] for a, _ in cuts], pa.int32()),
+                         "docs": pa.array([docs[order[a:b]].tobytes() for a, b in cuts], pa.binary()),
+                         "hashes": pa.array([hashes[order[a:b]].tobytes() for a, b in cuts], pa.binary())})
+
+    def by_document(table: pa.Table) -> pa.Table:
+        docs, hashes = joined(table, "docs", "i8"), joined(table, "hashes", dtype)
         order = np.argsort(docs, kind="stable")
-        docs, hashes = docs[order], hashes[order]
-        ids, starts = np.unique(docs, return_index=True)
-        return pa.table({"id": pa.array(ids, pa.int64()), "hashes": pa.array(
-            [hashes[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(docs)])], pa.binary())})
+        cuts = split(docs[order])
+        return pa.table({"id": pa.array([docs[order[a]] for a, _ in cuts], pa.int64()),
+                         "hashes": pa.array([hashes[order[a:b]].tobytes() for a, b in cuts], pa.binary())})
 
-    replies = sent.groupBy("bucket").applyInArrow(compare, "id long, hashes binary")
-    return replies.groupBy("id").agg(F.collect_list("hashes").alias("hashes"))
+    replies = sent.groupBy("bucket").applyInArrow(compare, "part int, docs binary, hashes binary")
+    return replies.groupBy("part").applyInArrow(by_document, "id long, hashes binary")
 
 
 def bucket_count(docs: DataFrame, text_column: str, bytes_per_hash: float) -> int:
@@ -61,9 +76,9 @@ def bucket_count(docs: DataFrame, text_column: str, bytes_per_hash: float) -> in
     return int(size / bytes_per_hash / BUCKET) + 1
 
 
-def known(hashes: np.ndarray, replies: list[bytes], dtype: str = "u8") -> np.ndarray:
-    """Which hashes the replies to a document name."""
-    return np.isin(hashes, np.frombuffer(b"".join(replies), dtype))
+def known(hashes: np.ndarray, reply: bytes, dtype: str = "u8") -> np.ndarray:
+    """Which hashes the reply to a document names."""
+    return np.isin(hashes, np.frombuffer(reply, dtype))
 
 
 def each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

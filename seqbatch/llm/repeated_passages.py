@@ -78,14 +78,14 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     def shared_blocks(docs: np.ndarray, groups: np.ndarray, marks: np.ndarray) -> np.ndarray:
         return ((np.bincount(groups) > 1) & (np.bincount(groups, marks) > 0))[groups] if len(groups) else groups > 0
 
-    hits = answered(texts.mapInArrow(send_blocks, PACKED), shared_blocks, "u4")
+    hits = answered(texts.mapInArrow(send_blocks, PACKED), shared_blocks, buckets, "u4")
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
             ids, kept, windows = [], [], []
-            for key, text, replies in each([batch]):
+            for key, text, reply in each([batch]):
                 words = hashed_words(text.encode().split())
-                hit = known(rolled(words, BLOCK).astype("u4"), replies, "u4")
+                hit = known(rolled(words, BLOCK).astype("u4"), reply, "u4")
                 reach = np.cumsum(np.append(0, hit))
                 whole = rolled(words, LENGTH)
                 inside = reach[LENGTH - BLOCK + 1:][:len(whole)] > reach[:len(whole)]
@@ -108,14 +108,14 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
         first = np.minimum.reduceat(docs, np.flatnonzero(np.append(True, groups[1:] != groups[:-1])))
         return docs > first[groups]
 
-    repeated = answered(suspects.select("id", "windows").mapInArrow(send_windows, PACKED), later)
+    repeated = answered(suspects.select("id", "windows").mapInArrow(send_windows, PACKED), later, buckets)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
             rows = []
-            for key, text, replies in each([batch]):
+            for key, text, reply in each([batch]):
                 words = text.encode().split()
-                gone = covering(known(rolled(hashed_words(words), LENGTH), replies), len(words), LENGTH)
+                gone = covering(known(rolled(hashed_words(words), LENGTH), reply), len(words), LENGTH)
                 left = [w for w, g in zip(words, gone.tolist()) if not g]
                 rows.append((key, int(gone.sum()), digest(left), b" ".join(left).decode()))
             columns = list(zip(*rows)) or [[], [], [], []]

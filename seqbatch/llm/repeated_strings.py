@@ -91,20 +91,20 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
                 yield packed(np.repeat(batch.column(0).to_numpy(), [len(f) for f in found]), hashes << np.uint64(16), np.zeros(len(hashes), np.uint8), buckets)
 
     repeated = lambda docs, groups, marks: (np.bincount(groups) > 1)[groups]
-    hits = answered(long_enough.mapInArrow(send_pieces, PACKED), repeated)
+    hits = answered(long_enough.mapInArrow(send_pieces, PACKED), repeated, buckets)
     suspects = saved(long_enough.join(hits, "id"), "suspects")
 
     def send_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The strings of repeated pieces, neighbours with one piece in one stretch of text."""
         for batch in slices(batches, 1):
             found: dict[int, list] = {}
-            for key, text, replies in each([batch]):
+            for key, text, reply in each([batch]):
                 text = text.encode()
                 _, least = least_pieces(np.frombuffer(text, np.uint8))
                 begins = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
                 counts = np.diff(np.append(begins, len(least)))
                 hashes = least[begins]
-                hit = known(hashes << np.uint64(16), replies)
+                hit = known(hashes << np.uint64(16), reply)
                 for bucket, start, count in zip((hashes[hit] % np.uint64(text_buckets)).tolist(), begins[hit].tolist(), counts[hit].tolist()):
                     found.setdefault(bucket, []).append((key, start, count, text[start:start + count + LENGTH - 1]))
             columns = [(b, *(np.array(c, t).tobytes() for c, t in zip(list(zip(*rows))[:3], ("i8", "i4", "i4"))),
