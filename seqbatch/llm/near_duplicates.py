@@ -25,10 +25,13 @@ from pyspark.sql import functions as F
 
 from seqbatch.llm.common import saved, slices
 from seqbatch.llm.links import components
+from seqbatch.llm.occurrences import split
 
 SHINGLE, CHUNKS, WIDTH = 5, 12, 5
 #: Least similarity of linked documents, in percent.
 SIMILAR = 75
+#: Equal signature values of documents worth confirming; linked ones have fewer about four times in a million.
+LEAST_EQUAL = 30
 
 _random = np.random.default_rng(20)
 FACTORS = _random.integers(1, 1 << 63, CHUNKS * WIDTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -76,15 +79,18 @@ def chunk_keys(values: np.ndarray) -> np.ndarray:
 def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document: id, number of shingles, a key of its word sequence and its chunk keys."""
     for batch in slices(batches, 1):
-        sizes, sequences, keys = [], [], []
+        sizes, sequences, signatures, keys = [], [], [], []
         for text in batch.column(1).to_pylist():
             words = word_hashes(text or "")
             found = shingles(words)
             sizes.append(len(found))
             sequences.append(xxhash.xxh3_128_digest(words) if len(words) else None)
-            keys.append(chunk_keys(signature(found)) if len(words) else None)
+            values = signature(found) if len(words) else None
+            signatures.append(values.astype("u2").tobytes() if len(words) else None)
+            keys.append(chunk_keys(values) if len(words) else None)
         yield pa.record_batch({"id": batch.column(0), "n_shingles": pa.array(sizes, pa.int64()),
-                               "sequence": pa.array(sequences, pa.binary()), "keys": pa.array(keys, pa.list_(pa.int64()))})
+                               "sequence": pa.array(sequences, pa.binary()),
+                               "signature": pa.array(signatures, pa.binary()), "keys": pa.array(keys, pa.list_(pa.int64()))})
 
 
 def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,6 +99,27 @@ def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"id": batch.column(0), "shingles": pa.array(found, pa.list_(pa.int64()))})
 
 
+def close_pairs(table: pa.Table) -> pa.Table:
+    """Documents under one key that are apart and whose signatures are within the distance.
+
+    Those outside a key's largest component are compared with all others, block by block.
+    """
+    order = np.argsort(table["key"].to_numpy(), kind="stable")
+    key, ids, component, largest = (table[c].to_numpy()[order] for c in ("key", "id", "component", "largest"))
+    values = np.frombuffer(b"".join(table["signature"].to_pylist()), "u2").reshape(-1, CHUNKS * WIDTH)[order]
+    found = [np.zeros((0, 2), np.int64)]
+    for start, stop in split(key):
+        smaller = start + np.flatnonzero(component[start:stop] != largest[start:stop])
+        step = max(1, 200_000 // (stop - start))
+        for at in range(0, len(smaller), step):
+            some = smaller[at:at + step]
+            equal = (values[some, None] == values[None, start:stop]).sum(axis=2)
+            i, j = np.nonzero((equal >= LEAST_EQUAL) & (component[some, None] != component[None, start:stop]))
+            found.append(np.stack([ids[some[i]], ids[start + j]], axis=1))
+    pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+    return pa.table({"a": pairs[:, 1], "b": pairs[:, 0]})
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
@@ -119,7 +146,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     are not read.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    found = saved(texts.mapInArrow(described, "id long, n_shingles long, sequence binary, keys array<long>"), "signatures")
+    found = saved(texts.mapInArrow(described, "id long, n_shingles long, sequence binary, signature binary, keys array<long>"), "signatures")
     first = found.filter("sequence is not null").groupBy("sequence").agg(F.min_by("keys", "id").alias("keys"), F.min("id").alias("id"))
     key = Window.partitionBy("key")
     keyed = saved(first.select("id", F.explode("keys").alias("key")).withColumn("hub", F.min("id").over(key))
@@ -130,7 +157,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     groups = components(links)
     placed = lambda: keyed.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "key", "id", F.coalesce("component", "id").alias("component"))
-    for hub in (F.max("id"), F.min_by("id", F.xxhash64("id"))):  # other documents to compare with, where some are apart
+    for turn in (1, 2):  # where some are apart, compare with another document, a different one under every key
+        hub = F.min_by("id", F.xxhash64("id", "key", F.lit(turn)))
         apart = placed().withColumn("hub", hub.over(key)).withColumn("other", F.max_by("component", F.struct(
             (F.col("id") == F.col("hub")), "id")).over(key)).filter("component <> other")
         groups = joined(groups, confirmed(apart.select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(), sets))
@@ -138,12 +166,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("members", "component")).alias("largest"),
                                        F.count("*").alias("parts")).filter("parts > 1")
     here = saved(placed().join(largest, "key"), "apart")
-    smaller = here.filter("component <> largest").select("key", F.col("id").alias("a"), F.col("component").alias("of_a"))
-    pairs = (smaller.join(here, "key").filter("of_a <> component and (component = largest or a > id)")
-             .select(F.greatest("a", "id").alias("a"), F.least("a", "id").alias("b")).distinct())
+    parts = here.count() // 100_000 + 1
+    pairs = (here.join(found.select("id", "signature"), "id").groupBy(F.pmod(F.xxhash64("key"), F.lit(parts)))
+             .applyInArrow(close_pairs, "a long, b long").distinct())
     groups = joined(groups, confirmed(pairs, sets))
     of_sequence = first.select("sequence", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "sequence", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "id")
-    return (found.drop("keys").join(of_sequence, "sequence", "left")
+    return (found.drop("keys", "signature").join(of_sequence, "sequence", "left")
             .select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept")))
