@@ -21,7 +21,7 @@ def guid_digits(item: Column) -> Column:
 
 
 def is_guid(item: Column) -> Column:
-    return F.coalesce(guid_digits(item).rlike(r"^[0-9a-fA-F]{32}$"), F.lit(False))
+    return F.coalesce(guid_digits(item).rlike(r"^[0-9a-fA-F]{32}\z"), F.lit(False))
 
 
 def normalise_guid(item: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 # File name endings accepted as FASTQ read files (case-sensitive).
 FASTQ_EXTENSIONS = (".fastq", ".fq", ".fastq.gz", ".fq.gz")
-FASTQ_NAME_PATTERN = r"\.(fastq|fq)(\.gz)?$"
+FASTQ_NAME_PATTERN = r"\.(fastq|fq)(\.gz)?\z"
 
 
 def folder_of(path: Column) -> Column:

@@ -78,7 +78,7 @@ def records(fastq_lines: DataFrame) -> DataFrame:
 
 
 def _strip_cr(c):
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def malformed(fastq_lines: DataFrame) -> DataFrame:

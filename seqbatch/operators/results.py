@@ -83,7 +83,9 @@ def payload_fields(sample_status: DataFrame) -> DataFrame:
     a payload that is one valid JSON object."""
     fetches = sample_status.dropDuplicates(["sample_id", "fetched_at"])
     schema = "status string, specimen_organism string, batch_id string, qc struct<reads: bigint>"
-    is_object = F.json_object_keys("payload").isNotNull()
+    one_value = F.json_array_length(F.concat(F.lit("["), "payload", F.lit("]"))) == 1
+    is_object = F.coalesce(one_value & F.json_object_keys("payload").isNotNull()
+                           & F.try_parse_json("payload").isNotNull(), F.lit(False))
     parsed = F.from_json("payload", schema)
     out = fetches.select("sample_id", "fetched_at", "status", is_object.alias("parsed"), parsed.alias("j"))
     keep = F.col("parsed")

@@ -37,14 +37,18 @@ def session_payload(spark: SparkSession, folder: str) -> DataFrame:
 
 def upload_mapping_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Local to remote name per (batch, sample), also written as mapping
-    CSV files per remote batch."""
-    rows = U.mapping_rows(Tables(spark, folder).uploads)
+    CSV files per remote batch.  Batch names come from the mappings known so
+    far; a batch that none names goes by its id."""
+    t = Tables(spark, folder)
+    rows = U.mapping_rows(t.uploads)
     out = out or work_path(spark, "mapping")
     rows.write.mode("errorifexists").parquet(f"{out}/table")
     written = spark.read.parquet(f"{out}/table")
-    write_mapping(written.select(
-        F.col("sample_name").alias("batch_name"), "sample_name",
-        F.col("sample_id").alias("remote_sample_name"), F.col("batch_id").alias("remote_batch_name"),
+    names = t.sample_mapping.groupBy(F.col("remote_batch_id").alias("batch_id")).agg(
+        F.min("batch_name").alias("local"), F.min("remote_batch_name").alias("remote"))
+    write_mapping(written.join(names, "batch_id", "left").select(
+        F.coalesce("local", "batch_id").alias("batch_name"), "sample_name",
+        F.col("sample_id").alias("remote_sample_name"), F.coalesce("remote", "batch_id").alias("remote_batch_name"),
         F.col("batch_id").alias("remote_batch_id")), f"{out}/csv")
     return written.select("batch_id", "sample_id", "sample_name", "files")
 

@@ -71,7 +71,7 @@ def run_upload_progress(spark: SparkSession, events: DataFrame, out: str, availa
 def upload_progress_table(spark: SparkSession, out: str) -> DataFrame:
     cur = latest_per_key(spark, out, ["upload_id"])
     return cur.select("upload_id", "chunks_received", "chunks_total",
-                      (F.lit(100.0) * F.col("chunks_received") / F.col("chunks_total")).alias("percentage"),
+                      F.try_divide(F.lit(100.0) * F.col("chunks_received"), "chunks_total").alias("percentage"),
                       (F.col("chunks_received") == F.col("chunks_total")).alias("complete"))
 
 
@@ -183,7 +183,7 @@ def _metrics_log(out: str, uploads: DataFrame):
         joined = done.join(uploads.select("upload_id", "size_bytes", "started_at"), "upload_id")
         elapsed = F.expr("timestampdiff(MICROSECOND, started_at, last_ts)") / F.lit(1e6)
         speed = F.when(elapsed > 0, F.col("bytes_done") / elapsed)
-        remaining = (F.col("size_bytes") - F.col("bytes_done")) / F.col("speed")
+        remaining = F.try_divide(F.col("size_bytes") - F.col("bytes_done"), "speed")
         eta = F.col("last_ts") + F.make_dt_interval(secs=remaining.cast("decimal(18,6)"))
         (joined.withColumn("speed", speed)
          .select("upload_id", "bytes_done", "speed", remaining.alias("remaining_s"),

@@ -7,7 +7,13 @@ import glob
 import gzip
 import os
 
-from seqbatch.sinks.writers import write_fastq
+from pyspark.sql import functions as F
+
+from seqbatch.operators.progress import metrics
+from seqbatch.functions.ids import is_guid
+from seqbatch.functions.paths import FASTQ_NAME_PATTERN
+from seqbatch.operators.results import payload_fields
+from seqbatch.sinks.writers import MAPPING_COLUMNS, write_fastq, write_mapping
 
 
 def test_fastq_parts_concatenate_in_order(spark, scratch_dir):
@@ -27,3 +33,31 @@ def test_fastq_parts_concatenate_in_order(spark, scratch_dir):
         assert lines[0::4] == [f"@{i}" for i in range(1, n + 1)]
         assert set(lines[2::4]) == {"+"}
     assert os.path.isdir(f"{scratch_dir}/out/files")
+
+
+def test_mapping_files_hold_all_columns(spark, scratch_dir):
+    rows = [("b", "s1", "r1", "rb", "id1"), ("b", "s2", "r2", "rb", "id1"), ("c", "s3", "r3", "rc", "id2")]
+    write_mapping(spark.createDataFrame(rows, list(MAPPING_COLUMNS)), f"{scratch_dir}/mapping")
+    found = [spark.read.option("header", True).csv(p) for p in glob.glob(f"{scratch_dir}/mapping/batch=*")]
+    assert all(f.columns == list(MAPPING_COLUMNS) for f in found)
+    assert sorted(tuple(r) for f in found for r in f.collect()) == rows
+
+
+def test_line_ends_do_not_pass_as_names_or_ids(spark):
+    rows = [("x.fastq\n", "0" * 32 + "\n"), ("x.fastq", "0" * 32)]
+    found = spark.createDataFrame(rows, ["name", "id"]).select(F.col("name").rlike(FASTQ_NAME_PATTERN), is_guid(F.col("id"))).collect()
+    assert [tuple(r) for r in found] == [(False, False), (True, True)]
+
+
+def test_only_one_valid_object_counts_as_a_payload(spark):
+    texts = ['{"status":"x"}', '{"status":"x"} junk', '{"status":"x"}{"a":1}', "{'status':'x'}", "[1]", ""]
+    rows = [(str(i), i, None, t) for i, t in enumerate(texts)]
+    status = spark.createDataFrame(rows, "sample_id string, fetched_at int, status string, payload string")
+    assert {r.sample_id for r in payload_fields(status).collect() if r.parsed} == {"0"}
+
+
+def test_uploads_without_accepted_bytes_have_no_remaining_time(spark):
+    uploads = spark.sql("select 'u' upload_id, 10L size_bytes, timestamp_ntz'2024-01-01 00:00:00' started_at")
+    events = spark.sql("select 1L event_id, 'u' upload_id, 'b' batch_id, 0 chunk_index, 1 total_chunks, 0L size_bytes, 1 attempt, "
+                       "200 status_code, timestamp_ntz'2024-01-01 00:00:05' ts, timestamp_ntz'2024-01-01 00:00:05' received_at")
+    assert metrics(uploads, events).first().remaining_s is None
