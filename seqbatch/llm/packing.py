@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -54,16 +55,16 @@ class TokenIds(dict):
     def encode(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def __missing__(self, piece: str) -> bytes:
+    def texts(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of every text; pieces not seen before are encoded together."""
+        whole = [bool(self.unusual(t)) or any(s in t for s in self.special) for t in texts]
         if len(self) >= KEPT_PIECES:
             self.clear()
-        ids = self[piece] = self.encode(piece)
-        return ids
-
-    def text(self, text: str) -> bytes:
-        if self.unusual(text) or any(s in text for s in self.special):
-            return self.encode(text)
-        return b"".join(map(self.__getitem__, self.pieces(text)))
+        new = list({p for t, w in zip(texts, whole) if not w for p in self.pieces(t)} - self.keys())
+        for piece, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
+            self[piece] = array("I", found.ids).tobytes()
+        for text, alone in zip(texts, whole):
+            yield self.encode(text) if alone else b"".join(map(self.__getitem__, self.pieces(text)))
 
 
 @cache
@@ -209,8 +210,9 @@ def pack_documents(docs: DataFrame, vocabulary: str, limits: Limits = Limits(),
         id_type = pa.int64()
         for batch in slices(batches, 1):
             id_type = batch.schema.field(0).type
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.frombuffer(library.text(text or "") + end, "<u4")
+            texts = [t or "" for t in batch.column(1).to_pylist()]
+            for key, found in zip(batch.column(0).to_pylist(), library.texts(texts)):
+                ids = np.frombuffer(found + end, "<u4")
                 loss = np.ones(len(ids), np.int64)
                 loss[0] = 0
                 packer.add((key, len(ids)), 0, ids, loss)
