@@ -45,7 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents as pieces of training sequences."""
-    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"))
+    return pack_documents(docs, tokenizer_path("byte_bpe_50k.tiktoken"))
 
 
 STAGES = [

@@ -37,7 +37,7 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces of training sequences of at most 2048 tokens."""
     docs = read_table(spark, folder, "documents")
-    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), with_ids=False).drop("ids")
+    return pack_documents(docs, tokenizer_path("byte_bpe_50k.tiktoken"), with_ids=False).drop("ids")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

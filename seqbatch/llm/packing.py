@@ -14,15 +14,15 @@ lengths are powers of two, which need no padding.
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from array import array
+from base64 import b64decode
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,45 +31,17 @@ from seqbatch.llm.common import slices
 
 #: Examples that wait at most before sequences are filled.
 WAITING = 1024
-#: Text pieces whose ids a worker keeps before it starts afresh.
-KEPT_PIECES = 400_000
-
-
-class TokenIds(dict):
-    """Ids of texts under a byte-level vocabulary file, as little-endian 32-bit bytes.
-
-    Tokens never cross the border before a single space, so the ids of such
-    pieces are looked up and joined.  A text with other white space runs or with
-    special strings is encoded whole.
-    """
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.library = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.pieces = re.compile(r" ?[^ \n]+|\n").findall
-        self.unusual = re.compile(r"\s\s|[^\S \n]|[\x1c-\x1f]|\s\Z").search
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def texts(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of every text; pieces not seen before are encoded together."""
-        whole = [bool(self.unusual(t)) or any(s in t for s in self.special) for t in texts]
-        if len(self) >= KEPT_PIECES:
-            self.clear()
-        new = list({p for t, w in zip(texts, whole) if not w for p in self.pieces(t)} - self.keys())
-        for piece, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
-            self[piece] = array("I", found.ids).tobytes()
-        for text, alone in zip(texts, whole):
-            yield self.encode(text) if alone else b"".join(map(self.__getitem__, self.pieces(text)))
+#: How byte-level vocabularies of this family cut a text before merging, and their one special string.
+PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+SPECIAL = "<|endoftext|>"
 
 
 @cache
-def token_ids(path: str) -> TokenIds:
-    return TokenIds(path)
+def encoding(path: str) -> tiktoken.Encoding:
+    """The encoder of a rank file; the special string has the id after the last rank."""
+    with open(path, "rb") as lines:
+        ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
 
 
 @dataclass
@@ -181,6 +153,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, limits: Limits = Limits(),
                    id_column: str = "doc_id", text_column: str = "text", with_ids: bool = True) -> DataFrame:
     """Tokenise whole documents, end each with ``end_id`` and pack them.
 
+    ``vocabulary`` is the path of a byte-level rank file, readable on every worker.
     Per piece: its document's id, where the piece starts in the document's ids,
     its length, the CRC-32 of its ids (little-endian 32-bit), the document's
     token count, the sequence and the offset there, its loss-bearing tokens and
@@ -191,9 +164,9 @@ def pack_documents(docs: DataFrame, vocabulary: str, limits: Limits = Limits(),
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library, packer = token_ids(vocabulary), Packer(limits)
+        encoder, packer = encoding(vocabulary), Packer(limits)
         first_sequence = TaskContext.get().partitionId() << 36
-        end = np.array([end_id], "<u4").tobytes()
+        end = np.array([end_id], "<u4")
 
         def packed() -> pa.RecordBatch:
             pieces, packer.pieces = packer.pieces, []
@@ -210,9 +183,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, limits: Limits = Limits(),
         id_type = pa.int64()
         for batch in slices(batches, 1):
             id_type = batch.schema.field(0).type
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for key, found in zip(batch.column(0).to_pylist(), library.texts(texts)):
-                ids = np.frombuffer(found + end, "<u4")
+            for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), end)
                 loss = np.ones(len(ids), np.int64)
                 loss[0] = 0
                 packer.add((key, len(ids)), 0, ids, loss)

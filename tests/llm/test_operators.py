@@ -76,7 +76,7 @@ def test_every_prefix_count_equals_the_library():
 @pytest.mark.parametrize("limits", [Limits(), Limits(tokens=64, segments=3, loss_tokens=50)])
 def test_packing_keeps_every_token_within_the_limits(docs, texts, limits):
     library = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
-    pieces = pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), limits).collect()
+    pieces = pack_documents(docs, tokenizer_path("byte_bpe_50k.tiktoken"), limits).collect()
     of_doc, of_sequence = collections.defaultdict(list), collections.defaultdict(list)
     for p in pieces:
         of_doc[p.doc_id].append(p)
@@ -216,7 +216,7 @@ def test_base_scores(docs, texts):
 @pytest.mark.parametrize("operator", [
     near_duplicates, judge, find_personal_data, remove_repeated_passages, remove_repeated_strings,
     lambda d: mix_sources(d, [5, 2, 1]), lambda d: language_model_scores(d, "true"),
-    lambda d: pack_documents(d, tokenizer_path("byte_bpe_50k.json")),
+    lambda d: pack_documents(d, tokenizer_path("byte_bpe_50k.tiktoken")),
     lambda d: prefix_token_counts(d, tokenizer_path("word_bpe_49k.json"))])
 def test_empty_tables_give_empty_results(docs, operator):
     assert operator(docs.limit(0)).count() == 0
