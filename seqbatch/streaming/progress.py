@@ -96,56 +96,51 @@ def accepted_chunks_table(spark: SparkSession, out: str) -> DataFrame:
 
 
 COMPLETION_STATE = ("chunks array<int>, first_us array<bigint>, first_ids array<bigint>, "
-                    "total bigint, batch_id string, done boolean")
+                    "total bigint, batch_id string, written array<bigint>")
 COMPLETION_OUT = "upload_id string, batch_id string, chunks_total bigint, completed_us bigint"
 
 
+def _first_acceptances(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The earliest accepted event (by ts, then event id) of each chunk."""
+    return pdf[pdf["status_code"] < 400].sort_values(["ts_us", "event_id"]).drop_duplicates("chunk_index")
+
+
 def _completion(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per upload: remember the first acceptance of each chunk; once the
-    distinct accepted chunks reach the largest total, emit one completion
-    at the time the count was reached and keep only a done marker."""
+    """Per upload: the first acceptance of each chunk and the largest total.
+    The upload's row is written once its accepted chunks reach the total, and
+    again only if an event that arrives late moves that time.  A larger total
+    that arrives late takes the row back (no time) until it is reached."""
     (upload_id,) = key
-    if state.exists:
-        chunks, first_us, first_ids, total, batch_id, done = state.get
-    else:
-        chunks, first_us, first_ids, total, batch_id, done = [], [], [], 0, None, False
-    if done:
-        for _ in batches:
-            pass
-        return
-    firsts = {int(c): (int(t), int(e)) for c, t, e in zip(chunks or [], first_us or [], first_ids or [])}
+    chunks, first_us, first_ids, total, batch_id, written = state.get if state.exists else ([], [], [], 0, None, [])
+    firsts = {int(c): (int(t), int(e)) for c, t, e in zip(chunks, first_us, first_ids)}
     for pdf in batches:
-        total = max(int(total or 0), int(pdf["total_chunks"].max()))
+        total = max(int(total), int(pdf["total_chunks"].max()))
         batch_id = batch_id or pdf["batch_id"].iloc[0]
-        ok = pdf[pdf["status_code"] < 400]
+        ok = _first_acceptances(pdf)
         for c, t, e in zip(ok["chunk_index"], ok["ts_us"], ok["event_id"]):
-            cur = firsts.get(int(c))
-            if cur is None or (int(t), int(e)) < cur:
-                firsts[int(c)] = (int(t), int(e))
-    if total > 0 and len(firsts) >= total:
-        reached = sorted(firsts.values())[total - 1][0]
-        state.update(([], [], [], total, batch_id, True))
-        yield pd.DataFrame([{"upload_id": upload_id, "batch_id": batch_id, "chunks_total": total,
-                             "completed_us": reached}])
-    else:
-        keys = sorted(firsts)
-        state.update((keys, [firsts[k][0] for k in keys], [firsts[k][1] for k in keys], total, batch_id, False))
+            firsts[int(c)] = min(firsts.get(int(c), (int(t), int(e))), (int(t), int(e)))
+    reached = [total, sorted(firsts.values())[total - 1][0]] if 0 < total <= len(firsts) else []
+    keys = sorted(firsts)
+    state.update((keys, [firsts[k][0] for k in keys], [firsts[k][1] for k in keys], total, batch_id, reached))
+    if reached != [int(v) for v in written]:
+        completed = pd.array([reached[1] if reached else None], dtype="Int64")
+        yield pd.DataFrame({"upload_id": [upload_id], "batch_id": [batch_id], "chunks_total": [total], "completed_us": completed})
 
 
 def run_completions(spark: SparkSession, events: DataFrame, out: str, available_now: bool = True):
-    """Emit one completion per upload, exactly once across restarts: the
-    emitted flag lives in checkpointed state, and a replayed epoch only
-    repeats identical rows of its own epoch, which the table read folds."""
+    """Keep one completion per upload, also across restarts: what was written
+    is part of the checkpointed state, and a replayed epoch only repeats
+    identical rows of its own epoch, which the table read folds."""
     slim = events.select("upload_id", "batch_id", "chunk_index", "total_chunks", "status_code", "event_id",
                          _micros("ts").alias("ts_us"))
     done = slim.groupBy("upload_id").applyInPandasWithState(
-        _completion, COMPLETION_OUT, COMPLETION_STATE, "append", GroupStateTimeout.NoTimeout)
-    w = done.writeStream.outputMode("append").foreachBatch(_upsert_log(out))
+        _completion, COMPLETION_OUT, COMPLETION_STATE, "update", GroupStateTimeout.NoTimeout)
+    w = done.writeStream.outputMode("update").foreachBatch(_upsert_log(out))
     return _run(w, out, available_now)
 
 
 def completions_table(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark, out, ["upload_id"]).select(
+    return latest_per_key(spark, out, ["upload_id"]).where("completed_us IS NOT NULL").select(
         "upload_id", "batch_id", "chunks_total", _from_micros("completed_us").alias("completed_at"))
 
 
@@ -163,7 +158,7 @@ def _accepted_bytes(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.
         chunks, first_us, first_ids, sizes = state.get
         firsts = {int(c): (int(t), int(e), int(z)) for c, t, e, z in zip(chunks, first_us, first_ids, sizes)}
     for pdf in batches:
-        ok = pdf[pdf["status_code"] < 400]
+        ok = _first_acceptances(pdf)
         for c, t, e, z in zip(ok["chunk_index"], ok["ts_us"], ok["event_id"], ok["size_bytes"]):
             cur = firsts.get(int(c))
             if cur is None or (int(t), int(e)) < cur[:2]:

@@ -56,6 +56,23 @@ def test_completions_once_across_restart(spark, small, scratch_dir):
     assert got == rows_of(pd.DataFrame(plain.completion_rows(small), columns=cols), cols)
 
 
+def test_completions_in_any_arrival_order(spark, scratch_dir):
+    """Made-up events: one upload is complete earlier than first seen, another gets a larger total."""
+    columns = "upload_id string, batch_id string, chunk_index int, total_chunks int, status_code int, event_id long, ts timestamp_ntz"
+    at = lambda second: pd.Timestamp(2022, 5, 1, 8, 0, second).to_pydatetime()
+    arrivals = [
+        [("late", "b", 0, 2, 200, 1, at(1)), ("late", "b", 1, 2, 200, 2, at(9)), ("grows", "b", 0, 1, 200, 3, at(2)),
+         ("filled", "b", 0, 1, 200, 4, at(3))],
+        [("late", "b", 1, 2, 200, 5, at(4)), ("grows", "b", 0, 2, 500, 6, at(5)), ("filled", "b", 1, 2, 200, 7, at(6))],
+        [("late", "b", 0, 2, 200, 8, at(7)), ("late", "b", 1, 2, 500, 9, at(2))],
+    ]
+    for n, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, columns).coalesce(1).write.parquet(f"{scratch_dir}/landing/part-{n}")
+        SP.run_completions(spark, spark.readStream.schema(columns).parquet(f"{scratch_dir}/landing/*"), f"{scratch_dir}/out")
+    found = SP.completions_table(spark, f"{scratch_dir}/out").collect()
+    assert {tuple(r) for r in found} == {("late", "b", 2, at(4)), ("filled", "b", 2, at(6))}
+
+
 def test_stream_source_replays_one_file(spark, small):
     stream = read_event_stream(spark, f"{small}/chunk_events.parquet")
     assert stream.isStreaming
