@@ -22,6 +22,8 @@ from seqbatch.functions.paths import is_fastq_name
 from seqbatch.functions.shipping import ship_by_value
 
 SLOT_HEADER, SLOT_SEQUENCE, SLOT_PLUS, SLOT_QUALITY = 0, 1, 2, 3
+# Files with an incomplete last read that are sent to every task at most, a path and a number each.
+CUT_FILES = 50_000
 
 
 def _record_no():
@@ -56,13 +58,14 @@ def line_stats(fastq_lines: DataFrame, read_files: DataFrame) -> DataFrame:
 
 def complete_read_lines(fastq_lines: DataFrame, slot: int) -> DataFrame:
     """One chosen line of every complete read: (file_path, record_no, value).
-    Only that line is read from the scan; an incomplete last group is cut
-    by the file's line count (a small per-file table)."""
-    lines = fastq_lines.select("file_path", "line_no", "value").where(_slot() == slot)
-    counts = line_counts(fastq_lines)
-    return (lines.join(counts, "file_path")
-            .where(_record_no() * 4 <= F.col("lines"))
-            .select("file_path", _record_no().alias("record_no"), "value"))
+    Only the last read of a file can lack lines, and few files have such a
+    read.  These few are counted and sent to the scan, so the line table stays
+    where it is; only if very many files are cut short is it joined by a shuffle."""
+    lines = fastq_lines.where(_slot() == slot).select("file_path", _record_no().alias("record_no"), "value")
+    cut = line_counts(fastq_lines).where(F.col("lines") % 4 != 0).select(
+        "file_path", (F.floor(F.col("lines") / 4) + 1).cast("bigint").alias("record_no"))
+    few = cut.limit(CUT_FILES + 1).count() <= CUT_FILES
+    return lines.join(F.broadcast(cut) if few else cut, ["file_path", "record_no"], "left_anti")
 
 
 def records(fastq_lines: DataFrame) -> DataFrame:

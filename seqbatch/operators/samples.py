@@ -20,9 +20,10 @@ def resolved_read_paths(manifest: DataFrame) -> DataFrame:
             .select("manifest_path", "row_no", "mate", "written", "resolved"))
 
 
-def active_files(manifest: DataFrame) -> DataFrame:
+def active_files(manifest: DataFrame, unnamed: bool = False) -> DataFrame:
     """Files a line really uses: reads_1 always, reads_2 only for Illumina
-    lines with a non-blank reads_2.  Keeps sample fields for later steps."""
+    lines with a non-blank reads_2.  Keeps sample fields for later steps.
+    A line without reads_1 gives a file without path if ``unnamed`` is set."""
     mates = F.explode(F.array(
         F.struct(F.lit(1).alias("mate"), F.col("reads_1").alias("written")),
         F.struct(F.lit(2).alias("mate"),
@@ -31,7 +32,7 @@ def active_files(manifest: DataFrame) -> DataFrame:
     ))
     return (manifest.select("manifest_path", "row_no", "sample_name", "control", "specimen_organism",
                             "instrument_platform", mates.alias("m"))
-            .where(F.col("m.written").isNotNull())
+            .where(F.col("m.written").isNotNull() | (F.lit(unnamed) & (F.col("m.mate") == 1)))
             .select("manifest_path", "row_no", "sample_name", "control", "specimen_organism",
                     "instrument_platform", F.col("m.mate").alias("mate"),
                     resolve_against(F.col("manifest_path"), F.col("m.written")).alias("path")))
@@ -47,7 +48,7 @@ def with_listing(files: DataFrame, read_files: DataFrame) -> DataFrame:
 def files_to_upload(manifest: DataFrame, read_files: DataFrame) -> DataFrame:
     """The upload file list in manifest order: two files per Illumina
     sample, one per ONT sample; files missing on disk carry an error."""
-    files = with_listing(active_files(manifest), read_files)
+    files = with_listing(active_files(manifest, unnamed=True), read_files)
     ranked = row_position(files, ["manifest_path"], [F.col("row_no"), F.col("mate")], "pos",
                           bucket=number_bucket("row_no"))
     return ranked.select(
