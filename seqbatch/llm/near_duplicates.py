@@ -10,7 +10,8 @@ pairs within that distance meet under a common key.  Two documents of similarity
 Candidates are confirmed on full shingle sets.  Equal word sequences are one
 document from the start.  Under a key, documents are first compared with one
 other only; what this joins needs no more comparing, and only documents of one
-key that are still apart are compared with each other.
+key that are still apart are compared with each other.  For that, full sets are
+sent once per block of documents, not once per pair.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +34,8 @@ SHINGLE, CHUNKS, WIDTH = 5, 12, 5
 SIMILAR = 75
 #: Equal signature values of documents worth confirming; linked ones have fewer about four times in a million.
 LEAST_EQUAL = 30
+#: Shingles of a set of documents that is compared with another such set in one task, about.
+BLOCK = 1_000_000
 
 _random = np.random.default_rng(20)
 FACTORS = _random.integers(1, 1 << 63, CHUNKS * WIDTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -99,25 +103,55 @@ def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"id": batch.column(0), "shingles": pa.array(found, pa.list_(pa.int64()))})
 
 
-def close_pairs(table: pa.Table) -> pa.Table:
-    """Documents under one key that are apart and whose signatures are within the distance.
+def close_pairs(blocks: int):
+    """A function that finds the pairs still to confirm among documents under the same keys.
 
-    Those outside a key's largest component are compared with all others, block by block.
+    Those outside a key's largest component are compared by signature with all
+    others that are apart from them.  Pairs are returned packed, by the two of
+    ``blocks`` sets of documents that they belong to.
     """
-    order = np.argsort(table["key"].to_numpy(), kind="stable")
-    key, ids, component, largest = (table[c].to_numpy()[order] for c in ("key", "id", "component", "largest"))
-    values = np.frombuffer(b"".join(table["signature"].to_pylist()), "u2").reshape(-1, CHUNKS * WIDTH)[order]
+    def find(table: pa.Table) -> pa.Table:
+        order = np.argsort(table["key"].to_numpy(), kind="stable")
+        key, ids, component, largest = (table[c].to_numpy()[order] for c in ("key", "id", "component", "largest"))
+        values = np.frombuffer(b"".join(table["signature"].to_pylist()), "u2").reshape(-1, CHUNKS * WIDTH)[order]
+        found = [np.zeros((0, 2), np.int64)]
+        for start, stop in split(key):
+            smaller = start + np.flatnonzero(component[start:stop] != largest[start:stop])
+            step = max(1, 200_000 // (stop - start))
+            for at in range(0, len(smaller), step):
+                some = smaller[at:at + step]
+                equal = (values[some, None] == values[None, start:stop]).sum(axis=2)
+                i, j = np.nonzero((equal >= LEAST_EQUAL) & (component[some, None] != component[None, start:stop]))
+                found.append(np.stack([ids[some[i]], ids[start + j]], axis=1))
+        pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+        block = np.sort(pairs % blocks, axis=1)
+        task = block[:, 0] * blocks + block[:, 1]
+        order = np.argsort(task, kind="stable")
+        cuts = [(task[order[start]], pairs[order[start:stop]]) for start, stop in split(task[order])]
+        return pa.table({"task": pa.array([t for t, _ in cuts], pa.int64()),
+                         "ids": pa.array([np.unique(some) for _, some in cuts], pa.list_(pa.int64())),
+                         "pairs": pa.array([some.tobytes() for _, some in cuts], pa.binary())})
+    return find
+
+
+def similar_pairs(packed: pa.Table, sets: pa.Table) -> pa.Table:
+    """The packed pairs whose full shingle sets, all given in ``sets``, are similar enough."""
+    pairs = np.unique(np.frombuffer(b"".join(packed["pairs"].to_pylist()), "i8").reshape(-1, 2), axis=0)
+    lengths = pc.list_value_length(sets["shingles"]).to_numpy()
+    number = np.unique(pc.list_flatten(sets["shingles"]).to_numpy(), return_inverse=True)[1]
+    members = dict(zip(sets["id"].to_pylist(), np.split(number, np.cumsum(lengths)[:-1])))
+    here = np.zeros(len(number), bool)
     found = [np.zeros((0, 2), np.int64)]
-    for start, stop in split(key):
-        smaller = start + np.flatnonzero(component[start:stop] != largest[start:stop])
-        step = max(1, 200_000 // (stop - start))
-        for at in range(0, len(smaller), step):
-            some = smaller[at:at + step]
-            equal = (values[some, None] == values[None, start:stop]).sum(axis=2)
-            i, j = np.nonzero((equal >= LEAST_EQUAL) & (component[some, None] != component[None, start:stop]))
-            found.append(np.stack([ids[some[i]], ids[start + j]], axis=1))
-    pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
-    return pa.table({"a": pairs[:, 1], "b": pairs[:, 0]})
+    for start, stop in split(pairs[:, 0]):
+        one = members[int(pairs[start, 0])]
+        others = [members[other] for other in pairs[start:stop, 1].tolist()]
+        sizes = np.fromiter(map(len, others), np.int64, len(others))
+        here[one] = True
+        shared = np.add.reduceat(here[np.concatenate(others)], np.cumsum(sizes) - sizes, dtype=np.int64)
+        here[one] = False
+        found.append(pairs[start:stop][100 * shared >= SIMILAR * (len(one) + sizes - shared)])
+    links = np.concatenate(found)
+    return pa.table({"a": links[:, 1], "b": links[:, 0]})
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -167,9 +201,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                                        F.count("*").alias("parts")).filter("parts > 1")
     here = saved(placed().join(largest, "key"), "apart")
     parts = here.count() // 100_000 + 1
-    pairs = (here.join(found.select("id", "signature"), "id").groupBy(F.pmod(F.xxhash64("key"), F.lit(parts)))
-             .applyInArrow(close_pairs, "a long, b long").distinct())
-    groups = joined(groups, confirmed(pairs, sets))
+    size = sets.join(here.select("id").distinct(), "id").agg(F.sum(F.size("shingles"))).first()[0] or 0
+    blocks = size // BLOCK + 1
+    pairs = saved(here.join(found.select("id", "signature"), "id").groupBy(F.pmod(F.xxhash64("key"), F.lit(parts)))
+                  .applyInArrow(close_pairs(blocks), "task long, ids array<long>, pairs binary"), "close-pairs")
+    needed = pairs.select(F.col("task").alias("of_task"), F.explode("ids").alias("id")).distinct().join(sets, "id")
+    groups = joined(groups, pairs.groupBy("task").cogroup(needed.groupBy("of_task")).applyInArrow(similar_pairs, "a long, b long"))
     of_sequence = first.select("sequence", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "sequence", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "id")

@@ -92,19 +92,40 @@ def test_packing_keeps_every_token_within_the_limits(docs, texts, limits):
         assert len(own) <= limits.segments
 
 
-def test_near_duplicates_equal_all_pairs(docs, texts):
+def groups_from_all_pairs(texts):
+    """Per document: size of its shingle set, smallest document reachable over links, and whether that is itself."""
     sets = {}
     for i, text in texts.items():
         words = WORD.findall((text or "").encode().lower().decode())
         sets[i] = {tuple(words[n:n + 5]) for n in range(max(len(words) - 4, 1))} if words else set()
-    group = {i: i for i in sets}
-    for _ in sets:
-        for i, a in sets.items():
-            for j, b in sets.items():
-                if a and b and 100 * len(a & b) >= 75 * len(a | b):
-                    group[i] = group[j] = min(group[i], group[j])
-    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs).collect()} == {
-        i: (len(sets[i]), group[i], group[i] == i) for i in sets}
+    links = [(i, j) for i, a in sets.items() for j, b in sets.items() if a and b and 100 * len(a & b) >= 75 * len(a | b)]
+    group, before = {i: i for i in sets}, None
+    while group != before:
+        before = dict(group)
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
+    return {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
+
+
+def test_near_duplicates_equal_all_pairs(docs, texts):
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs).collect()} == groups_from_all_pairs(texts)
+
+
+def test_drifting_copies_are_linked_where_similar(spark, monkeypatch):
+    """Copies of one text, many just too different to be linked, compared in several blocks."""
+    monkeypatch.setattr("seqbatch.llm.near_duplicates.BLOCK", 5_000)
+    draw = random.Random(8)
+    base = [f"w{draw.randrange(500)}" for _ in range(150)]
+    texts = {}
+    for i in range(160):
+        words = list(base)
+        for _ in range(draw.choice([1, 3, 4, 5])):
+            words[draw.randrange(len(words))] = f"edit{draw.randrange(10_000)}"
+        texts[i] = " ".join(words)
+    expected = groups_from_all_pairs(texts)
+    assert 20 < sum(kept for _, _, kept in expected.values()) < 140
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(frame).collect()} == expected
 
 
 def test_quality_measures(docs, texts):
