@@ -156,6 +156,26 @@ def test_personal_data_is_found_and_redacted(spark):
     assert texts[1].startswith("é write to <email> or <phone> now") and texts[4] is None and texts[6] == "9" * 5000
 
 
+def test_personal_data_within_longer_numbers_is_found(spark):
+    """Single cards and addresses are enough to learn from; all numbers are made up."""
+    draw = random.Random(3)
+
+    def card(right: bool = True) -> str:
+        digits = [draw.randrange(10) for _ in range(15)]
+        total = sum(sum(divmod(2 * d, 10)) if n % 2 == 0 else d for n, d in enumerate(digits))
+        return "".join(map(str, digits)) + str((-total + (not right)) % 10)
+
+    texts = [f"of {card()} from {n}.20.30.{n} and {card(False)} to" for n in range(100)]
+    pair, wrong = f"é {card()} {card()} so", f"é {card(False)} {card(False)} so"
+    rows = [*enumerate(texts), (200, pair), (201, wrong), (202, "by 300.10.0.0.18 so"), (203, "by 300.10.0.0.256 so")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: ([tuple(s) for s in r.spans], r.strict_spans) for r in find_personal_data(frame).collect()}
+    assert found[200] == ([("card", 2, 18), ("card", 19, 35)], []) and found[201] == ([], [])
+    assert found[202] == ([("ip", 7, 16)], []) and found[203] == ([], [])
+    assert all(spans == strict for i, (spans, strict) in found.items() if i < 200)
+    assert {r.doc_id: r.text for r in redact(frame).collect()}[200] == "é <card> <card> so"
+
+
 def test_budget_is_filled_exactly_where_it_can_be():
     taken = fill_budget([3, 5, 70], [10, 4, 2], 101)
     assert sum(s * n for s, n in zip([3, 5, 70], taken)) == 101 and all(n <= m for n, m in zip(taken, [10, 4, 2]))
