@@ -156,6 +156,13 @@ def test_personal_data_is_found_and_redacted(spark):
     assert texts[1].startswith("é write to <email> or <phone> now") and texts[4] is None and texts[6] == "9" * 5000
 
 
+def test_overlapping_personal_data_is_redacted_whole(spark):
+    """The address and the numbers are made up."""
+    rows = [(1, "a 10.0.0.18 4111 1111 1111 1111 b"), (2, "a +4912345678.jo@x.example b")]
+    found = redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: "a <ip><card> b", 2: "a <phone><email> b"}
+
+
 def test_personal_data_within_longer_numbers_is_found(spark):
     """Single cards and addresses are enough to learn from; all numbers are made up."""
     draw = random.Random(3)
