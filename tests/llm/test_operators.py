@@ -249,6 +249,23 @@ def test_language_model_beats_the_unigram_base(spark, small):
     assert sum(r.score for r in scores) > sum(r.base_score for r in scores)
 
 
+def test_words_beyond_the_most_frequent_have_classes(spark):
+    """Two kinds of words take turns; the texts scored hold only the less frequent ones."""
+    draw = random.Random(4)
+    often, seldom = ([[f"{kind}{part}{n}" for n in range(size)] for kind in "ab"] for part, size in (("x", 2048), ("y", 300)))
+    turns = [(own + less) * 6 for own, less in zip(often, seldom)]
+    turns = [own + extra * 6 for own, extra in zip(turns, often)]
+    for own in turns:
+        draw.shuffle(own)
+    text = [w for pair in zip(*turns) for w in pair]
+    rows = [(n, " ".join(text[n * 100:n * 100 + 100])) for n in range(len(text) // 100)]
+    first, second = seldom[0][:50], seldom[1][:50]
+    rows += [(-1, " ".join(w for pair in zip(first, second) for w in pair)), (-2, " ".join(first + second))]
+    found = language_model_scores(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id >= 0").filter("doc_id < 0")
+    scores = {r.doc_id: r.score for r in found.collect()}
+    assert scores[-1] > scores[-2] + 5
+
+
 def test_base_scores(docs, texts):
     counts, tokens = collections.Counter(), {i: [*(t or "").encode().lower().split(), None] for i, t in texts.items()}
     for i, own in tokens.items():
