@@ -5,6 +5,8 @@ hash), so equal strings have equal least pieces.  Documents first send the hashe
 of such pieces only, a few in a hundred positions, to learn which occur more than
 once.  The text around those is then gathered by piece in packed buckets of
 bounded size, where equal strings are sorted together and all but the earliest
+are marked.  A piece that occurs very often is spread over several buckets; their
+first strings are then compared with each other, and again all but the earliest
 are marked.  Strings are compared by 64-bit hashes.
 """
 
@@ -24,6 +26,8 @@ from seqbatch.llm.occurrences import PACKED, answered, bucket_count, each, known
 LENGTH, SEED = 100, 24
 #: Bytes of text that one bucket of strings holds, about.
 TEXT_BUCKET = 4_000_000
+#: Places of one piece that go to one bucket, about.
+PLACES = 20_000
 
 _letters = np.random.default_rng(8).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -67,6 +71,12 @@ def sent_pieces(text: bytes) -> np.ndarray:
     return pieces[sliding(np.concatenate([gap, least, gap]), LENGTH - SEED + 1, np.maximum) == pieces]
 
 
+def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pieces, n = np.unique(np.frombuffer(b"".join(batch.column(0).to_pylist()), "u8") >> np.uint64(16), return_counts=True)
+        yield pa.record_batch({"piece": pa.array(pieces.astype("i8")), "n": pa.array(n, pa.int64())})
+
+
 TEXTS = "bucket int, docs binary, starts binary, counts binary, bytes binary"
 
 
@@ -94,6 +104,19 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
     hits = answered(long_enough.mapInArrow(send_pieces, PACKED), repeated, buckets)
     suspects = saved(long_enough.join(hits, "id"), "suspects")
 
+    often = (suspects.select("hashes").mapInArrow(count_pieces, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+             .filter(F.col("n") > PLACES).orderBy("piece").collect())
+    spread, parts = np.array([r.piece for r in often], "u8"), np.array([r.n // PLACES + 1 for r in often], np.int64)
+    first_part = text_buckets + np.cumsum(parts) - parts
+
+    def bucket_of(key: int, hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """The bucket of each piece; one that occurs often has several, dealt out by place."""
+        buckets = (hashes % np.uint64(text_buckets)).astype(np.int64)
+        at = np.flatnonzero(np.isin(hashes, spread))
+        which = np.searchsorted(spread, hashes[at])
+        buckets[at] = first_part[which] + (key % 1_000_003 + begins[at]) % parts[which] if len(at) else 0
+        return buckets
+
     def send_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The strings of repeated pieces, neighbours with one piece in one stretch of text."""
         for batch in slices(batches, 1):
@@ -105,7 +128,7 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
                 counts = np.diff(np.append(begins, len(least)))
                 hashes = least[begins]
                 hit = known(hashes << np.uint64(16), reply)
-                for bucket, start, count in zip((hashes[hit] % np.uint64(text_buckets)).tolist(), begins[hit].tolist(), counts[hit].tolist()):
+                for bucket, start, count in zip(bucket_of(key, hashes[hit], begins[hit]).tolist(), begins[hit].tolist(), counts[hit].tolist()):
                     found.setdefault(bucket, []).append((key, start, count, text[start:start + count + LENGTH - 1]))
             columns = [(b, *(np.array(c, t).tobytes() for c, t in zip(list(zip(*rows))[:3], ("i8", "i4", "i4"))),
                         b"".join(r[3] for r in rows)) for b, rows in found.items()]
@@ -114,7 +137,10 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
                                       names=["bucket", "docs", "starts", "counts", "bytes"])
 
     def compare(table: pa.Table) -> pa.Table:
-        """Mark all strings of a bucket but the first of each, as ranges of bytes."""
+        """Mark all strings of a bucket but the first of each, as ranges of bytes.
+
+        For a piece with several buckets, the first ones come too, in a row without id.
+        """
         joined = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
         docs, starts, counts, text = joined("docs", "i8"), joined("starts", "i4"), joined("counts", "i4"), joined("bytes", "u1")
         order = np.lexsort((starts, docs))
@@ -123,18 +149,44 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_col
         within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         hashes = string_hashes(text, LENGTH)[np.repeat(begins, counts) + within]
         later = np.ones(len(hashes), bool)
-        later[np.unique(hashes, return_index=True)[1]] = False
+        strings, firsts = np.unique(hashes, return_index=True)
+        later[firsts] = False
         at = np.flatnonzero(later)
-        stretch = np.repeat(np.arange(len(counts)), counts)[at]
+        of_stretch = np.repeat(np.arange(len(counts)), counts)
+        stretch = of_stretch[at]
         new = np.append(True, (np.diff(at) != 1) | (np.diff(stretch) != 0))[:len(at)]
         first, last = at[new], at[np.append(new[1:], True)[:len(at)]]
         ranges = np.stack([starts[stretch[new]] + within[first], starts[stretch[new]] + within[last] + LENGTH], axis=1).astype("i4")
         ids, cuts = np.unique(docs[stretch[new]], return_index=True)
-        return pa.table({"id": pa.array(ids, pa.int64()), "ranges": pa.array(
-            [ranges[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(ranges)])], pa.binary())})
-
-    ranges = (suspects.mapInArrow(send_texts, TEXTS).groupBy("bucket").applyInArrow(compare, "id long, ranges binary")
-              .groupBy("id").agg(F.collect_list("ranges").alias("ranges")))
+        marked = [ranges[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(ranges)])]
+        found = pa.table({"id": pa.array(ids, pa.int64()), "ranges": pa.array(marked, pa.binary()), "firsts": pa.nulls(len(ids), pa.binary())})
+        if table["bucket"][0].as_py() < text_buckets:
+            return found
+        own = np.stack([strings.view("i8"), docs[of_stretch[firsts]], starts[of_stretch[firsts]] + within[firsts]], axis=1).astype("i8")
+        return pa.concat_tables([found, pa.table({"id": pa.nulls(1, pa.int64()), "ranges": pa.nulls(1, pa.binary()),
+                                                  "firsts": pa.array([own.tobytes()], pa.binary())})])
+
+    def list_firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own in batch.column(0).to_pylist():
+                own = np.frombuffer(own, "i8").reshape(-1, 3)
+                yield pa.record_batch({name: pa.array(own[:, i]) for i, name in enumerate(("string", "id", "start"))})
+
+    def as_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = batch.column(1).to_numpy()
+            ranges = np.stack([starts, starts + LENGTH], axis=1).astype("i4")
+            yield pa.record_batch({"id": batch.column(0), "ranges": pa.array([r.tobytes() for r in ranges], pa.binary())})
+
+    ranges = suspects.mapInArrow(send_texts, TEXTS).groupBy("bucket").applyInArrow(compare, "id long, ranges binary, firsts binary")
+    if often:
+        ranges = saved(ranges, "ranges")
+        firsts = ranges.filter("firsts is not null").select("firsts").mapInArrow(list_firsts, "string long, id long, start long")
+        place = F.struct("id", "start")
+        later = (firsts.groupBy("string").agg(F.min(place).alias("first"), F.collect_list(place).alias("places")).filter(F.size("places") > 1)
+                 .select("first", F.explode("places").alias("place")).filter("place <> first").select("place.id", "place.start"))
+        ranges = ranges.filter("id is not null").select("id", "ranges").unionByName(later.mapInArrow(as_ranges, "id long, ranges binary"))
+    ranges = ranges.groupBy("id").agg(F.collect_list("ranges").alias("ranges"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):

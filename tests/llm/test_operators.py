@@ -217,7 +217,13 @@ def test_repeated_passages_go(docs, texts):
         assert found[i] == (len(gone), hashlib.sha256(kept).hexdigest())
 
 
-def test_repeated_strings_go(docs, texts):
+@pytest.mark.parametrize("places", [20_000, 1])
+def test_repeated_strings_go(spark, texts, monkeypatch, places):
+    """Also where pieces that occur often are spread over several buckets."""
+    monkeypatch.setattr("seqbatch.llm.repeated_strings.PLACES", places)
+    line = "a line that stands in many of the documents, with a hundred and more bytes, so that it is found in each of them. "
+    texts = texts | {n: f"{n} {line}{n % 3} {line[:90]}" for n in range(100, 140)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     seen = set()
     found = {r.doc_id: (r.n_removed, r.kept_sha256) for r in remove_repeated_strings(docs).collect()}
     for i, text in texts.items():
