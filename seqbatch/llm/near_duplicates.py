@@ -10,7 +10,8 @@ pairs within that distance meet under a common key.  Two documents of similarity
 Candidates are confirmed on full shingle sets.  Equal word sequences are one
 document from the start.  Under a key, documents are first compared with one
 other only; what this joins needs no more comparing, and only documents of one
-key that are still apart are compared with each other.  For that, full sets are
+key that are still apart are compared with each other, in blocks of bounded size
+where a key has many.  For that, full sets are
 sent once per block of documents, not once per pair.
 """
 
@@ -36,6 +37,8 @@ SIMILAR = 75
 LEAST_EQUAL = 30
 #: Shingles of a set of documents that is compared with another such set in one task, about.
 BLOCK = 1_000_000
+#: Documents of one key on each side of a comparison of signatures in one task, about.
+MEMBERS = 50_000
 
 _random = np.random.default_rng(20)
 FACTORS = _random.integers(1, 1 << 63, CHUNKS * WIDTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -106,23 +109,23 @@ def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def close_pairs(blocks: int):
     """A function that finds the pairs still to confirm among documents under the same keys.
 
-    Those outside a key's largest component are compared by signature with all
-    others that are apart from them.  Pairs are returned packed, by the two of
+    Under every key, documents marked ``one`` are compared by signature with those
+    marked ``other`` that are apart from them.  Pairs are returned packed, by the two of
     ``blocks`` sets of documents that they belong to.
     """
     def find(table: pa.Table) -> pa.Table:
         order = np.argsort(table["key"].to_numpy(), kind="stable")
-        key, ids, component, largest = (table[c].to_numpy()[order] for c in ("key", "id", "component", "largest"))
+        key, ids, component, one, other = (table[c].to_numpy()[order] for c in ("key", "id", "component", "one", "other"))
         values = np.frombuffer(b"".join(table["signature"].to_pylist()), "u2").reshape(-1, CHUNKS * WIDTH)[order]
         found = [np.zeros((0, 2), np.int64)]
         for start, stop in split(key):
-            smaller = start + np.flatnonzero(component[start:stop] != largest[start:stop])
-            step = max(1, 200_000 // (stop - start))
-            for at in range(0, len(smaller), step):
-                some = smaller[at:at + step]
-                equal = (values[some, None] == values[None, start:stop]).sum(axis=2)
-                i, j = np.nonzero((equal >= LEAST_EQUAL) & (component[some, None] != component[None, start:stop]))
-                found.append(np.stack([ids[some[i]], ids[start + j]], axis=1))
+            ones, others = start + np.flatnonzero(one[start:stop]), start + np.flatnonzero(other[start:stop])
+            step = max(1, 200_000 // max(1, len(others)))
+            for at in range(0, len(ones) if len(others) else 0, step):
+                some = ones[at:at + step]
+                equal = (values[some, None] == values[None, others]).sum(axis=2)
+                i, j = np.nonzero((equal >= LEAST_EQUAL) & (component[some, None] != component[None, others]))
+                found.append(np.stack([ids[some[i]], ids[others[j]]], axis=1))
         pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
         block = np.sort(pairs % blocks, axis=1)
         task = block[:, 0] * blocks + block[:, 1]
@@ -134,6 +137,24 @@ def close_pairs(blocks: int):
     return find
 
 
+def in_blocks(members: DataFrame) -> DataFrame:
+    """Rows (key, id, component, one, other): every document outside its key's largest component meets all of the key.
+
+    ``members`` has key, id, component, largest, and the numbers of documents under the key, ``n_all``, and of
+    those outside the largest component, ``n_apart``.  Both are cut into blocks, and each two blocks get a key.
+    """
+    number = lambda n: F.floor(F.col(n) / MEMBERS) + 1
+    own = lambda n: F.pmod(F.xxhash64("id"), number(n))
+    smaller = F.col("component") != F.col("largest")
+    cells = lambda n, cell: F.transform(F.sequence(F.lit(0).cast("long"), number(n) - 1), cell)
+    cell = lambda one, other: F.struct(one.alias("one"), other.alias("other"))
+    as_other = cells("n_apart", lambda one: cell(one, own("n_all")))
+    as_one = cells("n_all", lambda other: cell(own("n_apart"), other))
+    return (members.withColumn("cell", F.explode(F.when(smaller, F.array_union(as_other, as_one)).otherwise(as_other)))
+            .select(F.xxhash64("key", "cell.one", "cell.other").alias("key"), "id", "component",
+                    (smaller & (F.col("cell.one") == own("n_apart"))).alias("one"), (F.col("cell.other") == own("n_all")).alias("other")))
+
+
 def similar_pairs(packed: pa.Table, sets: pa.Table) -> pa.Table:
     """The packed pairs whose full shingle sets, all given in ``sets``, are similar enough."""
     pairs = np.unique(np.frombuffer(b"".join(packed["pairs"].to_pylist()), "i8").reshape(-1, 2), axis=0)
@@ -198,8 +219,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         groups = joined(groups, confirmed(apart.select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(), sets))
     sizes = placed().groupBy("key", "component").agg(F.count("*").alias("members"))
     largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("members", "component")).alias("largest"),
-                                       F.count("*").alias("parts")).filter("parts > 1")
-    here = saved(placed().join(largest, "key"), "apart")
+                                       F.count("*").alias("parts"), F.sum("members").alias("n_all"),
+                                       (F.sum("members") - F.max("members")).alias("n_apart")).filter("parts > 1")
+    here = saved(in_blocks(placed().join(largest, "key")), "apart")
     parts = here.count() // 100_000 + 1
     size = sets.join(here.select("id").distinct(), "id").agg(F.sum(F.size("shingles"))).first()[0] or 0
     blocks = size // BLOCK + 1

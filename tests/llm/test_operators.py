@@ -111,8 +111,10 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs).collect()} == groups_from_all_pairs(texts)
 
 
-def test_drifting_copies_are_linked_where_similar(spark, monkeypatch):
+@pytest.mark.parametrize("members", [50_000, 7])
+def test_drifting_copies_are_linked_where_similar(spark, monkeypatch, members):
     """Copies of one text, many just too different to be linked, compared in several blocks."""
+    monkeypatch.setattr("seqbatch.llm.near_duplicates.MEMBERS", members)
     monkeypatch.setattr("seqbatch.llm.near_duplicates.BLOCK", 5_000)
     draw = random.Random(8)
     base = [f"w{draw.randrange(500)}" for _ in range(150)]
