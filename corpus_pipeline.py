@@ -22,7 +22,7 @@ from seqbatch.sources.tables import read_table
 
 def keep_clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that break no quality rule."""
-    return judge(docs).filter("kept").select(*docs.columns)
+    return judge(docs.select(F.struct("*").alias("document"), "text")).filter("kept").select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -276,11 +276,12 @@ def redact(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
     Where spans overlap, the rest of the later one is replaced by its own kind.
     """
-    found = find_personal_data(docs, text_column)
-    text = F.col(text_column)
+    found = find_personal_data(docs.select(F.struct("*").alias("document"), F.col(text_column).alias("text")))
+    text = F.col("text")
     in_order = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
     cut = lambda acc, s: F.when(s["end"] <= acc["at"], acc).otherwise(F.struct(s["end"].alias("at"), F.concat(
         acc["text"], F.substring(text, acc["at"] + 1, F.greatest(s["start"] - acc["at"], F.lit(0))), F.lit("<"), s["kind"], F.lit(">")).alias("text")))
     redacted = F.aggregate(in_order, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
                            lambda acc: F.concat(acc["text"], F.substring(text, acc["at"] + 1, F.length(text))))
-    return found.withColumn(text_column, F.when(F.size("spans") > 0, redacted).otherwise(text)).select(*docs.columns)
+    changed = F.when(F.size("spans") > 0, redacted).otherwise(text)
+    return found.select(*((changed if c == text_column else F.col("document")[c]).alias(c) for c in docs.columns))

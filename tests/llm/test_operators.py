@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_clean, redact_personal_data
 from seqbatch.llm.class_model import language_model_scores
 from seqbatch.llm.common import tokenizer_path
 from seqbatch.llm.mixing import fill_budget, mix_sources
@@ -158,6 +159,16 @@ def test_personal_data_is_found_and_redacted(spark):
     assert texts[1].startswith("é write to <email> or <phone> now") and texts[4] is None and texts[6] == "9" * 5000
 
 
+def test_columns_named_like_results_stay(spark):
+    """The address is made up."""
+    text = " ".join(f"word{n} and the" for n in range(60)) + " a.b@mail.example"
+    docs = spark.createDataFrame([(1, text, "k", "f", "m", "s", "t")], "doc_id long, text string, kept string, failed string, "
+                                 "measures string, spans string, strict_spans string")
+    for stage in (keep_clean, redact_personal_data):
+        found = stage(spark, docs, "").collect()
+        assert [tuple(r)[2:] for r in found] == [("k", "f", "m", "s", "t")] and found[0].text.startswith("word0")
+
+
 def test_overlapping_personal_data_is_redacted_whole(spark):
     """The address and the numbers are made up."""
     rows = [(1, "a 10.0.0.18 4111 1111 1111 1111 b"), (2, "a +4912345678.jo@x.example b")]
