@@ -6,11 +6,12 @@ one row per document, piece or result with the operator's figures.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqbatch.llm.class_model import language_model_scores
 from seqbatch.llm.common import tokenizer_path
+from seqbatch.llm.fill_in_middle import fill_in_middle, restored
 from seqbatch.llm.mixing import mix_sources
 from seqbatch.llm.near_duplicates import near_duplicates
 from seqbatch.llm.nearest_vectors import nearest_vectors
@@ -19,6 +20,8 @@ from seqbatch.llm.personal_data import find_personal_data
 from seqbatch.llm.quality import judge
 from seqbatch.llm.repeated_passages import remove_repeated_passages
 from seqbatch.llm.repeated_strings import remove_repeated_strings
+from seqbatch.llm.secrets import find_secrets
+from seqbatch.llm.target_resampling import resample
 from seqbatch.llm.token_counts import prefix_token_counts
 from seqbatch.sources.tables import read_table
 
@@ -54,13 +57,39 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(read_table(spark, folder, "documents"), SOURCE_WEIGHTS)
 
 
+def span_list(spans: str | Column) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def spans_of_kind(kind: str) -> Column:
+    return F.size(F.filter("strict_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of every document: counts and a digest of the strict spans, and all spans."""
     found = find_personal_data(read_table(spark, folder, "documents"))
-    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    count = lambda kind: F.size(F.filter("strict_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")),
-                        F.sha2(listed("strict_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    return found.select("doc_id", *map(spans_of_kind, ("email", "ip", "card", "phone")),
+                        F.sha2(span_list("strict_spans"), 256).alias("base_sha256"), span_list("spans").alias("spans"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts and a digest of the strict spans, and all spans."""
+    found = find_secrets(read_table(spark, folder, "documents"))
+    return found.select("doc_id", *map(spans_of_kind, ("assign", "access", "hex")),
+                        F.sha2(span_list("strict_spans"), 256).alias("base_sha256"), span_list("spans").alias("spans"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged, with digests of the output and of the text rebuilt from it."""
+    made = fill_in_middle(read_table(spark, folder, "documents"))
+    return made.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words are like those of the benchmark texts."""
+    return resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), longest=1)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
