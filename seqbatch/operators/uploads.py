@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from seqbatch.functions.names import content_type
 from seqbatch.functions.paths import base_name
-from seqbatch.operators.ordered import minute_bucket, number_bucket, row_position
+from seqbatch.operators.ordered import minute_bucket, number_bucket, previous_value, row_position
 from seqbatch.operators.samples import resolved_read_paths
 
 # Default bytes per upload chunk.
@@ -73,16 +73,41 @@ def mapping_rows(uploads: DataFrame) -> DataFrame:
                  F.count("*").alias("files")))
 
 
-def positional_pairs(manifest: DataFrame, uploads: DataFrame, manifest_path: str) -> DataFrame:
-    """n-th line of one manifest with the n-th upload below its folder (by
-    start time); the shorter list decides the length."""
-    lines = manifest.where(F.col("manifest_path") == manifest_path).select("row_no").distinct()
-    a = row_position(lines.withColumn("_k", F.lit(0)), ["_k"], [F.col("row_no")], "n", bucket=number_bucket("row_no"))
-    folder = manifest_path.rsplit("/", 1)[0] if "/" in manifest_path else ""
-    files = uploads.where(F.col("file_path").startswith(folder)).select("upload_id", "started_at")
-    b = row_position(files.withColumn("_k", F.lit(0)), ["_k"], [F.col("started_at"), F.col("upload_id")], "n",
-                     bucket=minute_bucket("started_at"))
-    return a.select("n", "row_no").join(b.select("n", "upload_id"), "n").select("n", "row_no", "upload_id")
+def positional_pairs(manifest: DataFrame, uploads: DataFrame) -> DataFrame:
+    """n-th line of every manifest with the n-th upload below the manifest's
+    folder (by start time); the shorter list decides the length.  Uploads meet
+    folders by equality: each path is expanded into the folders above it, and
+    those that hold a manifest stay."""
+    within = lambda path: F.regexp_extract(path, r"(?s)^(.*/)[^/]*\z", 1)
+    lines = manifest.select("manifest_path", "row_no").distinct()
+    numbered = row_position(lines, ["manifest_path"], [F.col("row_no")], "n", bucket=number_bucket("row_no"))
+    above = F.transform(F.sequence(F.lit(1), F.size(F.split("file_path", "/")) - 1),
+                        lambda depth: F.concat(F.call_function("substring_index", F.col("file_path"), F.lit("/"), depth), F.lit("/")))
+    files = (uploads.where(F.col("file_path").contains("/")).select("upload_id", "started_at", F.explode(above).alias("folder"))
+             .join(lines.select(within(F.col("manifest_path")).alias("folder")).distinct(), "folder", "left_semi"))
+    files = row_position(files, ["folder"], [F.col("started_at"), F.col("upload_id")], "n", bucket=minute_bucket("started_at"))
+    return (numbered.withColumn("folder", within(F.col("manifest_path"))).join(files, ["folder", "n"])
+            .select("manifest_path", "n", "row_no", "upload_id"))
+
+
+def unsent_ranges(uploads: DataFrame, events: DataFrame) -> DataFrame:
+    """Unbroken runs of chunks that were never accepted, with their byte range.
+
+    Chunks before, between and after the accepted ones follow from the accepted
+    numbers alone, so a large file that was never sent is one row, not one per chunk."""
+    chunks = planned_count(F.col("size_bytes"), F.col("chunk_size"))
+    planned = uploads.select("upload_id", "size_bytes", "chunk_size", chunks.alias("chunks")).where("chunks > 0")
+    accepted = (events.where(F.col("status_code") < 400).select("upload_id", "chunk_index").distinct()
+                .join(planned.select("upload_id", "chunks"), "upload_id").where("chunk_index >= 0 and chunk_index < chunks"))
+    before = previous_value(accepted, ["upload_id"], [F.col("chunk_index")], "chunk_index", "before", bucket=number_bucket("chunk_index"))
+    gaps = before.select("upload_id", (F.coalesce("before", F.lit(-1)) + 1).alias("first_chunk"), (F.col("chunk_index") - 1).alias("last_chunk"))
+    last = accepted.groupBy("upload_id").agg(F.max("chunk_index").alias("last"))
+    ends = planned.join(last, "upload_id", "left").select(
+        "upload_id", (F.coalesce("last", F.lit(-1)) + 1).alias("first_chunk"), (F.col("chunks") - 1).alias("last_chunk"))
+    start = F.col("first_chunk") * F.col("chunk_size")
+    end = F.least((F.col("last_chunk") + 1) * F.col("chunk_size"), F.col("size_bytes"))
+    return (gaps.unionByName(ends).where("first_chunk <= last_chunk").join(planned, "upload_id")
+            .select("upload_id", F.col("first_chunk").cast("int"), F.col("last_chunk").cast("int"), start.alias("start"), end.alias("end")))
 
 
 def spread_ids(uploads: DataFrame) -> DataFrame:

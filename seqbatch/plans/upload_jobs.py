@@ -53,15 +53,16 @@ def upload_mapping_rows(spark: SparkSession, folder: str, out: str | None = None
     return written.select("batch_id", "sample_id", "sample_name", "files")
 
 
-def positional_zip(spark: SparkSession, folder: str, manifest_path: str | None = None) -> DataFrame:
-    """n-th line of a manifest with the n-th upload below its folder.  The
-    registered run takes the first manifest in binary order."""
+def positional_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """n-th line of every manifest with the n-th upload below its folder."""
     t = Tables(spark, folder)
-    if manifest_path is None:
-        manifest_path = t.manifest_rows.agg(F.min("manifest_path")).first()[0]
-    if manifest_path is None:
-        return spark.createDataFrame([], "n bigint, row_no int, upload_id string")
-    return U.positional_pairs(t.manifest, t.uploads, manifest_path)
+    return U.positional_pairs(t.manifest_rows, t.uploads)
+
+
+def resume_upload_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte ranges still to be sent of every upload that is not complete."""
+    t = Tables(spark, folder)
+    return U.unsent_ranges(t.uploads, t.chunk_events)
 
 
 def spread_sample_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,10 +249,17 @@ FROM f JOIN even USING (batch_id) JOIN s ON s.batch_id = f.batch_id AND s.pos =
 """
 
 POSITIONAL_PAIRS_SQL = """
-WITH m AS (SELECT min(manifest_path) AS mp FROM manifest_rows),
-     a AS (SELECT row_no, row_number() OVER (ORDER BY row_no) AS n
-           FROM (SELECT DISTINCT row_no FROM manifest_rows, m WHERE manifest_path = m.mp)),
-     b AS (SELECT upload_id, row_number() OVER (ORDER BY started_at, upload_id) AS n
-           FROM uploads, m WHERE starts_with(file_path, regexp_extract(m.mp, '^(.*)/[^/]*$', 1)))
-SELECT a.n, a.row_no, b.upload_id FROM a JOIN b USING (n)
+WITH a AS (SELECT manifest_path, row_no, regexp_extract(manifest_path, '(?s)^(.*/)[^/]*$', 1) AS folder,
+                  row_number() OVER (PARTITION BY manifest_path ORDER BY row_no) AS n
+           FROM (SELECT DISTINCT manifest_path, row_no FROM manifest_rows)),
+     b AS (SELECT d.folder, upload_id, row_number() OVER (PARTITION BY d.folder ORDER BY started_at, upload_id) AS n
+           FROM (SELECT DISTINCT folder FROM a WHERE folder <> '') d JOIN uploads ON starts_with(file_path, d.folder))
+SELECT manifest_path, n, row_no, upload_id FROM a JOIN b USING (folder, n)
+"""
+
+UNSENT_RANGES_SQL = "WITH p AS (" + CHUNK_PLAN_SQL.strip() + """),
+     ok AS (SELECT DISTINCT upload_id, chunk_index FROM chunk_events WHERE status_code < 400),
+     missing AS (SELECT *, chunk_index - row_number() OVER (PARTITION BY upload_id ORDER BY chunk_index) AS run FROM p ANTI JOIN ok USING (upload_id, chunk_index))
+SELECT upload_id, min(chunk_index)::INTEGER AS first_chunk, max(chunk_index)::INTEGER AS last_chunk, min(start) AS start, max("end") AS "end"
+FROM missing GROUP BY upload_id, run
 """

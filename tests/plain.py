@@ -4,6 +4,7 @@ tables and follows the job's definition directly, with no shared code."""
 
 from __future__ import annotations
 
+import collections
 import functools
 import math
 
@@ -829,15 +830,16 @@ def payload_rows(folder: str) -> list[tuple]:
 
 
 def positional_rows(folder: str) -> list[tuple]:
-    rows = manifest(folder)
-    if not rows:
-        return []
-    m = min(r["manifest_path"] for r in rows)
-    a = sorted({r["row_no"] for r in rows if r["manifest_path"] == m})
-    prefix = folder_of(m)
-    b = sorted((u for u in uploads(folder) if u["file_path"].startswith(prefix)),
-               key=lambda u: (u["started_at"], u["upload_id"]))
-    return [(n, row_no, u["upload_id"]) for n, (row_no, u) in enumerate(zip(a, b), start=1)]
+    lines = collections.defaultdict(set)
+    for r in manifest(folder):
+        lines[r["manifest_path"]].add(r["row_no"])
+    ordered = sorted(uploads(folder), key=lambda u: (u["started_at"], u["upload_id"]))
+    out = []
+    for path, numbers in lines.items():
+        prefix = path[:path.rfind("/") + 1]
+        below = [u["upload_id"] for u in ordered if prefix and u["file_path"].startswith(prefix)]
+        out += [(path, n, row_no, upload) for n, (row_no, upload) in enumerate(zip(sorted(numbers), below), start=1)]
+    return sorted(out, key=repr)
 
 
 def bad_file_rows(folder: str) -> list[tuple]:
