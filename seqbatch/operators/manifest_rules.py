@@ -300,14 +300,19 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def first_error(manifest: DataFrame, read_files: DataFrame) -> DataFrame:
-    """The first broken rule of each batch in checking order: row rules by
-    row_no and rank, batch rules only when no row fails."""
+def first_failures(manifest: DataFrame, read_files: DataFrame) -> DataFrame:
+    """The first broken rule of each batch in checking order, with its line,
+    mate and detail: row rules by row_no and rank, batch rules only when no row
+    fails."""
     cols = ["manifest_path", "row_no", "mate", "rule_id", "detail", "rule_rank"]
     failures = row_failures(manifest, read_files).select(*cols).unionByName(
         batch_failures(manifest).select(*cols))
     order = F.struct(F.col("row_no").isNull().alias("batch_level"), F.col("row_no"), F.col("rule_rank"))
     first = (failures.groupBy("manifest_path")
-             .agg(F.min_by(F.struct("rule_id", "row_no"), order).alias("f")))
-    return first.select("manifest_path", F.col("f.rule_id").alias("rule_id"),
-                        F.col("f.row_no").cast("int").alias("row_no"))
+             .agg(F.min_by(F.struct("rule_id", "row_no", "mate", "detail"), order).alias("f")))
+    return first.select("manifest_path", "f.*")
+
+
+def first_error(manifest: DataFrame, read_files: DataFrame) -> DataFrame:
+    """The first broken rule of each batch and the line it was found on."""
+    return first_failures(manifest, read_files).select("manifest_path", "rule_id", F.col("row_no").cast("int").alias("row_no"))

@@ -140,15 +140,19 @@ def _sha256_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([(current, size, digest.hexdigest())], columns=["file_path", "n_bytes", "sha256"])
 
 
-def checksums(fastq_lines: DataFrame, partitions: int | None = None) -> DataFrame:
-    """SHA-256 of each plain (not .gz) read file rebuilt from its lines, each
+def checksums(fastq_lines: DataFrame) -> DataFrame:
+    """SHA-256 of each plain (not .gz) read file rebuilt from its lines."""
+    return text_checksums(fastq_lines.where(~F.col("file_path").endswith(".gz")))
+
+
+def text_checksums(fastq_lines: DataFrame, partitions: int | None = None) -> DataFrame:
+    """SHA-256 and size of the text of each read file, its lines each
     followed by '\\n'.  SHA-256 is sequential within a file, so each file is
     hashed by one task streaming its sorted lines; files are spread by hash
     over tasks."""
     spark = fastq_lines.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    plain = fastq_lines.where(~F.col("file_path").endswith(".gz")).select("file_path", "line_no", "value")
-    ordered = plain.repartition(n, "file_path").sortWithinPartitions("file_path", "line_no")
+    ordered = fastq_lines.select("file_path", "line_no", "value").repartition(n, "file_path").sortWithinPartitions("file_path", "line_no")
     return ordered.mapInPandas(_sha256_of_files, "file_path string, n_bytes bigint, sha256 string")
 
 

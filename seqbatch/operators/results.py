@@ -121,20 +121,16 @@ def download_files(requests: DataFrame, samples: DataFrame, latest_files: DataFr
     input files are added for requests asking for inputs.
 
     Samples are joined once with their latest listings (both kinds).  A
-    request with wanted names keeps an output file only when it is one of
-    the exact wanted file names ``<sample_id>_<name>``, found by an
-    equi-join, so files are never paired with every wanted name."""
+    request with wanted names keeps an output file only when it is called
+    ``<sample_id>_<name>`` for one of them: the name is taken out of the file
+    name and looked up, so samples are never paired with every wanted name."""
     wanted = wanted_names(requests)
     any_wanted = wanted.select("request_id").distinct().withColumn("_filtered", F.lit(True))
     req = requests.select("request_id", "inputs", "rename")
     s = samples.join(req, "request_id").join(any_wanted, "request_id", "left")
     files = s.join(latest_files, "sample_id")
-    wanted_files = (s.select("request_id", "sample_id").distinct().join(wanted, "request_id")
-                    .select("request_id", "sample_id",
-                            F.concat(F.col("sample_id"), F.lit("_"), F.col("wanted")).alias("filename"),
-                            F.lit(True).alias("_hit"))
-                    .dropDuplicates(["request_id", "sample_id", "filename"]))
-    hit = files.join(wanted_files, ["request_id", "sample_id", "filename"], "left")
+    name = F.when(F.col("filename").startswith(F.concat("sample_id", F.lit("_"))), F.substring("filename", F.length("sample_id") + 2, F.length("filename")))
+    hit = files.withColumn("wanted", name).join(wanted.withColumn("_hit", F.lit(True)), ["request_id", "wanted"], "left")
     keep = (((F.col("kind") == "output") & (F.col("_filtered").isNull() | F.col("_hit").isNotNull()))
             | ((F.col("kind") == "input") & F.col("inputs")))
     both = (hit.where(keep).select("request_id", "sample_id", "name", "rename", "filename", "run_id")
@@ -156,6 +152,14 @@ def skipped(requests: DataFrame, samples: DataFrame, latest_files: DataFrame) ->
         .select("request_id", "sample_id", "wanted")
 
 
+def without_results(samples: DataFrame, sample_listings: DataFrame) -> DataFrame:
+    """Requested samples whose latest output listing is missing or holds no file."""
+    latest = (sample_listings.where("kind = 'output'").groupBy("sample_id")
+              .agg(F.max_by(F.size("files"), F.struct("fetched_at", "listing_id")).alias("files")))
+    return (samples.join(latest, "sample_id", "left").where(F.coalesce(F.col("files") <= 0, F.lit(True)))
+            .select("request_id", "sample_id", "name").distinct())
+
+
 def input_targets(requests: DataFrame, samples: DataFrame, latest_files: DataFrame) -> DataFrame:
     """Input files per request asking for inputs, with target names and a
     flag for targets that collide within the request."""

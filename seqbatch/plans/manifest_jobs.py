@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seqbatch.operators import manifest_rules as R
 from seqbatch.operators import samples as S
+from seqbatch.operators.messages import batch_messages, lines_with_missing_fields
 from seqbatch.sources.tables import Tables
 
 
@@ -112,6 +113,17 @@ def first_error_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     return R.first_error(t.manifest, t.read_files)
 
 
+def batch_validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One message per failing manifest, as the user is told."""
+    t = Tables(spark, folder)
+    return batch_messages(t.manifest, t.read_files, t.fastq_lines)
+
+
+def malformed_manifest_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest lines with fewer fields than their file's header, and the columns they lack."""
+    return lines_with_missing_fields(Tables(spark, folder).manifest)
+
+
 def duplicate_occurrences(spark: SparkSession, folder: str) -> DataFrame:
     """Each repeat of a sample name after its first in a manifest."""
     return S.repeat_occurrences(Tables(spark, folder).manifest)

@@ -103,6 +103,12 @@ def _plan_inputs(t: Tables):
             Z.latest_listing_files(t.sample_listings))
 
 
+def samples_without_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested samples that have no result files, whatever names were asked for."""
+    t = Tables(spark, folder)
+    return Z.without_results(Z.requested_samples(t.download_requests, t.sample_mapping), t.sample_listings)
+
+
 def download_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Files to fetch for each request, with target names."""
     return Z.download_files(*_plan_inputs(Tables(spark, folder)))
@@ -375,3 +381,10 @@ SELECT sample_id, fetched_at, parsed, pj ->> '$.status' AS json_status, pj ->> '
        pj ->> '$.batch_id' AS batch_id, (pj ->> '$.status') IS NOT DISTINCT FROM status AS agrees
 FROM o
 """
+
+NO_RESULTS_SQL = REQUESTED_STATUS_SQL.partition("     s AS (")[0] + """
+     l AS (SELECT sample_id, files, row_number() OVER (PARTITION BY sample_id ORDER BY fetched_at DESC, listing_id DESC) AS n
+           FROM sample_listings WHERE kind = 'output')
+SELECT DISTINCT request_id, q.sample_id, name FROM q LEFT JOIN l ON l.sample_id = q.sample_id AND n = 1
+WHERE coalesce(len(files), 0) = 0
+"""
