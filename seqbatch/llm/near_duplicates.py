@@ -39,6 +39,8 @@ LEAST_EQUAL = 30
 BLOCK = 1_000_000
 #: Documents of one key on each side of a comparison of signatures in one task, about.
 MEMBERS = 50_000
+#: Pairs that a task holds while it finds them, and that it confirms at once, about.
+PAIRS = 500_000
 
 _random = np.random.default_rng(20)
 FACTORS = _random.integers(1, 1 << 63, CHUNKS * WIDTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -106,18 +108,47 @@ def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"id": batch.column(0), "shingles": pa.array(found, pa.list_(pa.int64()))})
 
 
+def first_common_key(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each two signatures the first of the keys that they share."""
+    equal = (one == other).reshape(-1, CHUNKS, WIDTH)
+    chunk = np.argmax(equal.sum(axis=2) >= WIDTH - 1, axis=1)
+    every = np.arange(len(one))
+    place = np.argmin(equal[every, chunk], axis=1)
+    values = one.reshape(-1, CHUNKS, WIDTH)[every, chunk].astype(np.uint64)
+    values[every, place] = 1 << 16
+    keys = (chunk * WIDTH + place).astype(np.uint64)
+    for n in range(WIDTH):
+        keys = (keys ^ values[:, n]) * np.uint64(0xD6E8FEB86659FD93)
+        keys ^= keys >> np.uint64(32)
+    return keys.view(np.int64)
+
+
+def packed_pairs(pairs: np.ndarray, blocks: int) -> pa.RecordBatch:
+    """Pairs as one row for every two of ``blocks`` sets of documents that they belong to."""
+    pairs = np.sort(pairs, axis=1)
+    block = np.sort(pairs % blocks, axis=1)
+    task = block[:, 0] * blocks + block[:, 1]
+    order = np.argsort(task, kind="stable")
+    cuts = [(task[order[start]], pairs[order[start:stop]]) for start, stop in split(task[order])]
+    return pa.record_batch({"task": pa.array([t for t, _ in cuts], pa.int64()),
+                            "ids": pa.array([np.unique(some) for _, some in cuts], pa.list_(pa.int64())),
+                            "pairs": pa.array([some.tobytes() for _, some in cuts], pa.binary())})
+
+
 def close_pairs(blocks: int):
     """A function that finds the pairs still to confirm among documents under the same keys.
 
     Under every key, documents marked ``one`` are compared by signature with those
-    marked ``other`` that are apart from them.  Pairs are returned packed, by the two of
-    ``blocks`` sets of documents that they belong to.
+    marked ``other`` that are apart from them.  A pair counts only under the first key
+    it shares.  Pairs leave packed as soon as ``PAIRS`` are found, so a task never
+    holds all of them.
     """
-    def find(table: pa.Table) -> pa.Table:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
         order = np.argsort(table["key"].to_numpy(), kind="stable")
-        key, ids, component, one, other = (table[c].to_numpy()[order] for c in ("key", "id", "component", "one", "other"))
+        key, source, ids, component, one, other = (table[c].to_numpy()[order] for c in ("key", "source", "id", "component", "one", "other"))
         values = np.frombuffer(b"".join(table["signature"].to_pylist()), "u2").reshape(-1, CHUNKS * WIDTH)[order]
-        found = [np.zeros((0, 2), np.int64)]
+        found, held = [], 0
         for start, stop in split(key):
             ones, others = start + np.flatnonzero(one[start:stop]), start + np.flatnonzero(other[start:stop])
             step = max(1, 200_000 // max(1, len(others)))
@@ -125,23 +156,24 @@ def close_pairs(blocks: int):
                 some = ones[at:at + step]
                 equal = (values[some, None] == values[None, others]).sum(axis=2)
                 i, j = np.nonzero((equal >= LEAST_EQUAL) & (component[some, None] != component[None, others]))
-                found.append(np.stack([ids[some[i]], ids[others[j]]], axis=1))
-        pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
-        block = np.sort(pairs % blocks, axis=1)
-        task = block[:, 0] * blocks + block[:, 1]
-        order = np.argsort(task, kind="stable")
-        cuts = [(task[order[start]], pairs[order[start:stop]]) for start, stop in split(task[order])]
-        return pa.table({"task": pa.array([t for t, _ in cuts], pa.int64()),
-                         "ids": pa.array([np.unique(some) for _, some in cuts], pa.list_(pa.int64())),
-                         "pairs": pa.array([some.tobytes() for _, some in cuts], pa.binary())})
+                i, j = some[i], others[j]
+                first = first_common_key(values[i], values[j]) == source[start]
+                found.append(np.stack([ids[i[first]], ids[j[first]]], axis=1))
+                held += first.sum()
+                if held > PAIRS:
+                    yield packed_pairs(np.concatenate(found), blocks)
+                    found, held = [], 0
+        if held:
+            yield packed_pairs(np.concatenate(found), blocks)
     return find
 
 
 def in_blocks(members: DataFrame) -> DataFrame:
-    """Rows (key, id, component, one, other): every document outside its key's largest component meets all of the key.
+    """Rows (key, source, id, component, one, other): every document outside its key's largest component meets all of the key.
 
     ``members`` has key, id, component, largest, and the numbers of documents under the key, ``n_all``, and of
-    those outside the largest component, ``n_apart``.  Both are cut into blocks, and each two blocks get a key.
+    those outside the largest component, ``n_apart``.  Both are cut into blocks, and each two blocks get a key;
+    ``source`` is the key they come from.
     """
     number = lambda n: F.floor(F.col(n) / MEMBERS) + 1
     own = lambda n: F.pmod(F.xxhash64("id"), number(n))
@@ -151,7 +183,7 @@ def in_blocks(members: DataFrame) -> DataFrame:
     as_other = cells("n_apart", lambda one: cell(one, own("n_all")))
     as_one = cells("n_all", lambda other: cell(own("n_apart"), other))
     return (members.withColumn("cell", F.explode(F.when(smaller, F.array_union(as_other, as_one)).otherwise(as_other)))
-            .select(F.xxhash64("key", "cell.one", "cell.other").alias("key"), "id", "component",
+            .select(F.xxhash64("key", "cell.one", "cell.other").alias("key"), F.col("key").alias("source"), "id", "component",
                     (smaller & (F.col("cell.one") == own("n_apart"))).alias("one"), (F.col("cell.other") == own("n_all")).alias("other")))
 
 
@@ -227,6 +259,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     blocks = size // BLOCK + 1
     pairs = saved(here.join(found.select("id", "signature"), "id").groupBy(F.pmod(F.xxhash64("key"), F.lit(parts)))
                   .applyInArrow(close_pairs(blocks), "task long, ids array<long>, pairs binary"), "close-pairs")
+    # Two sets of documents with very many pairs are confirmed in several tasks.
+    tasks = pairs.groupBy("task").agg(F.floor(F.sum(F.octet_length("pairs")) / (16 * PAIRS)).alias("more"))
+    pairs = pairs.join(tasks, "task").select(F.xxhash64("task", F.pmod(F.xxhash64("pairs"), F.col("more") + 1)).alias("task"), "ids", "pairs")
     needed = pairs.select(F.col("task").alias("of_task"), F.explode("ids").alias("id")).distinct().join(sets, "id")
     groups = joined(groups, pairs.groupBy("task").cogroup(needed.groupBy("of_task")).applyInArrow(similar_pairs, "a long, b long"))
     of_sequence = first.select("sequence", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
