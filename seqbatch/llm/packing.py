@@ -46,10 +46,10 @@ def encoding(path: str) -> tiktoken.Encoding:
 
 @dataclass
 class Limits:
-    """What one sequence may hold."""
+    """What one sequence may hold; by default as many segments as tokens, so that short texts fill it."""
 
     tokens: int = 2048
-    segments: int = 128
+    segments: int = 2048
     loss_tokens: int = 2048
 
 

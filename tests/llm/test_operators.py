@@ -14,6 +14,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_clean, redact_personal_data
@@ -93,6 +94,15 @@ def test_packing_keeps_every_token_within_the_limits(docs, texts, limits):
         assert len(own) <= limits.segments
 
 
+def test_short_texts_leave_little_padding(spark):
+    draw = random.Random(3)
+    rows = [(i, " ".join(["a"] * draw.randint(0, 19))) for i in range(20_000)]
+    pieces = pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), tokenizer_path("byte_bpe_50k.tiktoken"), with_ids=False)
+    sizes = [r.size for r in pieces.groupBy("sequence_id").agg(F.sum("length").alias("size")).collect()]
+    padded = [size if size & (size - 1) == 0 else 2048 for size in sizes]
+    assert sum(sizes) > 0.98 * sum(padded)
+
+
 def groups_from_all_pairs(texts):
     """Per document: size of its shingle set, smallest document reachable over links, and whether that is itself."""
     sets = {}
