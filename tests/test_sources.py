@@ -9,8 +9,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from seqbatch.sinks.writers import write_manifests
-from seqbatch.sources.files import (MANIFEST_FIELDS, list_files, listed_files, read_fastq_lines, read_manifests,
+from seqbatch.operators.manifest_files import SampleDetails, manifest_lines
+from seqbatch.sinks.named_files import write_named_files
+from seqbatch.sources.files import (list_files, listed_files, read_fastq_lines, read_manifests,
                                    read_mapping, read_sample_listings, read_sample_status, stored_checksums)
 
 
@@ -47,12 +48,10 @@ def test_manifests_are_read_by_header_name(spark, scratch_dir):
 
 def test_written_manifests_read_back(spark, scratch_dir):
     rows = spark.createDataFrame(
-        [("output.csv", 1, "", "s1", "/d/s1_1.fastq.gz", "/d/s1_2.fastq.gz", "", "2024-01-01", "GBR", "", "",
-          "mycobacteria", "homo sapiens", "illumina"),
-         ("output.csv", 2, "", "s2", "/d/s2_1.fastq.gz", "/d/s2_2.fastq.gz", "", "2024-01-01", "GBR", "", "",
-          "mycobacteria", "homo sapiens", "illumina")],
-        ", ".join(["file_name string", "row_no int"] + [f"{c} string" for c in MANIFEST_FIELDS[:-1]]))
-    write_manifests(rows, f"{scratch_dir}/csv")
+        [("/d", "output.csv", n, 0, f"s{n}", f"/d/s{n}_1.fastq.gz", f"/d/s{n}_2.fastq.gz") for n in (1, 2)],
+        "folder string, file_name string, row_no int, batch_rows int, sample_name string, reads_1 string, reads_2 string")
+    lines = manifest_lines(rows, SampleDetails())
+    write_named_files(lines.withColumnRenamed("file_name", "file"), f"{scratch_dir}/csv", "\r\n")
     files = [os.path.join(d, f) for d, _, fs in os.walk(f"{scratch_dir}/csv") for f in fs if f.endswith(".csv")]
     raw = open(files[0], "rb").read()
     assert raw.startswith(b"batch_name,sample_name,reads_1,reads_2,control,collection_date,country,")
