@@ -3,6 +3,8 @@ result table the stream maintains."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seqbatch.functions.times import zoned_times
@@ -42,24 +44,22 @@ def stream_upload_metrics(spark: SparkSession, folder: str, out: str | None = No
     return zoned_times(SP.upload_metrics_table(spark, out))
 
 
-def late_event_drop_from(spark: SparkSession, landing: str, out: str | None = None,
-                         lateness: str = "1 hour", window: str = "10 minutes") -> DataFrame:
-    """Windowed progress over a landing folder of event files, arriving one
-    file per micro-batch, with late events dropped by the watermark."""
+def late_event_drop(spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int = 64,
+                    lateness: str = "1 hour", window: str = "10 minutes") -> DataFrame:
+    """Progress per upload and time window; events that arrive after the
+    watermark has passed their window are dropped."""
     out = out or work_path(spark, "stream-late")
-    SP.run_windowed_progress(spark, read_event_stream(spark, landing, max_files_per_trigger=1), out,
+    SP.run_windowed_progress(spark, read_event_stream(spark, table_path(folder, "chunk_events"), files_per_batch), out,
                              lateness, window)
     return zoned_times(SP.windowed_progress_table(spark, out))
 
 
 def stream_upload_sessions(spark: SparkSession, folder: str, out: str | None = None,
-                           gap: str = "1 hour", lateness: str = "1 hour") -> DataFrame:
-    """Idle-gap sessions of each batch's upload activity, kept by an
-    append-mode stream with a watermark; repeated events count once and only
-    closed sessions are emitted."""
+                           gap: timedelta = timedelta(hours=1), lateness: str = "1 hour") -> DataFrame:
+    """Idle-gap sessions of each batch's upload activity, closed or still open,
+    kept by a stream with a watermark; repeated events count once."""
     out = out or work_path(spark, "stream-sessions")
-    SP.run_sessions(spark, read_event_stream(spark, table_path(folder, "chunk_events"), max_files_per_trigger=1),
-                    out, gap, lateness)
+    SP.run_sessions(spark, read_event_stream(spark, table_path(folder, "chunk_events")), out, gap, lateness)
     return zoned_times(SP.sessions_table(spark, out))
 
 

@@ -10,13 +10,23 @@ row per key over all epochs gives the current result table, each key once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import timedelta
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from seqbatch.functions.shipping import ship_by_value
+from seqbatch.streaming.state import SESSION_ROW, UPLOAD_ROW, BatchSessions, UploadState
+
+#: The state store that map state and timers need.
+KEYED_STATE = {"spark.sql.streaming.stateStore.providerClass":
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+#: Timers on the clock are looked at with new events only; a run over the available events would never end otherwise.
+WITH_EVENTS_ONLY = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+#: How long after its completion an upload's chunks stay in the state for corrections.
+SETTLE_AFTER = timedelta(days=7)
 
 EPOCH_ZERO = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -36,11 +46,11 @@ def _upsert_log(out: str):
     return write
 
 
-def latest_per_key(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """Current table of an upsert log: the row of the highest epoch per key."""
+def latest_per_key(spark: SparkSession, out: str, keys: list[str], order: tuple[str, ...] = ("epoch",)) -> DataFrame:
+    """Current table of an upsert log: the last row per key, by epoch unless told otherwise."""
     log = spark.read.parquet(f"{out}/updates")
-    w = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
-    return log.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n", "epoch")
+    rest = [c for c in log.columns if c not in (*keys, "epoch")]
+    return log.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("_row")).select(*keys, "_row.*")
 
 
 def _run(query_writer, out: str, available_now: bool = True):
@@ -52,20 +62,42 @@ def _run(query_writer, out: str, available_now: bool = True):
     return q
 
 
-def progress_updates(events: DataFrame) -> DataFrame:
-    """Per upload: distinct accepted chunk indexes and the planned total.
-    The set of accepted indexes is the state (bounded by the chunks of an
-    upload); partial aggregation per micro-batch keeps a busy upload cheap."""
-    ok = F.col("status_code") < 400
-    return events.groupBy("upload_id").agg(
-        F.size(F.collect_set(F.when(ok, F.col("chunk_index")))).cast("bigint").alias("chunks_received"),
-        F.max("total_chunks").cast("bigint").alias("chunks_total"))
+@contextmanager
+def _stream_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Streams started within take these settings; the session gets its own back."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value) if value else spark.conf.unset(name)
+
+
+def upload_updates(events: DataFrame, settle_after: timedelta) -> DataFrame:
+    """The changed uploads of every micro-batch; see ``UploadState``.
+
+    An event without chunk number or time accepts nothing.
+    """
+    accepted = F.coalesce((F.col("status_code") < 400) & F.col("chunk_index").isNotNull() & F.col("ts").isNotNull(), F.lit(False))
+    number = lambda c: F.coalesce(F.col(c).cast("long"), F.lit(0)).alias(c)
+    slim = events.select("upload_id", "batch_id", number("total_chunks"), number("chunk_index"), number("size_bytes"),
+                         number("event_id"), F.coalesce(_micros("ts"), F.lit(0)).alias("ts_us"), accepted.alias("accepted"))
+    return slim.groupBy("upload_id").transformWithStateInPandas(
+        UploadState(int(settle_after.total_seconds() * 1000)), UPLOAD_ROW, "update", "processingTime")
+
 
+def _run_uploads(spark: SparkSession, rows: DataFrame, write, out: str, available_now: bool):
+    with _stream_settings(spark, KEYED_STATE | WITH_EVENTS_ONLY):
+        return _run(rows.writeStream.outputMode("update").foreachBatch(write), out, available_now)
 
-def run_upload_progress(spark: SparkSession, events: DataFrame, out: str, available_now: bool = True):
+
+def run_upload_progress(spark: SparkSession, events: DataFrame, out: str, available_now: bool = True,
+                        settle_after: timedelta = SETTLE_AFTER):
     """Start the progress stream in update mode into the upsert log."""
-    w = progress_updates(events).writeStream.outputMode("update").foreachBatch(_upsert_log(out))
-    return _run(w, out, available_now)
+    rows = upload_updates(events, settle_after).select("upload_id", "chunks_received", "chunks_total")
+    return _run_uploads(spark, rows, _upsert_log(out), out, available_now)
 
 
 def upload_progress_table(spark: SparkSession, out: str) -> DataFrame:
@@ -95,48 +127,13 @@ def accepted_chunks_table(spark: SparkSession, out: str) -> DataFrame:
         "upload_id", "chunk_index", "first_ts", "size_bytes", "deliveries")
 
 
-COMPLETION_STATE = ("chunks array<int>, first_us array<bigint>, first_ids array<bigint>, "
-                    "total bigint, batch_id string, written array<bigint>")
-COMPLETION_OUT = "upload_id string, batch_id string, chunks_total bigint, completed_us bigint"
-
-
-def _first_acceptances(pdf: pd.DataFrame) -> pd.DataFrame:
-    """The earliest accepted event (by ts, then event id) of each chunk."""
-    return pdf[pdf["status_code"] < 400].sort_values(["ts_us", "event_id"]).drop_duplicates("chunk_index")
-
-
-def _completion(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per upload: the first acceptance of each chunk and the largest total.
-    The upload's row is written once its accepted chunks reach the total, and
-    again only if an event that arrives late moves that time.  A larger total
-    that arrives late takes the row back (no time) until it is reached."""
-    (upload_id,) = key
-    chunks, first_us, first_ids, total, batch_id, written = state.get if state.exists else ([], [], [], 0, None, [])
-    firsts = {int(c): (int(t), int(e)) for c, t, e in zip(chunks, first_us, first_ids)}
-    for pdf in batches:
-        total = max(int(total), int(pdf["total_chunks"].max()))
-        batch_id = batch_id or pdf["batch_id"].iloc[0]
-        ok = _first_acceptances(pdf)
-        for c, t, e in zip(ok["chunk_index"], ok["ts_us"], ok["event_id"]):
-            firsts[int(c)] = min(firsts.get(int(c), (int(t), int(e))), (int(t), int(e)))
-    reached = [total, sorted(firsts.values())[total - 1][0]] if 0 < total <= len(firsts) else []
-    keys = sorted(firsts)
-    state.update((keys, [firsts[k][0] for k in keys], [firsts[k][1] for k in keys], total, batch_id, reached))
-    if reached != [int(v) for v in written]:
-        completed = pd.array([reached[1] if reached else None], dtype="Int64")
-        yield pd.DataFrame({"upload_id": [upload_id], "batch_id": [batch_id], "chunks_total": [total], "completed_us": completed})
-
-
-def run_completions(spark: SparkSession, events: DataFrame, out: str, available_now: bool = True):
-    """Keep one completion per upload, also across restarts: what was written
-    is part of the checkpointed state, and a replayed epoch only repeats
-    identical rows of its own epoch, which the table read folds."""
-    slim = events.select("upload_id", "batch_id", "chunk_index", "total_chunks", "status_code", "event_id",
-                         _micros("ts").alias("ts_us"))
-    done = slim.groupBy("upload_id").applyInPandasWithState(
-        _completion, COMPLETION_OUT, COMPLETION_STATE, "update", GroupStateTimeout.NoTimeout)
-    w = done.writeStream.outputMode("update").foreachBatch(_upsert_log(out))
-    return _run(w, out, available_now)
+def run_completions(spark: SparkSession, events: DataFrame, out: str, available_now: bool = True,
+                    settle_after: timedelta = SETTLE_AFTER):
+    """Keep one completion per upload, also across restarts: when it was
+    completed is part of the checkpointed state, and a replayed epoch only
+    repeats identical rows of its own epoch, which the table read folds."""
+    rows = upload_updates(events, settle_after).where("completion_moved").select("upload_id", "batch_id", "chunks_total", "completed_us")
+    return _run_uploads(spark, rows, _upsert_log(out), out, available_now)
 
 
 def completions_table(spark: SparkSession, out: str) -> DataFrame:
@@ -144,32 +141,6 @@ def completions_table(spark: SparkSession, out: str) -> DataFrame:
         "upload_id", "batch_id", "chunks_total", _from_micros("completed_us").alias("completed_at"))
 
 
-METRIC_STATE = "chunks array<int>, first_us array<bigint>, first_ids array<bigint>, sizes array<bigint>"
-METRIC_OUT = "upload_id string, bytes_done bigint, last_us bigint"
-
-
-def _accepted_bytes(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per upload: the first acceptance (smallest ts, then event id) of each
-    chunk with its size; emits the bytes of all first acceptances and the
-    latest of their times whenever the upload has new events."""
-    (upload_id,) = key
-    firsts: dict[int, tuple[int, int, int]] = {}
-    if state.exists:
-        chunks, first_us, first_ids, sizes = state.get
-        firsts = {int(c): (int(t), int(e), int(z)) for c, t, e, z in zip(chunks, first_us, first_ids, sizes)}
-    for pdf in batches:
-        ok = _first_acceptances(pdf)
-        for c, t, e, z in zip(ok["chunk_index"], ok["ts_us"], ok["event_id"], ok["size_bytes"]):
-            cur = firsts.get(int(c))
-            if cur is None or (int(t), int(e)) < cur[:2]:
-                firsts[int(c)] = (int(t), int(e), int(z))
-    keys = sorted(firsts)
-    state.update((keys, [firsts[c][0] for c in keys], [firsts[c][1] for c in keys], [firsts[c][2] for c in keys]))
-    if keys:
-        yield pd.DataFrame([{"upload_id": upload_id, "bytes_done": sum(v[2] for v in firsts.values()),
-                             "last_us": max(v[0] for v in firsts.values())}])
-
-
 def _metrics_log(out: str, uploads: DataFrame):
     """Each micro-batch's changed uploads joined with the static upload
     table into speed, remaining seconds and ETA."""
@@ -179,7 +150,7 @@ def _metrics_log(out: str, uploads: DataFrame):
         elapsed = F.expr("timestampdiff(MICROSECOND, started_at, last_ts)") / F.lit(1e6)
         speed = F.when(elapsed > 0, F.col("bytes_done") / elapsed)
         remaining = F.try_divide(F.col("size_bytes") - F.col("bytes_done"), "speed")
-        eta = F.col("last_ts") + F.make_dt_interval(secs=remaining.cast("decimal(18,6)"))
+        eta = F.col("last_ts") + F.make_dt_interval(secs=remaining.try_cast("decimal(18,6)"))
         (joined.withColumn("speed", speed)
          .select("upload_id", "bytes_done", "speed", remaining.alias("remaining_s"),
                  F.when(F.col("speed").isNotNull(), eta).alias("eta"))
@@ -188,14 +159,10 @@ def _metrics_log(out: str, uploads: DataFrame):
 
 
 def run_upload_metrics(spark: SparkSession, events: DataFrame, uploads: DataFrame, out: str,
-                       available_now: bool = True):
+                       available_now: bool = True, settle_after: timedelta = SETTLE_AFTER):
     """Upload speed and ETA kept up to date from the event stream."""
-    slim = events.select("upload_id", "chunk_index", "status_code", "event_id", "size_bytes",
-                         _micros("ts").alias("ts_us"))
-    done = slim.groupBy("upload_id").applyInPandasWithState(
-        _accepted_bytes, METRIC_OUT, METRIC_STATE, "update", GroupStateTimeout.NoTimeout)
-    w = done.writeStream.outputMode("update").foreachBatch(_metrics_log(out, uploads))
-    return _run(w, out, available_now)
+    rows = upload_updates(events, settle_after).where("chunks_received > 0").select("upload_id", "bytes_done", "last_us")
+    return _run_uploads(spark, rows, _metrics_log(out, uploads), out, available_now)
 
 
 def upload_metrics_table(spark: SparkSession, out: str) -> DataFrame:
@@ -205,8 +172,8 @@ def upload_metrics_table(spark: SparkSession, out: str) -> DataFrame:
 def windowed_progress(events: DataFrame, lateness: str = "1 hour", window: str = "10 minutes") -> DataFrame:
     """Accepted chunks and events per upload and event-time window, with a
     watermark of ``lateness``: events arriving after the watermark passed
-    their window are dropped, and a window is emitted once, when final.
-    State is evicted as the watermark advances, so it stays bounded."""
+    their window are dropped.  State is evicted as the watermark advances, so
+    it stays bounded."""
     ts = F.col("ts").cast("timestamp")
     timed = events.withColumn("event_time", ts).withWatermark("event_time", lateness)
     ok = F.col("status_code") < 400
@@ -219,7 +186,9 @@ def windowed_progress(events: DataFrame, lateness: str = "1 hour", window: str =
 
 def run_windowed_progress(spark: SparkSession, events: DataFrame, out: str, lateness: str = "1 hour",
                           window: str = "10 minutes", available_now: bool = True):
-    w = (windowed_progress(events, lateness, window).writeStream.outputMode("append")
+    """Start the windowed stream; a window is written whenever it changes, so
+    those that are still open when the input ends are in the table too."""
+    w = (windowed_progress(events, lateness, window).writeStream.outputMode("update")
          .foreachBatch(_upsert_log(out)))
     return _run(w, out, available_now)
 
@@ -229,28 +198,28 @@ def windowed_progress_table(spark: SparkSession, out: str) -> DataFrame:
         "upload_id", "window_start", "window_end", "chunks_accepted", "events")
 
 
-def session_updates(events: DataFrame, gap: str = "1 hour", lateness: str = "1 hour") -> DataFrame:
-    """Idle-gap upload sessions per batch from the event stream: an event
-    repeated within the watermark counts once, and a session closes when no
-    event of its batch comes for ``gap``.  Each session is emitted once,
-    when the watermark passes its end, and its state is then dropped."""
-    timed = (events.withColumn("event_time", F.col("ts").cast("timestamp"))
+def session_updates(events: DataFrame, gap: timedelta, lateness: str = "1 hour") -> DataFrame:
+    """Idle-gap upload sessions per batch from the event stream; see
+    ``BatchSessions``.  An event repeated within the watermark counts once, and
+    the state of a session is dropped when it closes."""
+    timed = (events.select("batch_id", "upload_id", "event_id", _micros("ts").alias("ts_us"), F.col("ts").cast("timestamp").alias("event_time"))
              .withWatermark("event_time", lateness)
              .dropDuplicatesWithinWatermark(["event_id"]))
-    return (timed.groupBy("batch_id", F.session_window("event_time", gap).alias("s"))
-            .agg(F.count("*").alias("events"), F.size(F.collect_set("upload_id")).cast("bigint").alias("uploads"))
-            .select("batch_id", F.col("s.start").cast("timestamp_ntz").alias("start"),
-                    F.col("s.end").cast("timestamp_ntz").alias("end"), "events", "uploads"))
+    return timed.groupBy("batch_id").transformWithStateInPandas(
+        BatchSessions(int(gap.total_seconds() * 1_000_000)), SESSION_ROW, "append", "eventTime")
 
 
-def run_sessions(spark: SparkSession, events: DataFrame, out: str, gap: str = "1 hour",
+def run_sessions(spark: SparkSession, events: DataFrame, out: str, gap: timedelta = timedelta(hours=1),
                  lateness: str = "1 hour", available_now: bool = True):
-    w = session_updates(events, gap, lateness).writeStream.outputMode("append").foreachBatch(_upsert_log(out))
-    return _run(w, out, available_now)
+    with _stream_settings(spark, KEYED_STATE):
+        w = session_updates(events, gap, lateness).writeStream.outputMode("append").foreachBatch(_upsert_log(out))
+        return _run(w, out, available_now)
 
 
 def sessions_table(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark, out, ["batch_id", "start"]).select("batch_id", "start", "end", "events", "uploads")
+    """Every session, closed or still open."""
+    return latest_per_key(spark, out, ["batch_id", "start_us"], ("epoch", "closed")).where("events > 0").select(
+        "batch_id", _from_micros("start_us").alias("start"), _from_micros("end_us").alias("end"), "events", "uploads", "closed")
 
 
 ship_by_value(__name__)

@@ -3,6 +3,8 @@ final tables as one pass over all events, with no duplicate output."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -58,7 +60,7 @@ def test_completions_once_across_restart(spark, small, scratch_dir):
 
 def test_completions_in_any_arrival_order(spark, scratch_dir):
     """Made-up events: one upload is complete earlier than first seen, another gets a larger total."""
-    columns = "upload_id string, batch_id string, chunk_index int, total_chunks int, status_code int, event_id long, ts timestamp_ntz"
+    columns = "upload_id string, batch_id string, chunk_index int, total_chunks int, status_code int, event_id long, ts timestamp_ntz, size_bytes long"
     at = lambda second: pd.Timestamp(2022, 5, 1, 8, 0, second).to_pydatetime()
     arrivals = [
         [("late", "b", 0, 2, 200, 1, at(1)), ("late", "b", 1, 2, 200, 2, at(9)), ("grows", "b", 0, 1, 200, 3, at(2)),
@@ -67,7 +69,7 @@ def test_completions_in_any_arrival_order(spark, scratch_dir):
         [("late", "b", 0, 2, 200, 8, at(7)), ("late", "b", 1, 2, 500, 9, at(2))],
     ]
     for n, rows in enumerate(arrivals):
-        spark.createDataFrame(rows, columns).coalesce(1).write.parquet(f"{scratch_dir}/landing/part-{n}")
+        spark.createDataFrame([(*row, 10) for row in rows], columns).coalesce(1).write.parquet(f"{scratch_dir}/landing/part-{n}")
         SP.run_completions(spark, spark.readStream.schema(columns).parquet(f"{scratch_dir}/landing/*"), f"{scratch_dir}/out")
     found = SP.completions_table(spark, f"{scratch_dir}/out").collect()
     assert {tuple(r) for r in found} == {("late", "b", 2, at(4)), ("filled", "b", 2, at(6))}
@@ -78,11 +80,61 @@ def test_stream_source_replays_one_file(spark, small):
     assert stream.isStreaming
 
 
-def test_streamed_sessions_are_closed_batch_sessions(spark, odd):
-    streamed = stream_upload_sessions(spark, odd)
-    batch = upload_sessions(spark, odd)
-    assert streamed.count() > 0
-    assert streamed.join(batch, ["batch_id", "start", "end", "events", "uploads"], "left_anti").count() == 0
+def test_streamed_sessions_are_the_batch_sessions(spark, odd):
+    """Every event is in a session that is closed or still open."""
+    streamed, batch = stream_upload_sessions(spark, odd), upload_sessions(spark, odd)
+    cols = ["batch_id", "start", "end", "events", "uploads"]
+    assert rows_of(streamed.toPandas(), cols) == rows_of(batch.toPandas(), cols)
+    assert {r.closed for r in streamed.select("closed").distinct().collect()} == {True, False}
+
+
+EVENTS = ("upload_id string, batch_id string, chunk_index int, total_chunks int, status_code int, event_id long, size_bytes long, "
+          "ts timestamp_ntz")
+
+
+def _at(minute: int):
+    return (pd.Timestamp(2022, 5, 1, 8) + pd.Timedelta(minutes=minute)).to_pydatetime()
+
+
+def _arrive(spark, scratch_dir, arrivals, start) -> str:
+    """Run a stream again after each arrival of made-up (upload, chunk, total, event id, minute)."""
+    for n, events in enumerate(arrivals):
+        rows = [(upload, "b", chunk, total, 200, event, 10, _at(minute)) for upload, chunk, total, event, minute in events]
+        spark.createDataFrame(rows, EVENTS).coalesce(1).write.parquet(f"{scratch_dir}/landing/part-{n}")
+        start(spark, spark.readStream.schema(EVENTS).parquet(f"{scratch_dir}/landing/*"), f"{scratch_dir}/out")
+    return f"{scratch_dir}/out"
+
+
+def test_late_event_joins_open_sessions(spark, scratch_dir):
+    out = _arrive(spark, scratch_dir, [
+        [("u", 0, 9, 1, 0), ("v", 0, 9, 2, 70)],
+        [("u", 1, 9, 3, 30), ("u", 1, 9, 3, 30)],
+        [("w", 0, 9, 4, 400)],
+        [("w", 0, 9, 5, 20)],
+    ], lambda s, stream, o: SP.run_sessions(s, stream, o, lateness="2 hours"))
+    found = {tuple(r) for r in SP.sessions_table(spark, out).collect()}
+    assert found == {("b", _at(0), _at(130), 3, 2, True), ("b", _at(400), _at(460), 1, 1, False)}
+
+
+def test_settled_upload_ignores_late_events(spark, scratch_dir):
+    settled = lambda s, stream, o: SP.run_upload_progress(s, stream, o, settle_after=timedelta(0))
+    out = _arrive(spark, scratch_dir, [
+        [("done", 0, 2, 1, 0), ("done", 1, 2, 2, 1), ("open", 0, 2, 3, 1)],
+        [("other", 0, 1, 4, 2)],
+        [("done", 0, 2, 5, 3), ("done", 2, 3, 6, 3), ("open", 1, 2, 7, 3)],
+    ], settled)
+    found = {tuple(r) for r in SP.upload_progress_table(spark, out).collect()}
+    assert found == {("done", 2, 2, 100.0, True), ("open", 2, 2, 100.0, True), ("other", 1, 1, 100.0, True)}
+
+
+def test_windows_drop_late_events_and_show_open_ones(spark, scratch_dir):
+    out = _arrive(spark, scratch_dir, [
+        [("u", 0, 9, 1, 0)],
+        [("u", 1, 9, 2, 1), ("u", 2, 9, 3, 200)],
+        [("u", 3, 9, 4, 2), ("u", 4, 9, 5, 199)],
+    ], SP.run_windowed_progress)
+    found = {tuple(r) for r in SP.windowed_progress_table(spark, out).collect()}
+    assert found == {("u", _at(0), _at(10), 2, 2), ("u", _at(200), _at(210), 1, 1), ("u", _at(190), _at(200), 1, 1)}
 
 
 def test_metrics_resume_from_checkpoint(spark, small, scratch_dir):
