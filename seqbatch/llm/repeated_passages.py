@@ -40,6 +40,17 @@ def rolled(words: np.ndarray, size: int) -> np.ndarray:
     return mixed
 
 
+def distinct_windows(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different windows of one document, and which of them are one of its blocks.
+
+    A passage that fills a document, such as a padded table, is so sent once.
+    """
+    found, place = np.unique(windows, return_inverse=True)
+    marks = np.zeros(len(found), np.uint8)
+    marks[place[::BLOCK]] = 1
+    return found, marks
+
+
 def digest(words: list[bytes]) -> str:
     return hashlib.sha256(b" ".join(words)).hexdigest()
 
@@ -67,11 +78,11 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     def send_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
             words = [hashed_words((t or "").encode().split()) for t in batch.column(1).to_pylist()]
-            windows = [rolled(w, BLOCK) for w in words]
-            sizes = [len(w) for w in windows]
+            sent = [distinct_windows(rolled(w, BLOCK)) for w in words]
+            sizes = [len(windows) for windows, _ in sent]
             if sum(sizes):
-                marks = np.concatenate([np.arange(n) % BLOCK == 0 for n in sizes]).astype(np.uint8)
-                rows = packed(np.repeat(batch.column(0).to_numpy(), sizes), np.concatenate(windows), marks, buckets)
+                windows, marks = map(np.concatenate, zip(*sent))
+                rows = packed(np.repeat(batch.column(0).to_numpy(), sizes), windows, marks, buckets)
                 short = pa.array([np.frombuffer(h, "u8").astype("u4").tobytes() for h in rows.column("hashes").to_pylist()], pa.binary())
                 yield rows.set_column(2, "hashes", short)
 

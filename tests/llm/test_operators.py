@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corpus_pipeline import keep_clean, redact_personal_data
+from corpus_pipeline import keep_clean, keep_one_of_each_group, mix, pack, redact_personal_data
 from seqbatch.llm.class_model import language_model_scores
 from seqbatch.llm.common import tokenizer_path
 from seqbatch.llm.mixing import fill_budget, mix_sources
@@ -26,7 +26,7 @@ from seqbatch.llm.nearest_vectors import nearest_vectors
 from seqbatch.llm.packing import Limits, pack_documents
 from seqbatch.llm.personal_data import find_personal_data, redact
 from seqbatch.llm.quality import judge
-from seqbatch.llm.repeated_passages import remove_repeated_passages
+from seqbatch.llm.repeated_passages import BLOCK, distinct_windows, hashed_words, remove_repeated_passages, rolled
 from seqbatch.llm.repeated_strings import remove_repeated_strings
 from seqbatch.llm.token_counts import PrefixCounter, prefix_token_counts, total, within_budget
 
@@ -68,7 +68,7 @@ def test_token_counts_equal_the_library(docs, texts):
 
 def test_every_prefix_count_equals_the_library():
     library = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
-    counter = PrefixCounter(tokenizer_path("word_bpe_49k.json"))
+    counter = Prefixcollections.Counter(tokenizer_path("word_bpe_49k.json"))
     for text in ("Shouldn't we've 12.5% naïve-ish straße", "transformation!!! 'res", "日本語 ok"):
         steps = counter.text(text)
         assert [total(steps[:n]) for n in range(1, len(text) + 1)] == [
@@ -314,3 +314,34 @@ def test_base_scores(docs, texts):
     lambda d: prefix_token_counts(d, tokenizer_path("word_bpe_49k.json"))])
 def test_empty_tables_give_empty_results(docs, operator):
     assert operator(docs.limit(0)).count() == 0
+
+
+def test_stages_with_repeated_and_missing_ids(spark):
+    """Made-up documents: copies, a repeated row, one id for two texts, and no id."""
+    text = lambda word: " ".join(f"{word}{n}" for n in range(60))
+    rows = [(1, "a", text("x")), (2, "a", text("x")), (3, "b", text("y")), (3, "b", text("y")), (4, "b", text("z")), (4, "b", text("v")),
+            (None, "c", text("w")), (None, None, text("u")), (5, "c", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumn("copies", F.lit("own"))
+    kept = keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert collections.Counter(r.doc_id for r in kept.collect()) == {1: 1, 3: 1, 4: 1, 5: 1, None: 2}
+
+    mixed = mix(spark, docs, "")
+    assert mixed.columns == docs.columns
+    taken = collections.Counter(tuple(r) for r in mixed.collect())
+    rows_of = collections.Counter((*row, "own") for row in rows)
+    assert all(count <= 3 * rows_of[row] for row, count in taken.items())
+    assert abs(sum(len(row[2].split()) * count for row, count in taken.items() if row[2]) - 8 * 60) <= 4 * 60
+    assert {row[0] for row in taken} >= {None, 1}
+    assert pack(spark, mixed, "").count() >= sum(taken.values())
+
+
+@pytest.mark.parametrize("stage", [keep_clean, keep_one_of_each_group, redact_personal_data, mix, pack])
+def test_stages_on_an_empty_table(spark, stage):
+    docs = spark.createDataFrame([], "doc_id long, source string, text string")
+    assert stage(spark, docs, "").count() == 0
+
+
+def test_repeats_within_a_document_are_sent_once():
+    windows, marks = distinct_windows(rolled(hashed_words([b"-"] * 1000), BLOCK))
+    assert len(windows) == 1 and marks.tolist() == [1]
