@@ -22,7 +22,7 @@ from seqbatch.llm.class_model import language_model_scores
 from seqbatch.llm.common import tokenizer_path
 from seqbatch.llm.mixing import fill_budget, mix_sources
 from seqbatch.llm.near_duplicates import near_duplicates
-from seqbatch.llm.nearest_vectors import nearest_vectors
+from seqbatch.llm.nearest_vectors import cover_tree, nearest_vectors, search
 from seqbatch.llm.packing import Limits, pack_documents
 from seqbatch.llm.personal_data import find_personal_data, redact
 from seqbatch.llm.quality import judge
@@ -272,6 +272,28 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_points_that_small_balls_cannot_cover_stay_together():
+    draw = np.random.default_rng(3)
+    assert not cover_tree(draw.normal(size=(3000, 64))).children
+    apart = np.repeat(np.eye(8) * 1000, 400, axis=0) + draw.normal(size=(3200, 8))
+    assert sorted(len(child.rows) for child in cover_tree(apart).children) == [400] * 8
+
+
+@pytest.mark.parametrize("kind", ["spread", "clusters", "copies", "few values"])
+def test_search_of_large_blocks_equals_brute_force(kind):
+    draw = np.random.default_rng(4)
+    points = {"spread": lambda: draw.integers(-30, 30, (6000, 64)), "few values": lambda: draw.integers(-2, 2, (6000, 3)),
+              "clusters": lambda: draw.integers(-500, 500, (12, 8))[draw.integers(0, 12, 6000)] + draw.integers(-9, 9, (6000, 8)),
+              "copies": lambda: draw.integers(-30, 30, (40, 16))[draw.integers(0, 40, 6000) // 2]}[kind]().astype("float32")
+    ids = draw.permutation(6000)
+    asked = ids % 20 == 0
+    found = search(points[asked], ids[asked], points, ids, 7)
+    for query, own, scores, best in zip(points[asked], ids[asked], found.scores, found.ids):
+        every = points.astype("float64") @ query
+        order = [n for n in np.lexsort((ids, -every)) if ids[n] != own][:7]
+        assert (scores.tolist(), best.tolist()) == (every[order].tolist(), ids[order].tolist())
+
+
 def test_language_model_beats_the_unigram_base(spark, small):
     held = "crc32(cast(doc_id as string)) % 7 = 2"
     scores = language_model_scores(spark.read.parquet(f"{small}/documents.parquet"), f"not {held}").filter(held).collect()
