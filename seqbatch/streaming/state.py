@@ -1,13 +1,14 @@
 """Keyed state of the upload streams.
 
-State is kept per chunk and per open session, so a micro-batch reads and writes
-only what its own events touch, however large an upload has become.
+State is kept per block of chunks and per open session, so a micro-batch reads and
+writes only what its own events touch, however large an upload has become.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor
 
@@ -16,6 +17,19 @@ from seqbatch.functions.shipping import ship_by_value
 UPLOAD = ("batch_id string, chunks_total long, chunks_received long, bytes_done long, last_us long, completed_us long")
 UPLOAD_ROW = f"upload_id string, {UPLOAD}, completion_moved boolean"
 
+#: Chunks with neighbouring numbers that share one entry of the state, which takes one call to read and one to write.
+BLOCK = 256
+#: What is known of an accepted chunk, all whole numbers.
+CHUNK = ("chunk_index", "ts_us", "event_id", "size_bytes")
+
+
+def first_acceptances(chunks: np.ndarray) -> np.ndarray:
+    """The row of every chunk with the smallest time, then event id, by chunk number; columns as in ``CHUNK``."""
+    chunks = chunks[np.lexsort((chunks[:, 2], chunks[:, 1], chunks[:, 0]))]
+    first = np.ones(len(chunks), bool)
+    first[1:] = chunks[1:, 0] != chunks[:-1, 0]
+    return chunks[first]
+
 
 class UploadState(StatefulProcessor):
     """Progress of one upload from its chunk events, in any order of arrival.
@@ -33,41 +47,60 @@ class UploadState(StatefulProcessor):
     def init(self, handle) -> None:
         self.handle = handle
         self.upload = handle.getValueState("upload", f"{UPLOAD}, settled boolean")
-        self.chunks = handle.getMapState("chunks", "chunk_index int", "ts_us long, event_id long, size_bytes long")
+        self.chunks = handle.getMapState("chunks", "block long", "chunks binary")
+
+    def _known(self, block: int) -> np.ndarray:
+        found = self.chunks.getValue((block,))
+        return self._unpacked(found[0] if found else b"")
+
+    @staticmethod
+    def _unpacked(chunks: bytes) -> np.ndarray:
+        return np.frombuffer(bytes(chunks), np.int64).reshape(-1, len(CHUNK))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        before = tuple(self.upload.get()) if self.upload.exists() else (None, 0, 0, 0, None, None, False)
+        before = tuple(self.upload.get() or (None, 0, 0, 0, None, None, False))
         batch_id, total, received, size_done, last, completed, settled = before
         if settled:
             return
-        moved = False
+        known: dict[int, np.ndarray] = {}
+        held: dict[int, np.ndarray] = {}
         for events in rows:
             total = max(total, int(events["total_chunks"].max()))
             batch_id = batch_id or events["batch_id"].iloc[0]
-            firsts = events[events["accepted"]].sort_values(["ts_us", "event_id"]).drop_duplicates("chunk_index")
-            for chunk, *first in firsts[["chunk_index", "ts_us", "event_id", "size_bytes"]].to_numpy("int64").tolist():
-                known = self.chunks.getValue((chunk,))
-                if known and tuple(known[:2]) <= tuple(first[:2]):
-                    continue
-                self.chunks.updateValue((chunk,), tuple(first))
-                moved = moved or known is not None
-                received += known is None
-                size_done += first[2] - (known[2] if known else 0)
-                last = first[0] if last is None else max(last, first[0])
+            accepted = np.column_stack([events[name].to_numpy("int64") for name in CHUNK])[events["accepted"].to_numpy(bool)]
+            accepted = first_acceptances(accepted)
+            blocks, starts = np.unique(accepted[:, 0] // BLOCK, return_index=True)
+            for block, part in zip(blocks.tolist(), np.split(accepted, starts[1:])):
+                if block not in known:
+                    known[block] = held[block] = self._known(block)
+                held[block] = first_acceptances(np.concatenate([held[block], part]))
+        moved = False
+        for block, chunks in held.items():
+            old = known[block]
+            if np.array_equal(chunks, old):
+                continue
+            self.chunks.updateValue((block,), (chunks.tobytes(),))
+            moved = moved or not np.array_equal(chunks[np.isin(chunks[:, 0], old[:, 0])], old)
+            received += len(chunks) - len(old)
+            size_done += int(chunks[:, 3].sum() - old[:, 3].sum())
+            latest = int(chunks[:, 1].max())
+            last = latest if last is None else max(last, latest)
         if moved or (received, total) != (before[2], before[1]):
             completed = None
             if moved or 0 < total <= received:
-                order = sorted(tuple(first[:2]) for first in self.chunks.values())
-                last = order[-1][0]
-                completed = order[total - 1][0] if 0 < total <= received else None
+                if sum(map(len, held.values())) < received:
+                    held = dict(enumerate(self._unpacked(found[0]) for found in self.chunks.values()))
+                times = np.sort(np.concatenate([chunks[:, 1] for chunks in held.values()]))
+                last = int(times[-1])
+                completed = int(times[total - 1]) if 0 < total <= received else None
         if completed is not None and before[5] is None:
             self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + self.settle_ms)
         after = (batch_id, total, received, size_done, last, completed, False)
         if after != before:
             self.upload.update(after)
             row = dict(zip([field.split()[0] for field in UPLOAD.split(", ")], after))
-            yield pd.DataFrame([{"upload_id": key[0], **row, "completion_moved": completed != before[5]}]).astype(
-                {"last_us": "Int64", "completed_us": "Int64"})
+            yield pd.DataFrame({"upload_id": [key[0]], **{name: [value] for name, value in row.items()},
+                                "completion_moved": [completed != before[5]]}).astype({"last_us": "Int64", "completed_us": "Int64"})
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         upload = tuple(self.upload.get())
