@@ -13,6 +13,7 @@ import pytest
 
 from seqbatch.operators.messages import batch_messages, lines_with_missing_fields
 from seqbatch.plans.workflows import upload_batch, upload_cleaned_reads, upload_quarantine
+from seqbatch.sinks.clean_files import write_clean_files
 from tests import plain
 
 
@@ -41,6 +42,21 @@ def test_cleaned_files_equal_plain_cleaning(spark, request, scratch_dir, which):
         assert [c.start for c in own] + [len(stored)] == [0] + [c.end for c in own]
 
 
+def test_long_files_are_put_together_from_pieces(spark, scratch_dir):
+    reads = [(path, n, f"@{n}", "ACGT" * n, "+", "é" * n) for path, count in (("long", 25), ("short", 2)) for n in range(1, count + 1)]
+    frame = spark.createDataFrame(reads, "file_path string, ordinal long, header string, sequence string, plus string, quality string")
+    files = spark.createDataFrame([("long",), ("short",), ("empty",)], "file_path string")
+    made = {r.file_path: r for r in write_clean_files(frame.repartition(5), files, f"{scratch_dir}/out", piece=4).collect()}
+    assert set(made) == {"long", "short", "empty"}
+    for path, r in made.items():
+        text = "".join("".join(f"{part}\n" for part in read[2:]) for read in reads if read[0] == path)
+        stored = open(r.clean_path, "rb").read()
+        assert gzip.decompress(stored).decode() == text and len(stored) == r.stored_bytes
+        assert (r.sha256, r.text_bytes, r.reads_out) == (sha(text), len(text.encode()), sum(read[0] == path for read in reads))
+    pieces = spark.read.parquet(f"{scratch_dir}/out/pieces").where("file_path = 'long'").collect()
+    assert len(pieces) == 7 and max(piece.reads_out for piece in pieces) == 4
+
+
 def test_no_file_is_both_quarantined_and_planned(spark, small, scratch_dir):
     aside = upload_quarantine(spark, small, f"{scratch_dir}/out").select("manifest_path", "pos").collect()
     planned = spark.read.parquet(f"{scratch_dir}/out/chunks").select("manifest_path", "pos").distinct().collect()
