@@ -12,6 +12,7 @@ import os
 import pytest
 
 from seqbatch.operators.messages import batch_messages, lines_with_missing_fields
+from seqbatch.plans.read_jobs import write_clean_reads
 from seqbatch.plans.workflows import upload_batch, upload_cleaned_reads, upload_quarantine
 from seqbatch.sinks.clean_files import write_clean_files
 from tests import plain
@@ -57,6 +58,15 @@ def test_long_files_are_put_together_from_pieces(spark, scratch_dir):
     assert len(pieces) == 7 and max(piece.reads_out for piece in pieces) == 4
 
 
+def test_clean_reads_are_one_file_per_input_file(spark, small, scratch_dir):
+    kept = write_clean_reads(spark, small, f"{scratch_dir}/out").collect()
+    made = spark.read.parquet(f"{scratch_dir}/out/fastq/files").collect()
+    assert sorted(r.file_path for r in made) == sorted(plain.file_lines(small))
+    for r in made:
+        own = sorted((read for read in kept if read.file_path == r.file_path), key=lambda read: read.ordinal)
+        assert gzip.open(r.clean_path, "rt", newline="").read() == "".join("".join(f"{part}\n" for part in read[2:]) for read in own)
+
+
 def test_no_file_is_both_quarantined_and_planned(spark, small, scratch_dir):
     aside = upload_quarantine(spark, small, f"{scratch_dir}/out").select("manifest_path", "pos").collect()
     planned = spark.read.parquet(f"{scratch_dir}/out/chunks").select("manifest_path", "pos").distinct().collect()
