@@ -1,7 +1,7 @@
 """Keyed state of the upload streams.
 
-State is kept per block of chunks and per open session, so a micro-batch reads and
-writes only what its own events touch, however large an upload has become.
+State is kept per upload, per block of chunks and per open session, so a micro-batch reads
+and writes only what its own events touch, however large an upload has become.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ UPLOAD_ROW = f"upload_id string, {UPLOAD}, completion_moved boolean"
 
 #: Chunks with neighbouring numbers that share one entry of the state, which takes one call to read and one to write.
 BLOCK = 256
+#: The blocks of an upload, the latest time in each, and the chunks of the first one.
+BLOCKS = "blocks array<long>, latest array<long>, first binary"
+NEW_UPLOAD = (None, 0, 0, 0, None, None, False, [], [], b"")
 #: What is known of an accepted chunk, all whole numbers.
 CHUNK = ("chunk_index", "ts_us", "event_id", "size_bytes")
 
@@ -31,14 +34,44 @@ def first_acceptances(chunks: np.ndarray) -> np.ndarray:
     return chunks[first]
 
 
+def unpacked(chunks: bytes) -> np.ndarray:
+    return np.frombuffer(bytes(chunks), np.int64).reshape(-1, len(CHUNK))
+
+
+def by_block(chunks: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Chunks in the order of their numbers, cut into blocks."""
+    blocks = chunks[:, 0] // BLOCK
+    starts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(chunks)]
+    return ((int(blocks[start]), chunks[start:end]) for start, end in zip(starts, starts[1:]) if start < end)
+
+
+def arrivals(rows: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+    """Every upload among some events: its id, batch, largest total, and first acceptances by chunk number."""
+    events = pd.concat(rows, ignore_index=True)
+    owner, uploads = pd.factorize(events["upload_id"], use_na_sentinel=False)
+    order = np.argsort(owner, kind="stable")
+    starts = np.searchsorted(owner[order], np.arange(len(uploads)))
+    totals = np.maximum.reduceat(events["total_chunks"].to_numpy("int64")[order], starts)
+    batches = events["batch_id"].to_numpy(object)[order[starts]]
+    order = order[events["accepted"].to_numpy(bool)[order]]
+    chunks = np.column_stack([events[name].to_numpy("int64")[order] for name in CHUNK])
+    parts = np.split(chunks, np.searchsorted(owner[order], np.arange(1, len(uploads))))
+    for upload_id, batch_id, total, part in zip(uploads, batches, totals.tolist(), parts):
+        yield (None if pd.isna(upload_id) else upload_id), (None if pd.isna(batch_id) else batch_id), total, first_acceptances(part)
+
+
 class UploadState(StatefulProcessor):
-    """Progress of one upload from its chunk events, in any order of arrival.
+    """Progress of uploads from their chunk events, in any order of arrival.
 
     A chunk counts from its first acceptance (smallest time, then event id).  An
     upload is complete at the time when its accepted chunks reach the largest
     total seen; a late event can move that time, and a larger total takes it back.
     ``settle_ms`` after an upload was completed its chunks are dropped from the
     state.  One small row stays, so whatever comes later changes nothing.
+
+    A key stands for a share of all uploads, since a call for every single one
+    would cost far more than its events.  An upload's row holds the chunks of one
+    block too, which are all that most uploads have; other blocks have entries of their own.
     """
 
     def __init__(self, settle_ms: int) -> None:
@@ -46,67 +79,80 @@ class UploadState(StatefulProcessor):
 
     def init(self, handle) -> None:
         self.handle = handle
-        self.upload = handle.getValueState("upload", f"{UPLOAD}, settled boolean")
-        self.chunks = handle.getMapState("chunks", "block long", "chunks binary")
-
-    def _known(self, block: int) -> np.ndarray:
-        found = self.chunks.getValue((block,))
-        return self._unpacked(found[0] if found else b"")
+        self.begun = handle.getValueState("begun", "begun boolean")
+        self.uploads = handle.getMapState("uploads", "upload_id string", f"{UPLOAD}, settled boolean, {BLOCKS}")
+        self.chunks = handle.getMapState("chunks", "upload_id string, block long", "chunks binary")
+        self.due = handle.getMapState("due", "settles_ms long", "uploads array<string>")
 
-    @staticmethod
-    def _unpacked(chunks: bytes) -> np.ndarray:
-        return np.frombuffer(bytes(chunks), np.int64).reshape(-1, len(CHUNK))
+    def _known(self, upload_id: str, block: int) -> np.ndarray:
+        return unpacked(self.chunks.getValue((upload_id, block))[0])
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        before = tuple(self.upload.get() or (None, 0, 0, 0, None, None, False))
-        batch_id, total, received, size_done, last, completed, settled = before
+    def _advance(self, upload_id: str, before: tuple, new_batch: str, new_total: int, accepted: np.ndarray) -> tuple:
+        """The upload's row after some events; its state is brought up to date."""
+        batch_id, total, received, size_done, last, completed, settled, blocks, latest, first = before
         if settled:
-            return
-        known: dict[int, np.ndarray] = {}
-        held: dict[int, np.ndarray] = {}
-        for events in rows:
-            total = max(total, int(events["total_chunks"].max()))
-            batch_id = batch_id or events["batch_id"].iloc[0]
-            accepted = np.column_stack([events[name].to_numpy("int64") for name in CHUNK])[events["accepted"].to_numpy(bool)]
-            accepted = first_acceptances(accepted)
-            blocks, starts = np.unique(accepted[:, 0] // BLOCK, return_index=True)
-            for block, part in zip(blocks.tolist(), np.split(accepted, starts[1:])):
-                if block not in known:
-                    known[block] = held[block] = self._known(block)
-                held[block] = first_acceptances(np.concatenate([held[block], part]))
+            return before
+        total = max(total, new_total)
+        latest = dict(zip(blocks, latest))
+        held = {blocks[0]: unpacked(first)} if blocks else {}
         moved = False
-        for block, chunks in held.items():
-            old = known[block]
+        for block, part in by_block(accepted):
+            if block in latest and block not in held:
+                held[block] = self._known(upload_id, block)
+            old = held.get(block, part[:0])
+            chunks = held[block] = first_acceptances(np.concatenate([old, part])) if len(old) else part
             if np.array_equal(chunks, old):
                 continue
-            self.chunks.updateValue((block,), (chunks.tobytes(),))
-            moved = moved or not np.array_equal(chunks[np.isin(chunks[:, 0], old[:, 0])], old)
+            moved = moved or len(old) > 0 and not np.array_equal(chunks[np.isin(chunks[:, 0], old[:, 0])], old)
             received += len(chunks) - len(old)
             size_done += int(chunks[:, 3].sum() - old[:, 3].sum())
-            latest = int(chunks[:, 1].max())
-            last = latest if last is None else max(last, latest)
+            latest[block] = int(chunks[:, 1].max())
+            if block == next(iter(latest)):
+                first = chunks.tobytes()
+            else:
+                self.chunks.updateValue((upload_id, block), (chunks.tobytes(),))
         if moved or (received, total) != (before[2], before[1]):
-            completed = None
-            if moved or 0 < total <= received:
-                if sum(map(len, held.values())) < received:
-                    held = dict(enumerate(self._unpacked(found[0]) for found in self.chunks.values()))
-                times = np.sort(np.concatenate([chunks[:, 1] for chunks in held.values()]))
-                last = int(times[-1])
-                completed = int(times[total - 1]) if 0 < total <= received else None
-        if completed is not None and before[5] is None:
-            self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + self.settle_ms)
-        after = (batch_id, total, received, size_done, last, completed, False)
+            last = max(latest.values(), default=None)
+            completed = last if 0 < total == received else None
+            if 0 < total < received:
+                held |= {block: self._known(upload_id, block) for block in latest if block not in held}
+                completed = int(np.sort(np.concatenate([chunks[:, 1] for chunks in held.values()]))[total - 1])
+        after = (batch_id or new_batch, total, received, size_done, last, completed, False, [*latest], [*latest.values()], first)
         if after != before:
-            self.upload.update(after)
-            row = dict(zip([field.split()[0] for field in UPLOAD.split(", ")], after))
-            yield pd.DataFrame({"upload_id": [key[0]], **{name: [value] for name, value in row.items()},
-                                "completion_moved": [completed != before[5]]}).astype({"last_us": "Int64", "completed_us": "Int64"})
+            self.uploads.updateValue((upload_id,), after)
+        return after
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        begun = self.begun.get()
+        if not begun:
+            self.begun.update((True,))
+        changed, completed = [], []
+        for upload_id, *events in arrivals(rows):
+            before = begun and self.uploads.getValue((upload_id,))
+            before = (*before[:-1], bytes(before[-1])) if before else NEW_UPLOAD
+            after = self._advance(upload_id, before, *events)
+            if after[:6] != before[:6]:
+                changed.append((upload_id, *after[:6], after[5] != before[5]))
+            if after[5] is not None and before[5] is None:
+                completed.append(upload_id)
+        if completed:
+            settles = timerValues.getCurrentProcessingTimeInMs() + self.settle_ms
+            waiting = begun and self.due.getValue((settles,))
+            self.due.updateValue((settles,), ([*(waiting[0] if waiting else ()), *completed],))
+            self.handle.registerTimer(settles)
+        if changed:
+            names = [field.split()[0] for field in UPLOAD_ROW.split(", ")]
+            yield pd.DataFrame(changed, columns=names).astype({"last_us": "Int64", "completed_us": "Int64"})
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        upload = tuple(self.upload.get())
-        if upload[5] is not None:
-            self.chunks.clear()
-            self.upload.update((*upload[:6], True))
+        settles = expiredTimerInfo.getExpiryTimeInMs()
+        for upload_id in self.due.getValue((settles,))[0]:
+            *upload, settled, blocks, _, _ = self.uploads.getValue((upload_id,))
+            if upload[5] is not None and not settled:
+                for block in blocks[1:]:
+                    self.chunks.removeKey((upload_id, block))
+                self.uploads.updateValue((upload_id,), (*upload, True, [], [], b""))
+        self.due.removeKey((settles,))
         return iter(())
 
     def close(self) -> None:
